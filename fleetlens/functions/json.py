@@ -15,8 +15,13 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-JSON_SHAPE_TYPE = "struct<kind:string,keys:array<string>,items:array<string>>"
+JSON_SHAPE_TYPE = StructType([
+    StructField("kind", StringType()),
+    StructField("keys", ArrayType(StringType())),
+    StructField("items", ArrayType(StringType())),
+])
 
 
 def _reject_constant(token: str):
