@@ -1,17 +1,18 @@
-"""Global ranking without a single-partition window.
+"""Global ranking without a single-partition window over the data.
 
 ``RANK() OVER (ORDER BY x DESC)`` has no PARTITION BY, so Spark would move every
 row into one task to evaluate it. Here the rank is computed as what it is,
-``1 + number of rows with a strictly larger x``, in three distributed steps:
+``1 + number of rows with a strictly larger x``, in one distributed plan:
 
 1. a histogram of distinct values (map-side combined, so ties collapse early);
-2. the distinct values are cut into value-range slices at approximate quantiles;
-   the slice totals (at most ``slices`` numbers) give each slice's offset;
-3. inside each slice a running sum over the larger values finishes the count.
-
-Only the quantile cut points and the slice totals, both bounded by ``slices``,
-pass through the driver. The input should be cheap to re-read (for example a
-checkpointed aggregate), since the histogram is evaluated three times.
+2. approximate quantiles of the distinct values cut them into value-range
+   slices (a scalar subquery: one small array, evaluated once);
+3. the slice totals, at most ``slices + 1`` rows, give each slice's offset; this
+   tiny table is the only thing ordered in one task, and it is broadcast back;
+4. inside each slice a running sum over the larger values finishes the count.
+
+The histogram is read more than once, so the input should be cheap to re-read
+(for example a checkpointed aggregate).
 """
 
 from __future__ import annotations
@@ -31,26 +32,21 @@ def rank_descending(df: DataFrame, column: str, out: str = "rank",
     hist = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
 
     probabilities = [i / slices for i in range(1, slices)]
-    cuts = sorted({c for c in hist.approxQuantile(column, probabilities, 1.0 / (4 * slices))})
-    cut_array = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else \
-        F.array().cast("array<double>")
+    cuts = hist.select(F.percentile_approx(value.cast("double"), probabilities)).scalar()
     # Slice 0 holds the largest values; a larger value never lands in a later slice.
-    slice_of = F.when(value.isNull(), F.lit(len(cuts) + 1)).otherwise(
-        F.size(F.filter(cut_array, lambda c: c > value.cast("double"))))
-    sliced = hist.withColumn("_slice", slice_of)
+    slice_of = F.when(value.isNull(), F.lit(slices)).otherwise(
+        F.coalesce(F.size(F.filter("_cuts", lambda c: c > value.cast("double"))), F.lit(0)))
+    sliced = hist.withColumn("_cuts", cuts).withColumn("_slice", slice_of).drop("_cuts")
 
-    totals = dict(sliced.groupBy("_slice").agg(F.sum("_n").alias("t")).collect())
-    offsets, running = [], 0
-    for s in range(len(cuts) + 2):
-        offsets.append(running)
-        running += int(totals.get(s, 0))
-    offset_of = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_slice") + 1)
+    # At most slices + 1 rows: ordering them in one task is bounded by design.
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy("_slice").agg(F.sum("_n").alias("_total")).select(
+        "_slice", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
 
     inside = Window.partitionBy("_slice").orderBy(value.desc_nulls_last()) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    ranks = sliced.select(
+    ranks = sliced.join(F.broadcast(offsets), "_slice").select(
         F.col(column).alias("_value"),
-        (F.lit(1) + offset_of + F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+        (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_n").over(inside), F.lit(0)))
         .cast("int").alias(out))
-    joined = df.join(ranks, df[column].eqNullSafe(ranks["_value"]), "inner")
-    return joined.drop("_value")
+    return df.join(ranks, df[column].eqNullSafe(ranks["_value"]), "inner").drop("_value")
