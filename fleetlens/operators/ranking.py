@@ -6,7 +6,9 @@ row into one task to evaluate it. Here the rank is computed as what it is,
 
 1. a histogram of distinct values (map-side combined, so ties collapse early);
 2. approximate quantiles of the distinct values cut them into value-range
-   slices (a scalar subquery: one small array, evaluated once);
+   slices; the cuts (at most ``slices - 1`` numbers) are fetched once and
+   inlined as literals, so every later use sees the same slicing even if a
+   stage is recomputed;
 3. the slice totals, at most ``slices + 1`` rows, give each slice's offset; this
    tiny table is the only thing ordered in one task, and it is broadcast back;
 4. inside each slice a running sum over the larger values finishes the count.
@@ -32,11 +34,12 @@ def rank_descending(df: DataFrame, column: str, out: str = "rank",
     hist = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
 
     probabilities = [i / slices for i in range(1, slices)]
-    cuts = hist.select(F.percentile_approx(value.cast("double"), probabilities)).scalar()
+    found = hist.select(F.percentile_approx(value.cast("double"), probabilities)).first()[0]
+    cuts = F.array(*[F.lit(float(c)) for c in sorted(set(found or []))]).cast("array<double>")
     # Slice 0 holds the largest values; a larger value never lands in a later slice.
     slice_of = F.when(value.isNull(), F.lit(slices)).otherwise(
-        F.coalesce(F.size(F.filter("_cuts", lambda c: c > value.cast("double"))), F.lit(0)))
-    sliced = hist.withColumn("_cuts", cuts).withColumn("_slice", slice_of).drop("_cuts")
+        F.size(F.filter(cuts, lambda c: c > value.cast("double"))))
+    sliced = hist.withColumn("_slice", slice_of)
 
     # At most slices + 1 rows: ordering them in one task is bounded by design.
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

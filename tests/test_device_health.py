@@ -90,3 +90,14 @@ def test_report_order(spark, sf001):
 def test_range_filter_reaches_scan(spark, sf001):
     plan = dh.readings_in_range_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts" in plan
+
+
+@pytest.mark.parametrize("values", [[None, None, None], [], [3.0], [1.0, 1.0, None, 2.0]])
+def test_rank_edge_inputs(spark, values):
+    from pyspark.sql import Window, functions as F
+    from fleetlens.operators.ranking import rank_descending
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v double")
+    ours = {r.id: r.rank for r in rank_descending(df, "v").collect()}
+    ref = {r.id: r.rank for r in df.withColumn(
+        "rank", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last()))).collect()}
+    assert ours == ref
