@@ -27,6 +27,12 @@ def device_stats(df: DataFrame, key: str = "device_id", temperature: str = "temp
     )
 
 
+def device_stddev(df: DataFrame, key: str = "device_id", measure: str = "temperature",
+                  out: str = "temp_std_dev") -> DataFrame:
+    """Sample standard deviation of ``measure`` per ``key``; null below two values."""
+    return df.groupBy(key).agg(F.stddev_samp(measure).alias(out))
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT_SETTINGS, RunSettings
-from fleetlens.operators.aggregates import device_stats, error_rollup
+from fleetlens.operators.aggregates import device_stats, device_stddev, error_rollup
 from fleetlens.operators.columns import threshold_status
 from fleetlens.operators.filters import time_range_filter
 from fleetlens.operators.joins import join_device_errors
@@ -76,9 +76,10 @@ def device_stats_job(spark: SparkSession, tables_dir: str,
 def device_variance_rank_job(spark: SparkSession, tables_dir: str,
                              settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Devices ranked by temperature standard deviation, most variable first."""
-    readings = read_table(spark, tables_dir, "plc_readings", READING_COLUMNS)
-    ranked = ranked_device_stats(readings, settings.report_start, settings.report_end)
-    return ranked.select("device_id", "temp_std_dev", "temp_variance_rank")
+    readings = read_table(spark, tables_dir, "plc_readings", ("device_id", "ts", "temperature"))
+    in_range = time_range_filter(readings, "ts", settings.report_start, settings.report_end)
+    deviations = cut_lineage(device_stddev(in_range))
+    return rank_descending(deviations, "temp_std_dev", "temp_variance_rank")
 
 
 def device_error_rollup_job(spark: SparkSession, tables_dir: str,

@@ -17,11 +17,11 @@ task; it never appears in a column, a plan string or a log line.
 
 from __future__ import annotations
 
+import http.client
 import json
-import urllib.error
-import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -52,16 +52,31 @@ class RecordedService(Transport):
                              self._replies["body"].alias("body"))
 
 
-def urllib_send(timeout: float) -> SendFn:
-    """A send function on the standard library's HTTP client."""
+def pooled_http_send(timeout: float) -> SendFn:
+    """A send function that keeps one connection per host open and reuses it for
+    the following requests of the same task."""
+    connections: dict = {}
+
     def send(method, url, headers, body):
+        parts = urlsplit(url)
+        where = (parts.scheme, parts.netloc)
+        conn = connections.get(where)
+        if conn is None:
+            factory = http.client.HTTPSConnection if parts.scheme == "https" \
+                else http.client.HTTPConnection
+            conn = connections[where] = factory(parts.netloc, timeout=timeout)
+        path = parts.path or "/"
+        if parts.query:
+            path += "?" + parts.query
         data = body.encode("utf-8") if body is not None else None
-        request = urllib.request.Request(url, data=data, headers=headers, method=method)
         try:
-            with urllib.request.urlopen(request, timeout=timeout) as reply:
-                return reply.status, reply.read().decode("utf-8", "replace")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", "replace")
+            conn.request(method, path, body=data, headers=headers)
+            reply = conn.getresponse()
+            return reply.status, reply.read().decode("utf-8", "replace")
+        except Exception:
+            conn.close()
+            connections.pop(where, None)
+            raise
     return send
 
 
@@ -127,14 +142,15 @@ class HttpTransport(Transport):
     def exchange(self, requests: DataFrame, key: str) -> DataFrame:
         key_type = requests.schema[key].dataType.simpleString()
         schema = f"`{key}` {key_type}, {REPLY_FIELDS}"
-        journal, flush_every = self._journal, self._flush_every
-        send = self._send or urllib_send(self._timeout)
+        journal, flush_every, timeout = self._journal, self._flush_every, self._timeout
+        injected = self._send
         headers_for = self._headers
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             from pyspark import TaskContext
             book = _Journal(journal, TaskContext.get().partitionId())
             done = book.answered()
+            send = injected or pooled_http_send(timeout)
             pending = []
             for batch in batches:
                 out = []
