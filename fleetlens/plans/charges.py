@@ -31,7 +31,10 @@ def charges_source(windows: DataFrame, transport: Transport, base_url: str,
     calls = requests.select(KEY, F.lit("GET").alias("method"), "url",
                             F.lit(None).cast("string").alias("body"))
     replies = transport.exchange(calls, KEY)
-    return requests.join(replies, KEY, "inner").select(KEY, "url", "status_code", "body")
+    # A null status means no reply came, so there is no body either.
+    return requests.join(replies, KEY, "inner").select(
+        KEY, "url", "status_code",
+        F.when(F.col("status_code").isNotNull(), F.col("body")).alias("body"))
 
 
 def charges_fetch(windows: DataFrame, transport: Transport, base_url: str, target: str,
