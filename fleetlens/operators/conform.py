@@ -36,7 +36,7 @@ INT, DECIMAL, TIMESTAMP, TEXT = "int", "decimal(38,10)", "timestamp", "string"
 _PAD = r"[ \t\n\x0B\f\r]*"
 _INT_SHAPE = rf"^{_PAD}([+-]?[0-9]+){_PAD}$"
 _DECIMAL_SHAPE = rf"^{_PAD}([+-]?([0-9][0-9,]*([.][0-9]*)?|[.][0-9]+)){_PAD}$"
-_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?$"
+_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?)?$"
 _FAILED_TIME = "0001-01-01 00:00:00"
 
 

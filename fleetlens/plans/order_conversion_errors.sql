@@ -6,17 +6,17 @@ WITH cells AS (
     FROM raw_orders
     UNION ALL
     SELECT row_id, 'created_date', CreatedDate, 'timestamp',
-           regexp_matches(CreatedDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?$')
+           regexp_matches(CreatedDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?)?$')
            AND TRY_CAST(CreatedDate AS TIMESTAMP) IS NOT NULL
     FROM raw_orders
     UNION ALL
     SELECT row_id, 'earliest_deliver_date', EarliestDeliverDate, 'timestamp',
-           regexp_matches(EarliestDeliverDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?$')
+           regexp_matches(EarliestDeliverDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?)?$')
            AND TRY_CAST(EarliestDeliverDate AS TIMESTAMP) IS NOT NULL
     FROM raw_orders
     UNION ALL
     SELECT row_id, 'latest_delivery_date', LatestDeliveryDate, 'timestamp',
-           regexp_matches(LatestDeliveryDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?$')
+           regexp_matches(LatestDeliveryDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?)?$')
            AND TRY_CAST(LatestDeliveryDate AS TIMESTAMP) IS NOT NULL
     FROM raw_orders
     UNION ALL

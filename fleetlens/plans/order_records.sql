@@ -5,11 +5,11 @@ WITH shaped AS (
     SELECT row_id, OrderNumber, CreatedDate, EarliestDeliverDate, LatestDeliveryDate,
            EnteredBy, OrderStatus, Weight, Quantity, Comment, BikeType,
            TRY_CAST(regexp_extract(OrderNumber, '^[ \t\n\x0B\f\r]*([+-]?[0-9]+)[ \t\n\x0B\f\r]*$', 1) AS INTEGER) AS n_int,
-           CASE WHEN regexp_matches(CreatedDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?$')
+           CASE WHEN regexp_matches(CreatedDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?)?$')
                 THEN TRY_CAST(CreatedDate AS TIMESTAMP) END AS c_ts,
-           CASE WHEN regexp_matches(EarliestDeliverDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?$')
+           CASE WHEN regexp_matches(EarliestDeliverDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?)?$')
                 THEN TRY_CAST(EarliestDeliverDate AS TIMESTAMP) END AS e_ts,
-           CASE WHEN regexp_matches(LatestDeliveryDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?$')
+           CASE WHEN regexp_matches(LatestDeliveryDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?)?$')
                 THEN TRY_CAST(LatestDeliveryDate AS TIMESTAMP) END AS l_ts,
            CASE WHEN regexp_matches(Weight, '^[ \t\n\x0B\f\r]*([+-]?([0-9][0-9,]*([.][0-9]*)?|[.][0-9]+))[ \t\n\x0B\f\r]*$')
                 THEN TRY_CAST(replace(regexp_extract(Weight, '^[ \t\n\x0B\f\r]*([+-]?([0-9][0-9,]*([.][0-9]*)?|[.][0-9]+))[ \t\n\x0B\f\r]*$', 1), ',', '') AS DECIMAL(38,10)) END AS w_dec,
