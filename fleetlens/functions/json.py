@@ -28,8 +28,35 @@ def _reject_constant(token: str):
     raise ValueError(f"non-standard JSON constant {token}")
 
 
+_DECODER = json.JSONDecoder(parse_constant=_reject_constant)
+_JSON_WS = " \t\n\r"
+
+
+def _array_items(text: str) -> list[str]:
+    """The text of each element of a JSON array already known to be valid,
+    exactly as written in ``text``."""
+    end = len(text)
+
+    def skip(i: int) -> int:
+        while i < end and text[i] in _JSON_WS:
+            i += 1
+        return i
+
+    i = skip(skip(0) + 1)
+    items: list[str] = []
+    if text[i] == "]":
+        return items
+    while True:
+        _, stop = _DECODER.raw_decode(text, i)
+        items.append(text[i:stop])
+        i = skip(stop)
+        if text[i] == "]":
+            return items
+        i = skip(i + 1)
+
+
 def _shape(text):
-    """(kind, top-level keys, array items as compact JSON) of one body."""
+    """(kind, top-level keys, array items as written) of one body."""
     if text is None:
         return None, None, None
     try:
@@ -39,9 +66,7 @@ def _shape(text):
     if isinstance(value, dict):
         return "object", list(value.keys()), None
     if isinstance(value, list):
-        items = [json.dumps(item, ensure_ascii=False, separators=(",", ":"))
-                 for item in value]
-        return "array", None, items
+        return "array", None, _array_items(text)
     return "scalar", None, None
 
 
