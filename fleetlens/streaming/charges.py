@@ -1,9 +1,10 @@
 """Charges fetch as a stream over landed request windows.
 
-Raw replies are appended to a reply table keyed by ``request_id`` before they
-are parsed, and a micro-batch only calls the service for windows without a
-recorded reply; a restart therefore never fetches a recorded window again. The
-parsed rows of each batch go to their own folder of the charges table.
+Raw replies are appended to the batch's folder of a reply table before they are
+parsed, and a micro-batch only calls the service for windows without a recorded
+reply in that folder; a restart replays the last batch under the same id, so it
+never fetches a recorded window again. The parsed rows of each batch go to their
+own folder of the charges table.
 """
 
 from __future__ import annotations
@@ -41,16 +42,18 @@ def charges_fetch_stream(spark: SparkSession, source_dir: str, transport: Transp
         .parquet(source_dir)
 
     def fetch_batch(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch keeps its id: its own reply folder tells which windows
+        # were already fetched, without reading the replies of earlier batches.
+        folder = f"{replies}/batch_id={batch_id}"
         requests = charges_requests(batch, base_url, source_tz)
-        recorded = _recorded(spark, replies)
+        recorded = _recorded(spark, folder)
         pending = requests if recorded is None else requests.join(
             recorded.select(KEY), KEY, "left_anti")
         calls = pending.select(KEY, F.lit("GET").alias("method"), "url",
                                F.lit(None).cast("string").alias("body"))
         transport.exchange(calls, KEY).select(KEY, "status_code", "body") \
-            .write.mode("append").parquet(replies)
-        answered = spark.read.schema(REPLY_SCHEMA).parquet(replies) \
-            .join(batch.select(KEY), KEY, "left_semi")
+            .write.mode("append").parquet(folder)
+        answered = spark.read.schema(REPLY_SCHEMA).parquet(folder)
         write_batch(charges_parse(answered), target, batch_id)
 
     writer = windows.writeStream.foreachBatch(fetch_batch).option("checkpointLocation", checkpoint)

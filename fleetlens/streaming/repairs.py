@@ -1,10 +1,11 @@
 """Repair-order export as a stream over landed inspection items.
 
 Each micro-batch runs the batch export on the items it read: documents of items
-without a recorded reply are sent, replies are appended to the shared response
-table, and the batch's outcomes are written to their own folder. A restart
-replays at most the last uncommitted batch; its items already have recorded
-replies, so nothing is sent twice and the batch's outcome folder is replaced.
+without a recorded reply are sent, replies are appended to the batch's folder of
+the response table, and the batch's outcomes are written to their own folder. A
+restart replays at most the last uncommitted batch under the same batch id; its
+answered items are in that batch's reply folder, so nothing is sent twice, the
+outcome folder is replaced, and no batch reads the replies of earlier ones.
 """
 
 from __future__ import annotations
@@ -36,7 +37,10 @@ def repair_order_stream(spark: SparkSession, source_dir: str, transport: Transpo
         .parquet(source_dir)
 
     def export_batch(batch: DataFrame, batch_id: int) -> None:
-        result = repair_order_export(batch, transport, responses, as_of, default_company, url)
+        # A replayed batch keeps its id, so its own reply folder is all a restart
+        # needs to see to skip answered items; earlier batches are never re-read.
+        replies = f"{responses}/batch_id={batch_id}"
+        result = repair_order_export(batch, transport, replies, as_of, default_company, url)
         write_batch(result, outcomes, batch_id)
 
     writer = items.writeStream.foreachBatch(export_batch).option("checkpointLocation", checkpoint)
