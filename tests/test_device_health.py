@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 
 from fleetlens.plans import device_health as dh
-from fleetlens.plans import reference_sql
+from fleetlens.plans import expected_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
 READINGS_SCHEMA = "device_id bigint, ts timestamp_ntz, temperature double, pressure double"
@@ -74,9 +74,9 @@ def test_rank_matches_window_on_many_ties(spark):
     ("readings_in_range", dh.readings_in_range_job),
     ("readings_scan", dh.readings_scan_job),
 ])
-def test_matches_reference_sql(spark, sf001, name, job):
+def test_matches_expected_sql(spark, sf001, name, job):
     df = job(spark, sf001)
-    names, expected = duckdb_rows(sf001, reference_sql(name))
+    names, expected = duckdb_rows(sf001, expected_sql(name))
     assert df.columns == names
     assert_same_rows([tuple(r) for r in df.collect()], expected)
 

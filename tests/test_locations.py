@@ -8,10 +8,10 @@ import pytest
 from fleetlens.operators.filters import recent_filter, with_epoch_millis
 from fleetlens.operators.locations import location_json, location_split, relative_position
 from fleetlens.plans import locations as loc
-from fleetlens.plans import reference_sql
+from fleetlens.plans import expected_sql
 from fleetlens.sinks.inbox import read_inbox
 from fleetlens.sources.locations import LOCATION_SCHEMA
-from fleetlens.streaming import reference_sql as stream_sql
+from fleetlens.streaming import expected_sql as stream_sql
 from fleetlens.streaming.locations import location_stream, location_stream_job
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -29,9 +29,9 @@ JOBS = [
 
 
 @pytest.mark.parametrize("name,job,json_cols", JOBS)
-def test_matches_reference_sql(spark, sf001, name, job, json_cols):
+def test_matches_expected_sql(spark, sf001, name, job, json_cols):
     df = job(spark, sf001)
-    names, expected = duckdb_rows(sf001, reference_sql(name))
+    names, expected = duckdb_rows(sf001, expected_sql(name))
     assert df.columns == names
     assert_same_rows([tuple(r) for r in df.collect()], expected, json_cols, names)
 

@@ -5,7 +5,7 @@ import pytest
 
 from fleetlens.operators.filters import status_filter
 from fleetlens.plans import orders as o
-from fleetlens.plans import reference_sql
+from fleetlens.plans import expected_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
 ORDER_JOBS = [
@@ -22,9 +22,9 @@ ORDER_JOBS = [
 
 
 @pytest.mark.parametrize("name,job", ORDER_JOBS)
-def test_matches_reference_sql(spark, sf001, name, job):
+def test_matches_expected_sql(spark, sf001, name, job):
     df = job(spark, sf001)
-    names, expected = duckdb_rows(sf001, reference_sql(name))
+    names, expected = duckdb_rows(sf001, expected_sql(name))
     assert df.columns == names
     assert_same_rows([tuple(r) for r in df.collect()], expected)
 

@@ -8,11 +8,11 @@ import pytest
 from fleetlens.operators.charges import charges_parse, charges_requests, charges_typed
 from fleetlens.operators.repairs import inspection_cleanup, post_outcomes, repair_order_payload
 from fleetlens.plans import charges as ch
-from fleetlens.plans import reference_sql
+from fleetlens.plans import expected_sql
 from fleetlens.plans import repairs as rp
 from fleetlens.sources.http import HttpTransport, RecordedService
 from fleetlens.sources.schemas import INSPECTION_SCHEMA
-from fleetlens.streaming import reference_sql as stream_sql
+from fleetlens.streaming import expected_sql as stream_sql
 from fleetlens.streaming.charges import charges_fetch_stream_job
 from fleetlens.streaming.repairs import read_outcomes, repair_order_stream, repair_order_stream_job
 from tests.compare import assert_same_rows, duckdb_rows
@@ -32,9 +32,9 @@ JOBS = [
 
 
 @pytest.mark.parametrize("name,job,json_cols", JOBS)
-def test_matches_reference_sql(spark, sf001, name, job, json_cols):
+def test_matches_expected_sql(spark, sf001, name, job, json_cols):
     df = job(spark, sf001)
-    names, expected = duckdb_rows(sf001, reference_sql(name))
+    names, expected = duckdb_rows(sf001, expected_sql(name))
     assert df.columns == names
     assert_same_rows([tuple(r) for r in df.collect()], expected, json_cols, names)
 
