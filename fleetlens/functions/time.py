@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 _EPOCH = datetime(1970, 1, 1)
-ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-ISO_MICROS_Z = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
 def as_datetime(value: datetime | date | str) -> datetime:
@@ -42,14 +40,31 @@ def ts_literal(value: datetime | date | str, like: DataFrame | None = None,
     return F.lit(text).cast("timestamp_ntz")
 
 
+def _wall_clock_utc(col: Column, source_tz: str) -> Column:
+    if source_tz.upper() == "UTC":
+        return col
+    return F.convert_timezone(F.lit(source_tz), F.lit("UTC"), col)
+
+
+def epoch_seconds(col: Column, source_tz: str = "UTC", ntz: bool = True) -> Column:
+    """Exact seconds (``decimal(24,6)``) since 1970-01-01 UTC.
+
+    For wall-clock values the difference to the epoch is taken as a day-time
+    interval, which involves no time zone; ``timestamp_diff`` and casts to
+    ``timestamp`` would go through the session zone and shift values that fall
+    in its daylight-saving gaps.
+    """
+    if not ntz:
+        return (F.unix_micros(col).cast("decimal(24,6)") / F.lit(1_000_000)).cast("decimal(24,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (_wall_clock_utc(col, source_tz) - epoch).cast("decimal(24,6)")
+
+
 def epoch_micros(col: Column, source_tz: str = "UTC", ntz: bool = True) -> Column:
     """Microseconds since 1970-01-01 UTC of a wall-clock time in ``source_tz``."""
     if not ntz:
         return F.unix_micros(col)
-    wall = col if source_tz.upper() == "UTC" else F.convert_timezone(
-        F.lit(source_tz), F.lit("UTC"), col)
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, wall)
+    return (epoch_seconds(col, source_tz) * F.lit(1_000_000)).cast("bigint")
 
 
 def millis_half_even(micros: Column) -> Column:
@@ -59,7 +74,7 @@ def millis_half_even(micros: Column) -> Column:
 
 def epoch_millis(col: Column, source_tz: str = "UTC", ntz: bool = True) -> Column:
     """UTC epoch milliseconds of a wall-clock time, rounded half to even."""
-    return millis_half_even(epoch_micros(col, source_tz, ntz))
+    return F.bround(epoch_seconds(col, source_tz, ntz) * F.lit(1000), 0).cast("bigint")
 
 
 def python_epoch_millis(value: datetime, source_tz: str = "UTC") -> int:
@@ -82,8 +97,21 @@ def wall_clock_from_micros(micros: int) -> datetime:
 
 
 def iso_text(col: Column, zulu: bool = False) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss.ffffff`` text (with a trailing ``Z`` if ``zulu``)."""
-    return F.date_format(col, ISO_MICROS_Z if zulu else ISO_MICROS)
+    """``yyyy-MM-ddTHH:mm:ss.ffffff`` text (with a trailing ``Z`` if ``zulu``).
+
+    Built from the value's own text rather than ``date_format``: formatting goes
+    through the session time zone, which moves wall-clock values that fall in a
+    daylight-saving gap of that zone.
+    """
+    text = col.cast("string")
+    fraction = F.rpad(F.regexp_extract(text, r"\.([0-9]+)$", 1), 6, "0")
+    iso = F.concat(F.translate(F.substring(text, 1, 19), " ", "T"), F.lit("."), fraction)
+    return F.concat(iso, F.lit("Z")) if zulu else iso
+
+
+def hours_since_epoch(col: Column, ntz: bool = True) -> Column:
+    """Whole hours from 1970-01-01 00:00 to a wall-clock (or absolute) time."""
+    return F.floor(epoch_seconds(col, "UTC", ntz) / F.lit(3600)).cast("bigint")
 
 
 def is_ntz(df: DataFrame, column: str) -> bool:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
+
+from fleetlens.functions.time import hours_since_epoch
 
 
 def device_stats(df: DataFrame, key: str = "device_id", temperature: str = "temperature",
@@ -38,22 +41,23 @@ def _quoted(name: str) -> str:
 
 
 def error_rollup(df: DataFrame, key: str = "device_id", message: str = "error_message",
-                 ts: str = "ts", sep: str = "; ", slice_unit: str = "hour") -> DataFrame:
+                 ts: str = "ts", sep: str = "; ") -> DataFrame:
     """Per ``key``: ``error_count`` (all rows) and ``error_messages``, the non-null
     messages as stored, ordered by time then binary text, joined by ``sep``
     (null when there is none).
 
     The text is built in two steps so that one very noisy device is not sorted
-    by a single task: messages are first joined per ``(key, time slice)`` in
-    parallel, then the slice texts are joined in slice order. Because the slice
-    is a truncation of the time, slice order followed by in-slice order equals
-    the overall (time, text) order.
+    by a single task: messages are first joined per ``(key, hour)`` in parallel,
+    then the hourly texts are joined in hour order. Because the hour is a
+    truncation of the time, hour order followed by in-hour order equals the
+    overall (time, text) order.
     """
     m, t = _quoted(message), _quoted(ts)
     sep_sql = sep.replace("\\", "\\\\").replace("'", "\\'")
+    ntz = isinstance(df.schema[ts].dataType, TimestampNTZType)
     per_slice = (
         df.select(F.col(key), F.col(message), F.col(ts),
-                  F.date_trunc(slice_unit, F.col(ts)).alias("_slice"))
+                  hours_since_epoch(F.col(ts), ntz).alias("_slice"))
         .groupBy(key, "_slice")
         .agg(F.count(F.lit(1)).alias("_n"),
              F.expr(f"listagg({m}, '{sep_sql}') WITHIN GROUP (ORDER BY {t}, {m})").alias("_text"))

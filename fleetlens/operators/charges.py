@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.json import inspect_json
-from fleetlens.functions.time import ISO_MICROS_Z, is_ntz
+from fleetlens.functions.time import iso_text, is_ntz
 
 #: Text fields of one charge element; each is parsed from text to its own type.
 CHARGE_TEXT_SCHEMA = ("struct<id:string,chargedAt:string,accountId:string,amount:string,"
@@ -17,7 +17,7 @@ def _utc_text(df: DataFrame, column: str, source_tz: str) -> Column:
     col = F.col(column)
     if is_ntz(df, column) and source_tz.upper() != "UTC":
         col = F.convert_timezone(F.lit(source_tz), F.lit("UTC"), col)
-    return F.date_format(col, ISO_MICROS_Z)
+    return iso_text(col, zulu=True)
 
 
 def charges_url_base(base_url: str) -> str:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -33,9 +33,10 @@ AS_OF = object()
 
 def _default_literal(default, as_of: datetime | None) -> Column:
     if default is AS_OF:
-        if as_of is None:
-            return F.current_timestamp().cast("timestamp_ntz")
-        return F.lit(as_datetime(as_of).isoformat(sep=" ")).cast("timestamp_ntz")
+        # Stored times are UTC wall clock, so "now" is too; fixed once per run.
+        moment = datetime.now(timezone.utc).replace(tzinfo=None) if as_of is None \
+            else as_datetime(as_of)
+        return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
     if isinstance(default, (datetime, date)):
         return F.lit(as_datetime(default).isoformat(sep=" ")).cast("timestamp_ntz")
     if isinstance(default, Decimal):

@@ -57,3 +57,19 @@ def test_no_python_in_column_jobs(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     for marker in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "PythonUDF"):
         assert marker not in plan
+
+
+def test_wall_clock_text_ignores_session_zone(spark):
+    from fleetlens.functions.time import hours_since_epoch, iso_text
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(datetime(2025, 3, 9, 2, 30, 0, 123456),),
+                                    (datetime(2025, 3, 9, 3, 0),), (None,)], "t timestamp_ntz")
+        rows = df.select(iso_text(F.col("t")).alias("iso"), iso_text(F.col("t"), zulu=True).alias("z"),
+                         hours_since_epoch(F.col("t")).alias("h")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [r.iso for r in rows] == ["2025-03-09T02:30:00.123456", "2025-03-09T03:00:00.000000", None]
+    assert rows[1].z == "2025-03-09T03:00:00.000000Z"
+    assert rows[1].h - rows[0].h == 1 and rows[2].h is None
