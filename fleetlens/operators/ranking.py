@@ -5,10 +5,10 @@ row into one task to evaluate it. Here the rank is computed as what it is,
 ``1 + number of rows with a strictly larger x``, in one distributed plan:
 
 1. a histogram of distinct values (map-side combined, so ties collapse early);
-2. approximate quantiles of the distinct values cut them into value-range
-   slices; the cuts (at most ``slices - 1`` numbers) are fetched once and
-   inlined as literals, so every later use sees the same slicing even if a
-   stage is recomputed;
+2. approximate quantiles cut the values into value-range slices; the cuts (at
+   most ``slices - 1`` numbers) are fetched once, or observed while the input
+   is materialised, and inlined as literals, so every later use sees the same
+   slicing even if a stage is recomputed;
 3. the slice totals, at most ``slices + 1`` rows, give each slice's offset; this
    tiny table is the only thing ordered in one task, and it is broadcast back;
 4. inside each slice a running sum over the larger values finishes the count.
@@ -19,23 +19,47 @@ The histogram is read more than once, so the input should be cheap to re-read
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def default_slices(spark: SparkSession) -> int:
+    return max(8, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _probabilities(slices: int) -> list[float]:
+    return [i / slices for i in range(1, slices)]
+
+
+def observe_cuts(df: DataFrame, column: str, slices: int) -> tuple[DataFrame, Observation]:
+    """``df`` with an observation that collects the slice cuts of ``column``
+    while the next action on it runs, so a caller that materialises ``df``
+    anyway gets the cuts without another pass."""
+    observation = Observation(f"cuts-{uuid.uuid4().hex}")
+    metric = F.percentile_approx(F.col(column).cast("double"), _probabilities(slices)).alias("cuts")
+    return df.observe(observation, metric), observation
+
+
 def rank_descending(df: DataFrame, column: str, out: str = "rank",
-                    slices: int | None = None) -> DataFrame:
+                    slices: int | None = None, cuts: list[float] | None = None) -> DataFrame:
     """Adds ``out``: the standard (gapped) rank of numeric ``column``, largest
-    first; nulls share the rank after the last non-null value."""
+    first; nulls share the rank after the last non-null value.
+
+    ``cuts`` are slice boundaries already known (see :func:`observe_cuts`);
+    without them they are computed from the distinct values first.
+    """
     spark = df.sparkSession
     if slices is None:
-        slices = max(8, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        slices = default_slices(spark)
     value = F.col(column)
     hist = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
 
-    probabilities = [i / slices for i in range(1, slices)]
-    found = hist.select(F.percentile_approx(value.cast("double"), probabilities)).first()[0]
-    cuts = F.array(*[F.lit(float(c)) for c in sorted(set(found or []))]).cast("array<double>")
+    if cuts is None:
+        cuts = hist.select(F.percentile_approx(value.cast("double"),
+                                               _probabilities(slices))).first()[0]
+    cuts = F.array(*[F.lit(float(c)) for c in sorted(set(cuts or []))]).cast("array<double>")
     # Slice 0 holds the largest values; a larger value never lands in a later slice.
     slice_of = F.when(value.isNull(), F.lit(slices)).otherwise(
         F.size(F.filter(cuts, lambda c: c > value.cast("double"))))

@@ -23,7 +23,7 @@ from fleetlens.operators.aggregates import device_stats, device_stddev, error_ro
 from fleetlens.operators.columns import threshold_status
 from fleetlens.operators.filters import time_range_filter
 from fleetlens.operators.joins import join_device_errors
-from fleetlens.operators.ranking import rank_descending
+from fleetlens.operators.ranking import default_slices, observe_cuts, rank_descending
 from fleetlens.session import cut_lineage
 from fleetlens.sources.tables import read_table, scan_table
 
@@ -37,11 +37,19 @@ REPORT_COLUMNS = (
 )
 
 
+def _ranked(per_device: DataFrame) -> DataFrame:
+    # One pass: the checkpoint job also observes the rank's slice cuts.
+    slices = default_slices(per_device.sparkSession)
+    observed, cuts = observe_cuts(per_device, "temp_std_dev", slices)
+    stored = cut_lineage(observed)
+    return rank_descending(stored, "temp_std_dev", "temp_variance_rank", slices,
+                           cuts.get["cuts"])
+
+
 def ranked_device_stats(readings: DataFrame, start, end) -> DataFrame:
     """Per-device statistics over ``[start, end]`` with ``temp_variance_rank``."""
     in_range = time_range_filter(readings.select(*READING_COLUMNS), "ts", start, end)
-    stats = cut_lineage(device_stats(in_range))
-    return rank_descending(stats, "temp_std_dev", "temp_variance_rank")
+    return _ranked(device_stats(in_range))
 
 
 def device_health_report(readings: DataFrame, errors: DataFrame,
@@ -78,8 +86,7 @@ def device_variance_rank_job(spark: SparkSession, tables_dir: str,
     """Devices ranked by temperature standard deviation, most variable first."""
     readings = read_table(spark, tables_dir, "plc_readings", ("device_id", "ts", "temperature"))
     in_range = time_range_filter(readings, "ts", settings.report_start, settings.report_end)
-    deviations = cut_lineage(device_stddev(in_range))
-    return rank_descending(deviations, "temp_std_dev", "temp_variance_rank")
+    return _ranked(device_stddev(in_range))
 
 
 def device_error_rollup_job(spark: SparkSession, tables_dir: str,
