@@ -1,19 +1,50 @@
-"""Helpers shared by the micro-batch sinks."""
+"""Exactly-once micro-batch output without deleting anything.
+
+Each attempt of a micro-batch writes its rows to a new folder
+``<target>/batch_id=<id>/attempt=<uuid>`` and then records ``(batch_id, attempt)``
+in ``<target>/_commits``. A replayed batch that already has a commit writes
+nothing; readers keep the rows of one committed attempt per batch, so a partial
+or repeated attempt is never read and no earlier output has to be removed.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+COMMIT_SCHEMA = "batch_id bigint, attempt string"
+
+
+def _commits(spark: SparkSession, target: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{target}/_commits")
+    except AnalysisException:
+        return None
 
 
 def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to their own folder, replacing an earlier
-    attempt of the same batch, so a replayed batch never stores rows twice."""
-    df.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+    """Store one micro-batch's rows unless that batch is already committed."""
+    spark = df.sparkSession
+    commits = _commits(spark, target)
+    if commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count():
+        return
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{target}/batch_id={batch_id}/attempt={attempt}")
+    spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA) \
+        .write.mode("append").parquet(f"{target}/_commits")
 
 
 def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """All micro-batch folders below ``target`` as one table."""
-    return spark.read.schema(schema).parquet(target).drop("batch_id")
+    """The committed rows of every micro-batch below ``target``."""
+    commits = _commits(spark, target)
+    if commits is None:
+        return spark.createDataFrame([], schema)
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    rows = spark.read.schema(f"{schema}, {COMMIT_SCHEMA}").parquet(target)
+    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
 def stream_reader(spark: SparkSession, schema: str, file_glob: str | None,

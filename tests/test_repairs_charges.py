@@ -235,3 +235,18 @@ def test_repair_stream_resumes(spark, sf001):
     assert out.select("inspection_item_id").distinct().count() == len(rows)
     responses = spark.read.parquet(f"{work}/responses")
     assert responses.count() == len(rows)
+
+
+def test_replayed_batch_is_stored_once(spark):
+    from fleetlens.streaming._batches import read_batches, write_batch
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    write_batch(first, f"{work}/out", 0)
+    write_batch(first, f"{work}/out", 0)          # replay of a committed batch
+    write_batch(spark.createDataFrame([(3, "c")], "k bigint, v string"), f"{work}/out", 1)
+    rows = sorted(tuple(r) for r in read_batches(spark, f"{work}/out", "k bigint, v string").collect())
+    assert rows == [(1, "a"), (2, "b"), (3, "c")]
+    # An attempt that wrote rows but never committed is not read.
+    first.write.parquet(f"{work}/out/batch_id=2/attempt=unfinished")
+    assert read_batches(spark, f"{work}/out", "k bigint, v string").count() == 3
+    assert read_batches(spark, f"{work}/missing", "k bigint, v string").count() == 0
