@@ -250,3 +250,34 @@ def test_replayed_batch_is_stored_once(spark):
     first.write.parquet(f"{work}/out/batch_id=2/attempt=unfinished")
     assert read_batches(spark, f"{work}/out", "k bigint, v string").count() == 3
     assert read_batches(spark, f"{work}/missing", "k bigint, v string").count() == 0
+
+
+class FakeChargesService:
+    """Made-up charges service: answers by window id, fails for odd ids."""
+
+    def __call__(self, method, url, headers, body):
+        assert method == "GET" and body is None
+        assert headers == {"Authorization": "Bearer made-up-token", "Accept": "application/json"}
+        window = int(url.split("limit=")[1])
+        if window % 2:
+            raise TimeoutError("made-up timeout")
+        return 200, json.dumps([{"id": window, "amount": 1.5}])
+
+
+def test_charges_source_over_http(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    windows = spark.createDataFrame(
+        [(i, datetime(2025, 4, 1), datetime(2025, 4, 2), i) for i in range(1, 7)],
+        "request_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, max_rows int")
+    transport = HttpTransport("made-up-token", f"{work}/journal", partitions=2,
+                              send=FakeChargesService())
+    replies = {r.request_id: r for r in ch.charges_source(windows, transport,
+                                                           "https://api.example.com").collect()}
+    assert sorted(replies) == [1, 2, 3, 4, 5, 6]
+    assert all((r.status_code is None) == (k % 2 == 1) for k, r in replies.items())
+    assert all(r.body is None for k, r in replies.items() if k % 2)
+    rows = charges_parse(ch.charges_source(windows, transport, "https://api.example.com")).collect()
+    assert sorted((r.request_id, r.success) for r in rows) == [
+        (1, False), (2, True), (3, False), (4, True), (5, False), (6, True)]
+    for r in rows:
+        assert "made-up-token" not in " ".join(str(v) for v in r)
