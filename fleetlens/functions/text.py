@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex with UNICODE_CHARACTER_CLASS: \s covers tabs, no-break spaces and the
-# other Unicode White_Space characters, which Spark's trim() leaves in place.
-_LEADING_WS = r"(?U)^\s+"
-_TRAILING_WS = r"(?U)\s+$"
-_BLANK = r"(?U)^\s*$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, en quad
+# through hair space, line separator, paragraph separator, narrow no-break space,
+# medium mathematical space and ideographic space. Spark's plain trim() removes
+# only the space.
+UNICODE_WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+                       + "".join(chr(c) for c in range(0x2000, 0x200B))
+                       + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def trim_unicode(col: Column) -> Column:
     """Strip leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(F.regexp_replace(col, _LEADING_WS, ""), _TRAILING_WS, "")
+    return F.trim(col, F.lit(UNICODE_WHITE_SPACE))
 
 
 def is_blank(col: Column) -> Column:
     """True for null, empty or white-space-only text (never null itself)."""
-    return F.coalesce(col.rlike(_BLANK), F.lit(True))
+    return F.coalesce(trim_unicode(col) == "", F.lit(True))
 
 
 def default_if_blank(col: Column, default: str) -> Column:
