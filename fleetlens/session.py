@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Sending requests has side effects: never run a duplicate attempt on purpose.
     "spark.speculation": "false",
+    # Let Spark remove its own checkpoint files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

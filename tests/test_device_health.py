@@ -101,3 +101,26 @@ def test_rank_edge_inputs(spark, values):
     ref = {r.id: r.rank for r in df.withColumn(
         "rank", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last()))).collect()}
     assert ours == ref
+
+
+def test_error_rollup_matches_brute_force_on_a_hot_device(spark):
+    import random
+    from datetime import timedelta
+    from fleetlens.operators.aggregates import error_rollup
+    rng = random.Random(7)
+    # Made-up error log: device 1 is hot and spans many hours; ties on ts are common.
+    words = ["E1 valve", "E2 ", "", " e2", "Ärger", "E10", None]
+    rows, start = [], datetime(2025, 4, 1)
+    for i in range(3000):
+        device = 1 if i % 3 else rng.choice([2, 3, None])
+        ts = start + timedelta(minutes=rng.randrange(0, 60 * 72, 7))
+        rows.append((i, device, ts, rng.choice(words)))
+    df = spark.createDataFrame(rows, ERRORS_SCHEMA).repartition(7)
+    got = {r.device_id: (r.error_count, r.error_messages) for r in error_rollup(df).collect()}
+    expected = {}
+    for device in {r[1] for r in rows}:
+        mine = [r for r in rows if r[1] == device]
+        texts = [m for _, _, _, m in sorted(mine, key=lambda r: (r[2], (r[3] or "").encode()))
+                 if m is not None]
+        expected[device] = (len(mine), "; ".join(texts) if texts else None)
+    assert got == expected
