@@ -66,7 +66,10 @@ def charges_typed(parsed: DataFrame, key: str = "request_id") -> DataFrame:
     A missing, null or unconvertible field is null; ``chargedAt`` (UTC with
     ``Z``) becomes a UTC wall-clock time.
     """
-    objects = parsed.where(F.col("success") & F.col("charge").startswith("{"))
+    # Failed and empty replies carry no charge text, so filtering on the exploded
+    # column alone keeps only elements of successful replies. (A filter on
+    # ``success`` would be pushed below the explode and run the reply check twice.)
+    objects = parsed.where(F.col("charge").startswith("{"))
     fields = F.from_json(F.col("charge"), CHARGE_TEXT_SCHEMA)
     charged = fields["chargedAt"]
     charged_at = F.when(charged.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9:.]+Z$"),

@@ -73,3 +73,12 @@ def test_wall_clock_text_ignores_session_zone(spark):
     assert [r.iso for r in rows] == ["2025-03-09T02:30:00.123456", "2025-03-09T03:00:00.000000", None]
     assert rows[1].z == "2025-03-09T03:00:00.000000Z"
     assert rows[1].h - rows[0].h == 1 and rows[2].h is None
+
+
+@pytest.mark.parametrize("job", [repairs.post_outcomes_job, charges.charges_parse_job,
+                                 charges.charges_typed_job])
+def test_reply_check_runs_once_per_reply(spark, sf001, job):
+    df = job(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
