@@ -19,6 +19,14 @@ def append_inbox(messages: DataFrame, target: str) -> None:
     messages.select(*INBOX_COLUMNS).write.mode("append").parquet(target)
 
 
+def append_inbox_jdbc(messages: DataFrame, url: str, table: str,
+                      properties: dict[str, str] | None = None) -> None:
+    """Append ``messages`` to a database inbox table over JDBC, one insert per
+    message row, from all partitions in parallel."""
+    messages.select(*INBOX_COLUMNS).write.mode("append").jdbc(
+        url, table, properties=dict(properties or {}))
+
+
 def read_inbox(spark: SparkSession, target: str) -> DataFrame:
     """Every message stored at ``target``."""
     return spark.read.schema(INBOX_SCHEMA).parquet(target)

@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 class Slicing:
     """How to split a JDBC read into parallel slices.
 
-    Spark turns this into ``slices`` range predicates on ``column``. The first
-    slice also takes rows below ``lower`` and null values, the last rows at or
-    above ``upper``, so the bounds only steer the split and never drop a row.
+    Spark turns this into ``slices`` range predicates on ``column`` (a numeric,
+    date or timestamp column; give date and timestamp bounds as ISO text). The
+    first slice also takes rows below ``lower`` and null values, the last rows at
+    or above ``upper``, so the bounds only steer the split and never drop a row.
     """
     column: str
-    lower: int
-    upper: int
+    lower: int | str
+    upper: int | str
     slices: int
 
 
