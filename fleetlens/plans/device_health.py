@@ -65,6 +65,17 @@ def device_health_report(readings: DataFrame, errors: DataFrame,
 
 
 # Table-level jobs: (spark, tables_dir) -> DataFrame, with the run settings.
+#
+# The jobs present the standard deviation to 9 decimal places: engines and
+# partitionings sum in different orders and agree only to about 15 significant
+# digits, and a stored report should not change with the cluster layout. Ranks
+# are computed before this rounding.
+
+STD_DEV_DECIMALS = 9
+
+
+def _presented(df: DataFrame) -> DataFrame:
+    return df.withColumn("temp_std_dev", F.round("temp_std_dev", STD_DEV_DECIMALS))
 
 def readings_in_range_job(spark: SparkSession, tables_dir: str,
                           settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -77,8 +88,8 @@ def device_stats_job(spark: SparkSession, tables_dir: str,
                      settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per-device temperature and pressure statistics over the report range."""
     readings = read_table(spark, tables_dir, "plc_readings", READING_COLUMNS)
-    return device_stats(time_range_filter(readings, "ts", settings.report_start,
-                                          settings.report_end))
+    return _presented(device_stats(time_range_filter(readings, "ts", settings.report_start,
+                                                     settings.report_end)))
 
 
 def device_variance_rank_job(spark: SparkSession, tables_dir: str,
@@ -86,7 +97,7 @@ def device_variance_rank_job(spark: SparkSession, tables_dir: str,
     """Devices ranked by temperature standard deviation, most variable first."""
     readings = read_table(spark, tables_dir, "plc_readings", ("device_id", "ts", "temperature"))
     in_range = time_range_filter(readings, "ts", settings.report_start, settings.report_end)
-    return _ranked(device_stddev(in_range))
+    return _presented(_ranked(device_stddev(in_range)))
 
 
 def device_error_rollup_job(spark: SparkSession, tables_dir: str,
@@ -107,9 +118,9 @@ def device_temperature_status_job(spark: SparkSession, tables_dir: str) -> DataF
 def device_health_report_job(spark: SparkSession, tables_dir: str,
                              settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The device health report over the stored readings and error log."""
-    return device_health_report(read_table(spark, tables_dir, "plc_readings"),
-                                read_table(spark, tables_dir, "error_log"),
-                                settings.report_start, settings.report_end)
+    return _presented(device_health_report(read_table(spark, tables_dir, "plc_readings"),
+                                           read_table(spark, tables_dir, "error_log"),
+                                           settings.report_start, settings.report_end))
 
 
 def readings_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:

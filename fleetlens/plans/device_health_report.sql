@@ -1,4 +1,5 @@
 -- Device health report: per-device statistics over the report range, ranked by
+-- The standard deviation is presented to 9 decimal places.
 -- temperature variability, joined to the error roll-up, labelled and ordered.
 WITH readings AS (
     SELECT * FROM plc_readings
@@ -21,7 +22,7 @@ WITH readings AS (
     GROUP BY device_id
 )
 SELECT r.device_id, r.avg_temperature, r.min_temperature, r.max_temperature,
-       r.avg_pressure, r.min_pressure, r.max_pressure, r.temp_std_dev, r.temp_variance_rank,
+       r.avg_pressure, r.min_pressure, r.max_pressure, round(r.temp_std_dev, 9) AS temp_std_dev, r.temp_variance_rank,
        COALESCE(e.error_count, 0) AS error_count,
        COALESCE(e.error_messages, 'No Errors') AS error_messages,
        CASE WHEN r.avg_temperature > 100 THEN 'High Temperature Warning'
