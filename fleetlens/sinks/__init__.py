@@ -1 +1 @@
-"""fleetlens sinks."""
+"""Outputs: the append-only inbox table (Parquet or JDBC)."""
