@@ -18,12 +18,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fleetlens.config import DEFAULT_SETTINGS, RunSettings
 from fleetlens.operators.repairs import inspection_cleanup, post_outcomes, repair_order_payload
 from fleetlens.session import fresh_work_dir
-from fleetlens.sources.http import RecordedService, Transport
+from fleetlens.sources.http import RecordedService, Transport, read_replies
 from fleetlens.sources.tables import read_table
 
 KEY = "inspection_item_id"
@@ -39,20 +38,12 @@ def repair_order_documents(inspections: DataFrame, as_of: datetime | None,
         KEY, "inspection_id", "payload")
 
 
-def read_responses(spark: SparkSession, responses: str) -> DataFrame | None:
-    """The response table at ``responses``, or None before the first reply."""
-    try:
-        return spark.read.schema(RESPONSE_SCHEMA).parquet(responses)
-    except AnalysisException:
-        return None
-
-
 def repair_order_post(documents: DataFrame, transport: Transport, responses: str,
                       url: str = REPAIR_ORDERS_URL) -> DataFrame:
     """POST every document without a recorded reply; append the replies to the
     response table; return the whole response table."""
     spark = documents.sparkSession
-    answered = read_responses(spark, responses)
+    answered = read_replies(spark, responses, KEY)
     pending = documents if answered is None else documents.join(
         answered.select(KEY), KEY, "left_anti")
     requests = pending.select(KEY, F.lit("POST").alias("method"), F.lit(url).alias("url"),

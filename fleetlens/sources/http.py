@@ -24,14 +24,23 @@ from collections.abc import Callable, Iterator
 from urllib.parse import urlsplit
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 REPLY_FIELDS = "status_code int, body string"
 
 SendFn = Callable[[str, str, dict, "str | None"], "tuple[int | None, str | None]"]
 
 
+def read_replies(spark: SparkSession, path: str, key: str, key_type: str = "bigint") -> DataFrame | None:
+    """The reply table stored at ``path``, or None before its first reply."""
+    try:
+        return spark.read.schema(f"`{key}` {key_type}, {REPLY_FIELDS}").parquet(path)
+    except AnalysisException:
+        return None
+
+
 class Transport:
     """Turns a request table into a reply table."""
 

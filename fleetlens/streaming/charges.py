@@ -12,26 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from fleetlens.config import DEFAULT_SETTINGS, RunSettings
 from fleetlens.operators.charges import charges_parse, charges_requests
 from fleetlens.plans.charges import CHARGES_SCHEMA, KEY, recorded_charges_service
 from fleetlens.session import fresh_work_dir
-from fleetlens.sources.http import Transport
+from fleetlens.sources.http import Transport, read_replies
 from fleetlens.sources.schemas import CHARGE_WINDOW_SCHEMA
 from fleetlens.streaming._batches import read_batches, stream_reader, write_batch
 
 REPLY_SCHEMA = f"{KEY} bigint, status_code int, body string"
 
 
-def _recorded(spark: SparkSession, replies: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(REPLY_SCHEMA).parquet(replies)
-    except AnalysisException:
-        return None
-
-
 def charges_fetch_stream(spark: SparkSession, source_dir: str, transport: Transport,
                          base_url: str, replies: str, target: str, checkpoint: str,
                          source_tz: str = "UTC", file_glob: str | None = None,
@@ -46,7 +38,7 @@ def charges_fetch_stream(spark: SparkSession, source_dir: str, transport: Transp
         # were already fetched, without reading the replies of earlier batches.
         folder = f"{replies}/batch_id={batch_id}"
         requests = charges_requests(batch, base_url, source_tz)
-        recorded = _recorded(spark, folder)
+        recorded = read_replies(spark, folder, KEY)
         pending = requests if recorded is None else requests.join(
             recorded.select(KEY), KEY, "left_anti")
         calls = pending.select(KEY, F.lit("GET").alias("method"), "url",
