@@ -121,3 +121,19 @@ def test_conversion_errors_need_key(spark):
 def test_status_in_list_reaches_scan(spark, sf001):
     plan = o.order_extract_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "In(status, [COMPLETE,OPEN])" in plan
+
+
+def test_conformance_of_typed_sources(spark):
+    from fleetlens.operators.conform import Field, conform_schema, conversion_errors
+    raw = spark.createDataFrame(
+        [(1, Decimal("2.5"), datetime(2025, 1, 2), 7), (2, Decimal("3.5"), None, None),
+         (3, Decimal("-2.5"), datetime(2025, 1, 3), 2 ** 40)],
+        "id bigint, amount decimal(10,2), seen timestamp_ntz, big bigint")
+    fields = (Field("n", "AMOUNT", "int"), Field("t", "Seen", "timestamp"),
+              Field("b", "big", "int"))
+    out = {r.id: r for r in conform_schema(raw, fields, datetime(2025, 5, 12), keep=("id",)).collect()}
+    assert [out[i].n for i in (1, 2, 3)] == [2, 4, -2]
+    assert out[2].t == datetime(2025, 5, 12) and out[1].t == datetime(2025, 1, 2)
+    assert [out[i].b for i in (1, 2, 3)] == [7, 0, 0]
+    errors = [(r.id, r.field) for r in conversion_errors(raw, fields, "id").collect()]
+    assert errors == [(3, "b")]
