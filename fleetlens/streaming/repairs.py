@@ -4,8 +4,9 @@ Each micro-batch runs the batch export on the items it read: documents of items
 without a recorded reply are sent, replies are appended to the batch's folder of
 the response table, and the batch's outcomes are written to their own folder. A
 restart replays at most the last uncommitted batch under the same batch id; its
-answered items are in that batch's reply folder, so nothing is sent twice, the
-outcome folder is replaced, and no batch reads the replies of earlier ones.
+answered items are in that batch's reply folder, so nothing is sent twice; its
+outcomes are stored once (see :mod:`fleetlens.streaming._batches`); and no batch
+reads the replies of earlier ones.
 """
 
 from __future__ import annotations
