@@ -15,8 +15,13 @@ INBOX_SCHEMA = ", ".join(f"{c} string" for c in INBOX_COLUMNS)
 
 
 def append_inbox(messages: DataFrame, target: str) -> None:
-    """Append ``messages`` to the inbox table at ``target`` (created if absent)."""
-    messages.select(*INBOX_COLUMNS).write.mode("append").parquet(target)
+    """Append ``messages`` to the inbox table at ``target`` (created if absent).
+
+    The recency filter usually keeps a small slice of a large scan; rebalancing
+    lets adaptive execution merge what is left into files of a useful size
+    instead of writing one small file per scan task.
+    """
+    messages.select(*INBOX_COLUMNS).hint("rebalance").write.mode("append").parquet(target)
 
 
 def append_inbox_jdbc(messages: DataFrame, url: str, table: str,
