@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.text import plain_decimal_text
 from fleetlens.functions.time import as_datetime
 
+#: Temperature status labels of the device health report.
 HIGH_TEMPERATURE = "High Temperature Warning"
 LOW_TEMPERATURE = "Low Temperature Warning"
 NORMAL = "Normal"
