@@ -125,22 +125,27 @@ class HttpTransport(Transport):
 
     ``journal`` is a folder on storage every executor reaches (for instance below
     the checkpoint folder); each reply is journalled in groups of ``flush_every``
-    before the task moves on, so a retried task resends at most the requests of
-    an unflushed group. ``partitions`` caps how many tasks call the service at
-    once. ``send`` replaces the HTTP client (tests inject a fake one).
+    as it arrives, so a retried task resends at most the requests that were in
+    flight or in an unflushed group when it died. ``partitions`` sets how many
+    tasks call the service at once and ``concurrency`` how many requests each of
+    them keeps open (one keep-alive connection per thread), so the service sees
+    at most ``partitions * concurrency`` parallel calls. Each key is sent once.
+    ``send`` replaces the HTTP client (tests inject a fake one).
     """
 
     def __init__(self, token: str, journal: str, partitions: int = 8, timeout: float = 600.0,
-                 send: SendFn | None = None, flush_every: int = 1):
+                 send: SendFn | None = None, flush_every: int = 1, concurrency: int = 1):
         self._token = token
         self._journal = journal
         self._partitions = partitions
         self._timeout = timeout
         self._send = send
         self._flush_every = flush_every
+        self._concurrency = max(1, concurrency)
 
     def __repr__(self) -> str:
-        return f"HttpTransport(journal={self._journal!r}, partitions={self._partitions})"
+        return (f"HttpTransport(journal={self._journal!r}, partitions={self._partitions}, "
+                f"concurrency={self._concurrency})")
 
     def _headers(self, method: str) -> dict:
         headers = {"Authorization": f"Bearer {self._token}", "Accept": "application/json"}
@@ -152,36 +157,50 @@ class HttpTransport(Transport):
         key_type = requests.schema[key].dataType.simpleString()
         schema = f"`{key}` {key_type}, {REPLY_FIELDS}"
         journal, flush_every, timeout = self._journal, self._flush_every, self._timeout
-        injected = self._send
+        injected, concurrency = self._send, self._concurrency
         headers_for = self._headers
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            import threading
+            from concurrent.futures import ThreadPoolExecutor, as_completed
+
             from pyspark import TaskContext
             book = _Journal(journal, TaskContext.get().partitionId())
             done = book.answered()
-            send = injected or pooled_http_send(timeout)
-            pending = []
-            for batch in batches:
-                out = []
-                for k, method, url, body in zip(batch[key], batch["method"], batch["url"],
-                                                batch["body"]):
-                    k = k.item() if hasattr(k, "item") else k
-                    if k in done:
-                        status, text = done[k]
-                    else:
-                        try:
-                            status, text = send(method, url, headers_for(method), body)
-                        except Exception as err:  # a failed call is a reply row
-                            status, text = None, f"transport error: {type(err).__name__}"
-                        pending.append((k, status, text))
+            per_thread = threading.local()
+
+            def call(method, url, body):
+                send = injected
+                if send is None:
+                    if not hasattr(per_thread, "send"):
+                        per_thread.send = pooled_http_send(timeout)
+                    send = per_thread.send
+                try:
+                    return send(method, url, headers_for(method), body)
+                except Exception as err:  # a failed call is a reply row
+                    return None, f"transport error: {type(err).__name__}"
+
+            with ThreadPoolExecutor(max_workers=concurrency) as pool:
+                for batch in batches:
+                    keys = [k.item() if hasattr(k, "item") else k for k in batch[key]]
+                    calls, submitted = {}, set()
+                    for k, method, url, body in zip(keys, batch["method"], batch["url"],
+                                                    batch["body"]):
+                        if k not in done and k not in submitted:
+                            submitted.add(k)
+                            calls[pool.submit(call, method, url, body)] = k
+                    pending = []
+                    for future in as_completed(calls):
+                        k = calls[future]
+                        done[k] = future.result()
+                        pending.append((k, *done[k]))
                         if len(pending) >= flush_every:
                             book.record(pending)
                             pending = []
-                    out.append((k, status, text))
-                book.record(pending)
-                pending = []
-                yield pd.DataFrame(out, columns=[key, "status_code", "body"]).astype(
-                    {"status_code": "Int32"})
+                    book.record(pending)
+                    out = [(k, *done[k]) for k in keys]
+                    yield pd.DataFrame(out, columns=[key, "status_code", "body"]).astype(
+                        {"status_code": "Int32"})
 
         # Hash partitioning on the key gives every request the same task index on
         # a retry, which is what the per-partition journal relies on.

@@ -169,7 +169,8 @@ class FakeService:
         return 200, '{"id": %d}' % key
 
 
-def test_http_transport_sends_once_and_hides_token(spark):
+@pytest.mark.parametrize("concurrency", [1, 4])
+def test_http_transport_sends_once_and_hides_token(spark, concurrency):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     calls = os.path.join(work, "calls")
     os.makedirs(calls)
@@ -177,7 +178,7 @@ def test_http_transport_sends_once_and_hides_token(spark):
         [tuple(_inspection(spark, inspection_item_id=i).first()) for i in range(1, 31)],
         INSPECTION_SCHEMA)
     transport = HttpTransport("secret-token-for-test", f"{work}/journal", partitions=3,
-                              send=FakeService(calls))
+                              send=FakeService(calls), concurrency=concurrency)
     out = rp.repair_order_export(items, transport, f"{work}/responses",
                                  datetime(2025, 5, 12), "Default Co")
     rows = {r.inspection_item_id: r.outcome for r in out.collect()}
