@@ -1,4 +1,5 @@
 -- Every window fetched and its reply expanded into rows.
+-- Standard JSON only: NaN/Infinity tokens and trailing commas make a body unreadable.
 WITH source AS (
     SELECT w.request_id, 'https://api.example.com/charges/?dtstart=' || strftime(window_start, '%Y-%m-%dT%H:%M:%S.%fZ')
        || '&dtend=' || strftime(window_end, '%Y-%m-%dT%H:%M:%S.%fZ')
@@ -7,7 +8,7 @@ WITH source AS (
 ), checked AS (
     SELECT request_id, status_code, body,
            COALESCE(status_code BETWEEN 200 AND 299, false) AS ok_status,
-           COALESCE(status_code BETWEEN 200 AND 299 AND json_valid(body)
+           COALESCE(status_code BETWEEN 200 AND 299 AND json_valid(body) AND NOT regexp_matches(regexp_replace(body, '"([^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,[ \t\n\r]*[\]}]')
                     AND json_type(CASE WHEN json_valid(body) THEN body END) = 'ARRAY', false) AS ok
     FROM source
 ), parsed AS (

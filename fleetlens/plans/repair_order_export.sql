@@ -1,4 +1,5 @@
 -- Every inspection item with its document and delivery outcome.
+-- Standard JSON only: NaN/Infinity tokens and trailing commas make a body unreadable.
 WITH replies AS (
     SELECT i.inspection_item_id, r.status_code, r.body
     FROM inspections i LEFT JOIN post_replies r ON i.inspection_item_id = r.inspection_item_id
@@ -8,7 +9,7 @@ WITH replies AS (
                    WHEN list_contains(json_keys(CASE WHEN is_object THEN body ELSE '{}' END), 'message') THEN 'api_error'
                    ELSE 'success' END AS outcome
     FROM (SELECT *, COALESCE(status_code BETWEEN 200 AND 299, false) AS ok,
-                 COALESCE(status_code BETWEEN 200 AND 299 AND json_valid(body)
+                 COALESCE(status_code BETWEEN 200 AND 299 AND json_valid(body) AND NOT regexp_matches(regexp_replace(body, '"([^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,[ \t\n\r]*[\]}]')
                           AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false) AS is_object
           FROM replies)
 ), outcomes AS (

@@ -45,3 +45,26 @@ def test_order_typing_agrees_with_sql(spark, cells):
     spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, "raw_orders.parquet"))
     _same(spark, orders.order_records_job(spark, folder), folder, "order_records")
     _same(spark, orders.order_conversion_errors_job(spark, folder), folder, "order_conversion_errors")
+
+
+# Made-up reply bodies: JSON fragments that are valid, truncated or padded.
+BODY_PIECES = st.sampled_from(['{', '}', '[', ']', '"message"', '"Message"', '"id"', ':', ',',
+                               '1', '-0', '1.5e3', 'null', 'true', '"x\\\\u00e9"', ' ', '\n',
+                               '\t', 'NaN', "'a'", '{"message":null}', '[{"id":1}]', '{}',
+                               '[]', '<html>', ' '])
+BODY = st.lists(BODY_PIECES, max_size=10).map("".join)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from([200, 201, 299, 300, 404, None]), BODY),
+                min_size=50, max_size=200))
+def test_reply_checks_agree_with_sql(spark, replies):
+    from fleetlens.plans import charges, repairs
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(i, s, b) for i, (s, b) in enumerate(replies)]
+    spark.createDataFrame(rows, "inspection_item_id bigint, status_code int, body string") \
+        .write.parquet(os.path.join(folder, "post_replies.parquet"))
+    spark.createDataFrame(rows, "request_id bigint, status_code int, body string") \
+        .write.parquet(os.path.join(folder, "charge_replies.parquet"))
+    _same(spark, repairs.post_outcomes_job(spark, folder), folder, "post_outcomes")
+    _same(spark, charges.charges_parse_job(spark, folder), folder, "charges_parse")
