@@ -15,7 +15,8 @@ PIECES = st.sampled_from([" ", "\t", "\u00a0", "\u3000", ",", ".", "-", "+", "e"
                           "12", "3.5", "mi", "NW", "Reno", "Lake", "in", "TX", "", "  ", ":",
                           "2025-04-01", "T", "06:07:08", ".5", "2025-13-01", "24:00:00"])
 TEXT = st.lists(PIECES, max_size=12).map("".join)
-SETTINGS = settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=5, deadline=None, derandomize=True,
+                    suppress_health_check=list(HealthCheck))
 
 
 def _same(spark, df, folder, name):
