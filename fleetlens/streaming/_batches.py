@@ -1,8 +1,8 @@
 """Exactly-once micro-batch output without deleting anything.
 
 Each attempt of a micro-batch writes its rows to a new folder
-``<target>/batch_id=<id>/attempt=<uuid>`` and then records ``(batch_id, attempt)``
-in ``<target>/_commits``. A replayed batch that already has a commit writes
+``<target>/batch_id=<id>/attempt=<uuid>`` and then records the attempt in
+``<target>/_commits/batch_id=<id>``. A replayed batch that already has a commit writes
 nothing; readers keep the rows of one committed attempt per batch, so a partial
 or repeated attempt is never read and no earlier output has to be removed.
 """
@@ -15,35 +15,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-COMMIT_SCHEMA = "batch_id bigint, attempt string"
+COMMIT_SCHEMA = "attempt string, batch_id bigint"
 
 
-def _commits(spark: SparkSession, target: str) -> DataFrame | None:
+def _committed(spark: SparkSession, target: str, batch_id: int) -> bool:
+    """Whether the batch has a commit, from a file listing (no Spark job). A
+    commit interrupted mid-write leaves no listed file and does not count."""
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{target}/_commits")
+        return bool(spark.read.parquet(f"{target}/_commits/batch_id={batch_id}").inputFiles())
     except AnalysisException:
-        return None
+        return False
 
 
 def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
     """Store one micro-batch's rows unless that batch is already committed."""
     spark = df.sparkSession
-    commits = _commits(spark, target)
-    if commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count():
+    if _committed(spark, target, batch_id):
         return
     attempt = uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(f"{target}/batch_id={batch_id}/attempt={attempt}")
-    spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA) \
-        .write.mode("append").parquet(f"{target}/_commits")
+    spark.createDataFrame([(attempt,)], "attempt string") \
+        .write.mode("append").parquet(f"{target}/_commits/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """The committed rows of every micro-batch below ``target``."""
-    commits = _commits(spark, target)
-    if commits is None:
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{target}/_commits")
+    except AnalysisException:
         return spark.createDataFrame([], schema)
     chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    rows = spark.read.schema(f"{schema}, {COMMIT_SCHEMA}").parquet(target)
+    rows = spark.read.schema(f"{schema}, batch_id bigint, attempt string").parquet(target)
     return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
