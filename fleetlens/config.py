@@ -18,7 +18,7 @@ class RunSettings:
     report_end: datetime = datetime(2025, 4, 28)
     # Order extract snapshot time (default for missing creation dates).
     orders_as_of: datetime = datetime(2025, 5, 12)
-    # Location ingest reference time and look-back window in hours.
+    # Location ingest as-of time and look-back window in hours.
     locations_as_of: datetime = datetime(2025, 5, 10)
     locations_past_hours: float = 48.0
     # Repair-order export: time stamped on documents, fallback company name.
