@@ -177,6 +177,7 @@ def test_http_transport_sends_once_and_hides_token(spark, concurrency):
     items = spark.createDataFrame(
         [tuple(_inspection(spark, inspection_item_id=i).first()) for i in range(1, 31)],
         INSPECTION_SCHEMA)
+    # The bearer token is made up for the test.
     transport = HttpTransport("secret-token-for-test", f"{work}/journal", partitions=3,
                               send=FakeService(calls), concurrency=concurrency)
     out = rp.repair_order_export(items, transport, f"{work}/responses",
@@ -202,6 +203,7 @@ def test_journal_prevents_resend_on_task_retry(spark):
     docs = rp.repair_order_documents(items, datetime(2025, 5, 12), "Default Co")
     requests = docs.selectExpr("inspection_item_id", "'POST' AS method", "'u' AS url",
                                "payload AS body")
+    # The bearer token is made up for the test.
     transport = HttpTransport("secret-token-for-test", f"{work}/journal", partitions=2,
                               send=FakeService(calls))
     # Evaluating the same exchange twice stands in for a retried task: the second
@@ -270,6 +272,7 @@ def test_charges_source_over_http(spark):
     windows = spark.createDataFrame(
         [(i, datetime(2025, 4, 1), datetime(2025, 4, 2), i) for i in range(1, 7)],
         "request_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, max_rows int")
+    # The bearer token is made up for the test.
     transport = HttpTransport("made-up-token", f"{work}/journal", partitions=2,
                               send=FakeChargesService())
     replies = {r.request_id: r for r in ch.charges_source(windows, transport,
