@@ -9,10 +9,9 @@ Plan shape of :func:`order_extract`::
 
 Defaults are applied before DISTINCT, so rows differing only by a null against
 its default collapse. The join is one-to-many; adaptive execution splits the
-partitions of fleet orders with many bikes. With a shuffle join, DISTINCT runs
-on the join's clustering by order number and needs no shuffle of its own; with a
-broadcast join it removes repeats map-side before its shuffle. The final sort is
-the only other exchange.
+partitions of fleet orders with many bikes. DISTINCT removes repeats map-side,
+where identical bikes of one order collapse, then shuffles on all ten columns, so
+even an order holding a large share of all bikes is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -89,12 +88,12 @@ def order_extract(orders: DataFrame, items: DataFrame, as_of: datetime | None,
     """
     headers = status_filter(orders, "status", statuses, ignore_case)
     joined = join_order_items(headers, items.select(*ITEM_COLUMNS))
-    defaulted = null_defaults(joined, EXTRACT_DEFAULTS, as_of)
-    # DISTINCT runs on the stored order number: when the join is a shuffle join
-    # its output is already clustered by that column, so DISTINCT needs no
-    # second shuffle. The record's int type is applied afterwards.
-    distinct = distinct_rows(defaulted).withColumn("order_number",
-                                                   F.col("order_number").cast("int"))
+    typed = null_defaults(joined, EXTRACT_DEFAULTS, as_of) \
+        .withColumn("order_number", F.col("order_number").cast("int"))
+    # DISTINCT shuffles on all ten columns rather than reusing the join's
+    # clustering by order number: that keeps adaptive execution free to split a
+    # hot order across join tasks, and spreads its lines by their other columns.
+    distinct = distinct_rows(typed)
     # Sorting on every column keeps the order deterministic and lets the range
     # partitioner split one order with very many lines across tasks.
     return distinct.orderBy(F.col("order_number").desc(),

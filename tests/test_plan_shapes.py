@@ -24,11 +24,15 @@ def _executed(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_order_extract_shuffles_only_for_join_and_sort(no_broadcast, sf001):
+def test_order_extract_spreads_hot_orders(no_broadcast, sf001):
     plan = _executed(orders.order_extract_job(no_broadcast, sf001))
     assert "SortMergeJoin" in plan
-    exchanges = re.findall(r"Exchange (hashpartitioning|rangepartitioning|SinglePartition)", plan)
-    assert sorted(exchanges) == ["hashpartitioning", "hashpartitioning", "rangepartitioning"]
+    hashed = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    ranged = re.findall(r"Exchange rangepartitioning", plan)
+    # Two join sides by order number, DISTINCT by all ten columns (so one order's
+    # lines land on many tasks), then the range-partitioned sort.
+    assert len(hashed) == 3 and len(ranged) == 1
+    assert sum("quantity" in keys and "bike_type" in keys for keys in hashed) == 1
 
 
 def test_report_orders_only_bounded_rows_in_one_task(spark, sf001):
