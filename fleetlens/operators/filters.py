@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.time import (
-    as_datetime, epoch_micros, epoch_millis, is_ntz, millis_half_even,
-    python_epoch_millis, ts_literal, wall_clock_from_micros,
+    as_datetime, epoch_millis, is_ntz, millis_half_even, python_epoch_millis, ts_literal,
+    wall_clock_from_micros,
 )
 
 #: Statuses an order extract selects when the caller gives no list.
@@ -100,6 +100,6 @@ def with_epoch_millis(df: DataFrame, ts: str, out: str = "epoch_ms",
 
 
 __all__ = [
-    "DEFAULT_STATUSES", "clean_status_list", "epoch_micros", "recency_cutoff_millis",
+    "DEFAULT_STATUSES", "clean_status_list", "recency_cutoff_millis",
     "recent_filter", "status_filter", "time_range_filter", "with_epoch_millis",
 ]
