@@ -133,3 +133,12 @@ def test_stream_resumes_without_loss_or_repeat(spark, sf001):
     batch = loc.location_ingest(reports, as_of, 48.0)
     assert_same_rows([tuple(r) for r in read_inbox(spark, inbox).collect()],
                      [tuple(r) for r in batch.collect()], ("data_file",), batch.columns)
+
+
+def test_recency_against_the_query_clock(spark):
+    from datetime import timedelta, timezone
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    df = _reports(spark, [("old", now - timedelta(days=2)), ("recent", now - timedelta(minutes=1)),
+                          ("future", now + timedelta(days=3))])
+    kept = sorted(r.loc_desc for r in recent_filter(df, "location_ts", None, 0.125).collect())
+    assert kept == ["future", "recent"]
