@@ -68,12 +68,13 @@ def _converted(df: DataFrame, column: str, target: str) -> tuple[Column, Column]
     dtype = df.schema[column].dataType
     if isinstance(dtype, StringType):
         empty = raw.isNull() | (raw == "")
+        # The captured number is never empty, so an empty capture means no match.
         if target == INT:
-            value = F.when(raw.rlike(_INT_SHAPE),
-                           F.regexp_extract(raw, _INT_SHAPE, 1).try_cast("int"))
+            digits = F.regexp_extract(raw, _INT_SHAPE, 1)
+            value = F.when(digits != "", digits.try_cast("int"))
         elif target == DECIMAL:
-            digits = F.regexp_replace(F.regexp_extract(raw, _DECIMAL_SHAPE, 1), ",", "")
-            value = F.when(raw.rlike(_DECIMAL_SHAPE), digits.try_cast(DECIMAL))
+            digits = F.regexp_extract(raw, _DECIMAL_SHAPE, 1)
+            value = F.when(digits != "", F.regexp_replace(digits, ",", "").try_cast(DECIMAL))
         elif target == TIMESTAMP:
             value = F.when(raw.rlike(_TIMESTAMP_SHAPE), raw.try_cast("timestamp_ntz"))
         else:
