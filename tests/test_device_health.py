@@ -124,3 +124,15 @@ def test_error_rollup_matches_brute_force_on_a_hot_device(spark):
                  if m is not None]
         expected[device] = (len(mine), "; ".join(texts) if texts else None)
     assert got == expected
+
+
+def test_zone_aware_timestamps_give_the_same_report(spark, sf001):
+    from pyspark.sql import functions as F
+    from fleetlens.sources.tables import read_table
+    readings = read_table(spark, sf001, "plc_readings")
+    errors = read_table(spark, sf001, "error_log")
+    as_ltz = lambda df: df.withColumn("ts", F.col("ts").cast("timestamp"))
+    wall = dh.device_health_report(readings, errors, "2025-04-01", "2025-04-28").collect()
+    aware = dh.device_health_report(as_ltz(readings), as_ltz(errors), "2025-04-01",
+                                    "2025-04-28").collect()
+    assert [tuple(r) for r in wall] == [tuple(r) for r in aware]

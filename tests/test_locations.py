@@ -142,3 +142,13 @@ def test_recency_against_the_query_clock(spark):
                           ("future", now + timedelta(days=3))])
     kept = sorted(r.loc_desc for r in recent_filter(df, "location_ts", None, 0.125).collect())
     assert kept == ["future", "recent"]
+
+
+def test_recency_on_zone_aware_times(spark, sf001):
+    from pyspark.sql import functions as F
+    reports = spark.read.parquet(os.path.join(sf001, "locations.parquet"))
+    aware = reports.withColumn("location_ts", F.col("location_ts").cast("timestamp"))
+    as_of = datetime(2025, 5, 10)
+    wall = sorted(r.report_id for r in recent_filter(reports, "location_ts", as_of, 48.0).collect())
+    zoned = sorted(r.report_id for r in recent_filter(aware, "location_ts", as_of, 48.0).collect())
+    assert wall == zoned and wall
