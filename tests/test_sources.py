@@ -41,3 +41,11 @@ def test_scan_keeps_declared_schema(spark, sf001):
     assert [f.simpleString() for f in table.schema.fields] == [
         "device_id:bigint", "ts:timestamp_ntz", "temperature:double", "pressure:double"]
     assert read_table(spark, sf001, "plc_readings", ["device_id"]).columns == ["device_id"]
+
+
+def test_work_folders_live_under_the_checkpoint_setting(spark):
+    from fleetlens.session import checkpoint_root, fresh_work_dir
+    root = checkpoint_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    first, second = fresh_work_dir(spark, "inbox"), fresh_work_dir(spark, "inbox")
+    assert first != second and first.startswith(root + "/inbox-")
