@@ -17,3 +17,14 @@ def test_runner_writes_the_job_result(spark, sf001):
     written = spark.read.parquet(out)
     expected = available_jobs()["device_stats"](spark, sf001)
     assert written.count() == expected.count() and written.columns == expected.columns
+
+
+def test_every_job_has_sql_stating_its_result():
+    from fleetlens.plans import expected_sql_names
+    from fleetlens.streaming import expected_sql as stream_sql
+    plan_sql = set(expected_sql_names())
+    for name, fn in available_jobs().items():
+        if fn.__module__.startswith("fleetlens.streaming"):
+            assert stream_sql(name).strip()
+        else:
+            assert name in plan_sql, name
