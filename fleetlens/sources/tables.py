@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -40,6 +41,19 @@ def read_table(spark: SparkSession, base: str, table: str,
     return df.select(*columns) if columns else df
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet rows below ``path``, or none if nothing was written there yet.
+
+    Any other failure to read is raised: it must not pass for an empty table.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def scan_table(spark: SparkSession, source: str, table: str, slicing: Slicing | None = None,
                properties: dict[str, str] | None = None) -> DataFrame:
     """Read ``table`` from ``source`` in parallel slices with the source's schema.
