@@ -33,11 +33,13 @@ MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 class WordTokenizer:
     """Token ids of texts, each distinct white-space-separated word encoded once.
 
-    Exact for tokenizers that split texts at white space and drop it. At most
-    ``max_words`` words are remembered at a time.
+    Exact for tokenizers that split texts at white space and drop it. About
+    ``max_words`` words and as many parts of words are remembered at a time.
     """
 
-    def __init__(self, path: str, max_words: int = 1_500_000):
+    def __init__(self, path: str, max_words: int = 500_000):
+        # Spark already runs a task per core; the library's own threads would compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
         self.words: dict[str, bytes] = {}
@@ -48,17 +50,19 @@ class WordTokenizer:
             known[text] = np.array(found.ids, dtype="<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        # Letters followed by marks are two separate tokens runs; both recur more often.
+        # Letters followed by marks are separate tokens, and each recurs more often.
         cut = [(w, core) for w in words if (core := w.rstrip(MARKS)).isalpha() and core.isascii()]
-        parts = {p for w, core in cut for p in (core.lower(), w[len(core):])} - self.parts.keys()
+        parts = {p for w, core in cut for p in (core.lower(), w[len(core):]) if p not in self.parts}
         self._encode(list(parts), self.parts)
         for word, core in cut:
             self.words[word] = self.parts[core.lower()] + self.parts[word[len(core):]]
-        self._encode(list(words - self.words.keys()), self.words)
+        self._encode([w for w in words if w not in self.words], self.words)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.words) > self.max_words:
-            self.words, self.parts = {}, {}
+            self.words = {}
+        if len(self.parts) > self.max_words:
+            self.parts = {}
         # Other kinds of white space stay inside a word, for the tokenizer to handle.
         split = [text.replace("\n", " ").split(" ") for text in texts]
         found = [list(map(self.words.get, words)) for words in split]
