@@ -14,6 +14,7 @@ two; these need no padding.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -34,7 +35,7 @@ class WordTokenizer:
     """Token ids of texts, each distinct white-space-separated word encoded once.
 
     Exact for tokenizers that split texts at white space and drop it. About
-    ``max_words`` words and as many parts of words are remembered at a time.
+    ``max_words`` words and twice as many parts of words are remembered at a time.
     """
 
     def __init__(self, path: str, max_words: int = 500_000):
@@ -47,21 +48,27 @@ class WordTokenizer:
 
     def _encode(self, texts: list[str], known: dict[str, bytes]) -> None:
         for text, found in zip(texts, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
-            known[text] = np.array(found.ids, dtype="<u4").tobytes()
+            known[text] = array("I", found.ids).tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        # Letters followed by marks are separate tokens, and each recurs more often.
-        cut = [(w, core) for w in words if (core := w.rstrip(MARKS)).isalpha() and core.isascii()]
-        parts = {p for w, core in cut for p in (core.lower(), w[len(core):]) if p not in self.parts}
-        self._encode(list(parts), self.parts)
-        for word, core in cut:
-            self.words[word] = self.parts[core.lower()] + self.parts[word[len(core):]]
-        self._encode([w for w in words if w not in self.words], self.words)
+        # A letter and a mark never share a token. Words without their closing marks
+        # recur far more often, in either case if they are ASCII.
+        cut, whole, parts = [], [], self.parts
+        for word in words:
+            core = word.rstrip(MARKS)
+            if core.isalpha():
+                cut.append((word, core.lower() if core.isascii() else core, word[len(core):]))
+            else:
+                whole.append(word)
+        self._encode(list({p for _, core, marks in cut for p in (core, marks) if p not in parts}), parts)
+        for word, core, marks in cut:
+            self.words[word] = parts[core] + parts[marks]
+        self._encode(whole, self.words)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.words) > self.max_words:
             self.words = {}
-        if len(self.parts) > self.max_words:
+        if len(self.parts) > 2 * self.max_words:
             self.parts = {}
         # Other kinds of white space stay inside a word, for the tokenizer to handle.
         split = [text.replace("\n", " ").split(" ") for text in texts]
