@@ -31,8 +31,14 @@ def default_if_blank(col: Column, default: str) -> Column:
 
 
 def plain_decimal_text(col: Column) -> Column:
-    """A decimal printed without exponent, trailing fractional zeros or point."""
-    text = col.cast("string")
-    return F.when(text.contains("."),
-                  F.regexp_replace(F.regexp_replace(text, "0+$", ""), r"\.$", "")
-                  ).otherwise(text)
+    """A decimal printed without exponent, trailing fractional zeros or point.
+
+    Up to ten decimals. Built from its whole and fractional digits, because casting a
+    small decimal to text gives an exponent in sessions without ANSI mode.
+    """
+    size = F.abs(col.cast("decimal(38,10)"))
+    whole = F.floor(size)
+    digits = F.lpad((size % 1 * 10_000_000_000).cast("bigint").cast("string"), 10, "0")
+    fraction = F.rtrim(digits, F.lit("0"))
+    return F.concat(F.when(col < 0, "-").otherwise(""), whole.cast("string"),
+                    F.when(fraction == "", "").otherwise(F.concat(F.lit("."), fraction)))

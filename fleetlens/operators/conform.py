@@ -34,9 +34,9 @@ INT, DECIMAL, TIMESTAMP, TEXT = "int", "decimal(38,10)", "timestamp", "string"
 # White space a number may be padded with: space, tab, line feed, vertical tab,
 # form feed, carriage return.
 _PAD = r"[ \t\n\x0B\f\r]*"
-_INT_SHAPE = rf"^{_PAD}([+-]?[0-9]+){_PAD}$"
-_DECIMAL_SHAPE = rf"^{_PAD}([+-]?([0-9][0-9,]*([.][0-9]*)?|[.][0-9]+)){_PAD}$"
-_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?)?$"
+_INT_SHAPE = rf"^{_PAD}([+-]?[0-9]+){_PAD}\z"
+_DECIMAL_SHAPE = rf"^{_PAD}([+-]?([0-9][0-9,]*([.][0-9]*)?|[.][0-9]+)){_PAD}\z"
+_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?)?\z"
 _FAILED_TIME = "0001-01-01 00:00:00"
 
 

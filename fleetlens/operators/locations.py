@@ -19,7 +19,7 @@ ENTRY_SOURCE = "Workflow"
 INBOX_COLUMNS = ("content_type", "data_file", "destination", "direction", "source",
                  "status", "entry_source")
 
-_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def _part(parts: Column, index: int) -> Column:

@@ -21,12 +21,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 
-def default_slices(spark: SparkSession) -> int:
-    return max(8, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+#: Value ranges ranked in parallel. Every value is compared with all cuts, so the number
+#: does not follow the cluster's size.
+SLICES = 256
 
 
 def _probabilities(slices: int) -> list[float]:
@@ -43,16 +44,13 @@ def observe_cuts(df: DataFrame, column: str, slices: int) -> tuple[DataFrame, Ob
 
 
 def rank_descending(df: DataFrame, column: str, out: str = "rank",
-                    slices: int | None = None, cuts: list[float] | None = None) -> DataFrame:
+                    slices: int = SLICES, cuts: list[float] | None = None) -> DataFrame:
     """Adds ``out``: the standard (gapped) rank of numeric ``column``, largest
     first; nulls share the rank after the last non-null value.
 
     ``cuts`` are slice boundaries already known (see :func:`observe_cuts`);
     without them they are computed from the distinct values first.
     """
-    spark = df.sparkSession
-    if slices is None:
-        slices = default_slices(spark)
     value = F.col(column)
     hist = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
 

@@ -30,7 +30,7 @@ def charges_source(windows: DataFrame, transport: Transport, base_url: str,
     requests = charges_requests(windows, base_url, source_tz)
     calls = requests.select(KEY, F.lit("GET").alias("method"), "url",
                             F.lit(None).cast("string").alias("body"))
-    replies = transport.exchange(calls, KEY)
+    replies = transport.exchange(calls, KEY).select(KEY, "status_code", "body")
     # A null status means no reply came, so there is no body either.
     return requests.join(replies, KEY, "inner").select(
         KEY, "url", "status_code",

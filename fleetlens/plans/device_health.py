@@ -23,7 +23,7 @@ from fleetlens.operators.aggregates import device_stats, device_stddev, error_ro
 from fleetlens.operators.columns import threshold_status
 from fleetlens.operators.filters import time_range_filter
 from fleetlens.operators.joins import join_device_errors
-from fleetlens.operators.ranking import default_slices, observe_cuts, rank_descending
+from fleetlens.operators.ranking import SLICES, observe_cuts, rank_descending
 from fleetlens.session import cut_lineage
 from fleetlens.sources.tables import read_table, scan_table
 
@@ -37,12 +37,21 @@ REPORT_COLUMNS = (
 )
 
 
+#: Partitionings sum in different orders and agree only to about 15 significant digits;
+#: a stored report should not change with the cluster layout.
+STD_DEV_DECIMALS = 9
+
+
+def _presented(df: DataFrame) -> DataFrame:
+    return df.withColumn("temp_std_dev", F.round("temp_std_dev", STD_DEV_DECIMALS))
+
+
 def _ranked(per_device: DataFrame) -> DataFrame:
+    # Ranks follow the values as presented: deviations shown as equal share a rank.
     # One pass: the checkpoint job also observes the rank's slice cuts.
-    slices = default_slices(per_device.sparkSession)
-    observed, cuts = observe_cuts(per_device, "temp_std_dev", slices)
+    observed, cuts = observe_cuts(_presented(per_device), "temp_std_dev", SLICES)
     stored = cut_lineage(observed)
-    return rank_descending(stored, "temp_std_dev", "temp_variance_rank", slices,
+    return rank_descending(stored, "temp_std_dev", "temp_variance_rank", SLICES,
                            cuts.get["cuts"])
 
 
@@ -65,17 +74,6 @@ def device_health_report(readings: DataFrame, errors: DataFrame,
 
 
 # Table-level jobs: (spark, tables_dir) -> DataFrame, with the run settings.
-#
-# The jobs present the standard deviation to 9 decimal places: engines and
-# partitionings sum in different orders and agree only to about 15 significant
-# digits, and a stored report should not change with the cluster layout. Ranks
-# are computed before this rounding.
-
-STD_DEV_DECIMALS = 9
-
-
-def _presented(df: DataFrame) -> DataFrame:
-    return df.withColumn("temp_std_dev", F.round("temp_std_dev", STD_DEV_DECIMALS))
 
 def readings_in_range_job(spark: SparkSession, tables_dir: str,
                           settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -97,7 +95,7 @@ def device_variance_rank_job(spark: SparkSession, tables_dir: str,
     """Devices ranked by temperature standard deviation, most variable first."""
     readings = read_table(spark, tables_dir, "plc_readings", ("device_id", "ts", "temperature"))
     in_range = time_range_filter(readings, "ts", settings.report_start, settings.report_end)
-    return _presented(_ranked(device_stddev(in_range)))
+    return _ranked(device_stddev(in_range))
 
 
 def device_error_rollup_job(spark: SparkSession, tables_dir: str,
@@ -118,9 +116,9 @@ def device_temperature_status_job(spark: SparkSession, tables_dir: str) -> DataF
 def device_health_report_job(spark: SparkSession, tables_dir: str,
                              settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The device health report over the stored readings and error log."""
-    return _presented(device_health_report(read_table(spark, tables_dir, "plc_readings"),
-                                           read_table(spark, tables_dir, "error_log"),
-                                           settings.report_start, settings.report_end))
+    return device_health_report(read_table(spark, tables_dir, "plc_readings"),
+                                read_table(spark, tables_dir, "error_log"),
+                                settings.report_start, settings.report_end)
 
 
 def readings_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,10 +94,9 @@ def order_extract(orders: DataFrame, items: DataFrame, as_of: datetime | None,
     # clustering by order number: that keeps adaptive execution free to split a
     # hot order across join tasks, and spreads its lines by their other columns.
     distinct = distinct_rows(typed)
-    # Sorting on every column keeps the order deterministic and lets the range
-    # partitioner split one order with very many lines across tasks.
-    return distinct.orderBy(F.col("order_number").desc(),
-                            *[F.col(c).asc() for c in EXTRACT_COLUMNS[1:]])
+    # A hash of the other columns keeps the order deterministic and lets the range
+    # partitioner split one order with very many lines; the keys that it samples stay small.
+    return distinct.orderBy(F.col("order_number").desc(), F.xxhash64(*EXTRACT_COLUMNS[1:]))
 
 
 def order_records(raw: DataFrame, as_of: datetime, key: str = "row_id") -> DataFrame:

@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 from fleetlens.config import DEFAULT_SETTINGS, RunSettings
 from fleetlens.operators.repairs import inspection_cleanup, post_outcomes, repair_order_payload
 from fleetlens.session import fresh_work_dir
-from fleetlens.sources.http import RecordedService, Transport, read_replies
+from fleetlens.sources.http import RecordedService, Transport, read_replies, run_name
 from fleetlens.sources.tables import read_table
 
 KEY = "inspection_item_id"
-RESPONSE_SCHEMA = f"{KEY} bigint, status_code int, body string"
 #: Where repair orders are posted; a deployment passes its own address.
 REPAIR_ORDERS_URL = "https://api.example.com/repair-orders"
 
@@ -39,18 +38,23 @@ def repair_order_documents(inspections: DataFrame, as_of: datetime | None,
 
 
 def repair_order_post(documents: DataFrame, transport: Transport, responses: str,
-                      url: str = REPAIR_ORDERS_URL) -> DataFrame:
-    """POST every document without a recorded reply; append the replies to the
-    response table; return the whole response table."""
+                      url: str = REPAIR_ORDERS_URL, resend_unanswered: bool = False) -> DataFrame:
+    """POST every document without a recorded outcome; append the replies to the
+    response table; return the whole response table with the documents sent.
+
+    Items whose call got no reply are only sent again with ``resend_unanswered``: the
+    service may have received them.
+    """
     spark = documents.sparkSession
-    answered = read_replies(spark, responses, KEY)
-    pending = documents if answered is None else documents.join(
-        answered.select(KEY), KEY, "left_anti")
+    settled = read_replies(spark, responses, KEY)
+    if resend_unanswered:
+        settled = settled.where("status_code is not null")
+    pending = documents.join(settled.select(KEY), KEY, "left_anti")
     requests = pending.select(KEY, F.lit("POST").alias("method"), F.lit(url).alias("url"),
                               F.col("payload").alias("body"))
-    transport.exchange(requests, KEY).select(KEY, "status_code", "body") \
-        .write.mode("append").parquet(responses)
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(responses)
+    run = None if resend_unanswered else run_name(responses)
+    transport.exchange(requests, KEY, run).write.mode("append").parquet(responses)
+    return read_replies(spark, responses, KEY)
 
 
 def repair_order_export(inspections: DataFrame, transport: Transport, responses: str,
@@ -59,9 +63,11 @@ def repair_order_export(inspections: DataFrame, transport: Transport, responses:
     """One outcome row per inspection item: the document sent and how it went."""
     documents = repair_order_documents(inspections, as_of, default_company)
     replies = repair_order_post(documents, transport, responses, url)
-    outcomes = post_outcomes(replies)
-    return documents.join(outcomes, KEY, "inner").select(
-        KEY, "inspection_id", "payload", "success", "outcome", "error_message")
+    # The document is the one stored with its reply: a later run would build another.
+    sent = replies.select(KEY, F.col("document").alias("payload"))
+    return (inspections.select(KEY, "inspection_id").join(sent, KEY)
+            .join(post_outcomes(replies), KEY)
+            .select(KEY, "inspection_id", "payload", "success", "outcome", "error_message"))
 
 
 def recorded_post_service(spark: SparkSession, tables_dir: str) -> RecordedService:
@@ -98,7 +104,7 @@ def repair_order_post_job(spark: SparkSession, tables_dir: str,
     documents = repair_order_documents(read_table(spark, tables_dir, "inspections"),
                                        settings.repairs_as_of, settings.default_company)
     return repair_order_post(documents, recorded_post_service(spark, tables_dir),
-                             fresh_work_dir(spark, "repair-responses"))
+                             fresh_work_dir(spark, "repair-responses")).select(KEY, "status_code", "body")
 
 
 def repair_order_export_job(spark: SparkSession, tables_dir: str,

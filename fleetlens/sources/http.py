@@ -2,14 +2,13 @@
 
 A request table has ``request_key``, ``method``, ``url`` and ``body``; exchanging
 it yields one reply row per request: the key, ``status_code`` (null when no reply
-came) and the reply ``body``. Two services implement :class:`Transport`:
+came), the reply ``body`` and the ``document`` that was sent.
 
-* :class:`RecordedService` answers from a table of recorded replies with one
-  left join, so replaying a day of traffic is an ordinary distributed join.
-* :class:`HttpTransport` sends the requests from the executors. Each task sends
-  its partition's requests one by one and records every reply in a journal
-  folder on shared storage before yielding it; a retried attempt of the same
-  task reads the journal first and does not send an answered request again.
+:class:`HttpTransport` sends the requests from the executors. Each task records the
+replies it gets in a journal folder on shared storage; a retried attempt of the same
+task reads the journal first and does not send an answered request again. Each exchange
+has a journal of its own. :class:`RecordedService` does the same work, but the replies
+come from a table of recorded ones instead of the network.
 
 The bearer token lives inside the transport object that Spark ships with the
 task; it never appears in a column, a plan string or a log line.
@@ -21,44 +20,43 @@ import http.client
 import json
 import uuid
 from collections.abc import Callable, Iterator
+from functools import partial
 from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-REPLY_FIELDS = "status_code int, body string"
+from fleetlens.session import fresh_work_dir
+from fleetlens.sources.tables import read_if_present
 
-SendFn = Callable[[str, str, dict, "str | None"], "tuple[int | None, str | None]"]
+REPLY_FIELDS = "status_code int, body string, document string"
 
+SendFn = Callable[[str, str, dict, "str | None"], "tuple[int | None, str | None]"]
 
-def read_replies(spark: SparkSession, path: str, key: str, key_type: str = "bigint") -> DataFrame | None:
-    """The reply table stored at ``path``, or None before its first reply."""
-    try:
-        return spark.read.schema(f"`{key}` {key_type}, {REPLY_FIELDS}").parquet(path)
-    except AnalysisException:
-        return None
 
+def read_replies(spark: SparkSession, path: str, key: str, key_type: str = "bigint") -> DataFrame:
+    """The reply table stored at ``path``, one row per key; empty before its first reply.
 
-class Transport:
-    """Turns a request table into a reply table."""
+    A key that got no reply at first and one later has the later one.
+    """
+    stored = read_if_present(spark, path, f"`{key}` {key_type}, {REPLY_FIELDS}")
+    reply = F.max_by(F.struct("status_code", "body", "document"), F.col("status_code").isNotNull())
+    return stored.groupBy(key).agg(reply.alias("reply")).select(key, "reply.*")
 
-    def exchange(self, requests: DataFrame, key: str) -> DataFrame:
-        raise NotImplementedError
 
+def run_name(replies: str) -> str:
+    """The name of all work that fills one reply table, whenever it is started."""
+    return f"run-{uuid.uuid5(uuid.NAMESPACE_URL, replies).hex}"
 
-class RecordedService(Transport):
-    """A service whose replies are known in advance: ``replies`` has ``key``,
-    ``status_code`` and ``body``. A request without a recorded reply got none."""
 
-    def __init__(self, replies: DataFrame, key: str):
-        self._replies = replies.select(F.col(key).alias("_reply_key"), "status_code", "body")
+class Transport:
+    """Turns a request table into a reply table."""
 
-    def exchange(self, requests: DataFrame, key: str) -> DataFrame:
-        joined = requests.join(self._replies, requests[key] == self._replies["_reply_key"], "left")
-        return joined.select(requests[key], F.col("status_code").cast("int"),
-                             self._replies["body"].alias("body"))
+    def exchange(self, requests: DataFrame, key: str, run: str | None = None) -> DataFrame:
+        """``run`` names work that may be started again and should then go on where it
+        stopped; without it every exchange starts afresh."""
+        raise NotImplementedError
 
 
 def pooled_http_send(timeout: float) -> SendFn:
@@ -89,35 +87,59 @@ def pooled_http_send(timeout: float) -> SendFn:
     return send
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme that Spark itself would give it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    uri = target.getFileSystem(conf).makeQualified(target).toString()
+    return uri.replace("file:/", "file:///", 1) if not uri.startswith("file://") else uri
+
+
 class _Journal:
-    """Replies of one partition, kept as small JSON-lines files on shared storage."""
+    """Replies of one task, kept as JSON-lines files on shared storage."""
 
     def __init__(self, root: str, partition: int):
         from pyarrow import fs as pafs
-        self._fs, base = pafs.FileSystem.from_uri(root if "://" in root else f"file://{root}")
+        self._fs, base = pafs.FileSystem.from_uri(root)
         self._dir = f"{base.rstrip('/')}/part-{partition:05d}"
         self._fs.create_dir(self._dir, recursive=True)
-
-    def answered(self) -> dict:
-        from pyarrow import fs as pafs
-        done = {}
+        # Where an earlier attempt left each reply; bodies are read when their turn comes.
+        self._files = {}
         for info in self._fs.get_file_info(pafs.FileSelector(self._dir)):
-            if not info.path.endswith(".jsonl"):
-                continue
-            with self._fs.open_input_stream(info.path) as stream:
-                for line in stream.read().decode("utf-8").splitlines():
-                    record = json.loads(line)
-                    done[record["k"]] = (record["s"], record["b"])
-        return done
+            if info.path.endswith(".jsonl"):
+                self._files.update(dict.fromkeys(self._read(info.path), info.path))
+
+    def _read(self, path: str) -> dict:
+        with self._fs.open_input_stream(path) as stream:
+            records = map(json.loads, stream.read().decode("utf-8").splitlines())
+            return {r["k"]: (r["s"], r["b"], r["d"]) for r in records}
+
+    def answered(self, keys: list) -> dict:
+        """The recorded replies of ``keys``."""
+        wanted = set(keys) & self._files.keys()
+        found = {}
+        for path in {self._files[k] for k in wanted}:
+            found.update({k: reply for k, reply in self._read(path).items() if k in wanted})
+        return found
 
     def record(self, replies: list[tuple]) -> None:
-        if not replies:
+        # Calls without a reply too: the service may have received them.
+        text = "".join(json.dumps({"k": k, "s": s, "b": b, "d": d}) + "\n"
+                       for k, s, b, d in replies)
+        if not text:
             return
-        text = "".join(json.dumps({"k": k, "s": s, "b": b}) + "\n" for k, s, b in replies)
         name = f"{self._dir}/{uuid.uuid4().hex}"
         with self._fs.open_output_stream(name + ".tmp") as out:
             out.write(text.encode("utf-8"))
         self._fs.move(name + ".tmp", name + ".jsonl")
+        self._files.update({k: name + ".jsonl" for k, *_ in replies})
+
+
+def request_headers(token: str, method: str) -> dict:
+    headers = {"Authorization": f"Bearer {token}", "Accept": "application/json"}
+    if method in ("POST", "PUT", "PATCH"):
+        headers["Content-Type"] = "application/json; charset=utf-8"
+    return headers
 
 
 class HttpTransport(Transport):
@@ -125,7 +147,7 @@ class HttpTransport(Transport):
 
     ``journal`` is a folder on storage every executor reaches (for instance below
     the checkpoint folder); each reply is journalled in groups of ``flush_every``
-    as it arrives, so a retried task resends at most the requests that were in
+    as they arrive, so a retried task resends at most the requests that were in
     flight or in an unflushed group when it died. ``partitions`` sets how many
     tasks call the service at once and ``concurrency`` how many requests each of
     them keeps open (one keep-alive connection per thread), so the service sees
@@ -134,7 +156,7 @@ class HttpTransport(Transport):
     """
 
     def __init__(self, token: str, journal: str, partitions: int = 8, timeout: float = 600.0,
-                 send: SendFn | None = None, flush_every: int = 1, concurrency: int = 1):
+                 send: SendFn | None = None, flush_every: int = 20, concurrency: int = 1):
         self._token = token
         self._journal = journal
         self._partitions = partitions
@@ -147,48 +169,46 @@ class HttpTransport(Transport):
         return (f"HttpTransport(journal={self._journal!r}, partitions={self._partitions}, "
                 f"concurrency={self._concurrency})")
 
-    def _headers(self, method: str) -> dict:
-        headers = {"Authorization": f"Bearer {self._token}", "Accept": "application/json"}
-        if method in ("POST", "PUT", "PATCH"):
-            headers["Content-Type"] = "application/json; charset=utf-8"
-        return headers
-
-    def exchange(self, requests: DataFrame, key: str) -> DataFrame:
+    def exchange(self, requests: DataFrame, key: str, run: str | None = None) -> DataFrame:
         key_type = requests.schema[key].dataType.simpleString()
         schema = f"`{key}` {key_type}, {REPLY_FIELDS}"
-        journal, flush_every, timeout = self._journal, self._flush_every, self._timeout
+        journal = qualified(requests.sparkSession, f"{self._journal}/{run or uuid.uuid4().hex}")
+        flush_every, timeout = self._flush_every, self._timeout
         injected, concurrency = self._send, self._concurrency
-        headers_for = self._headers
+        headers_for = partial(request_headers, self._token)
 
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def send_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             import threading
             from concurrent.futures import ThreadPoolExecutor, as_completed
 
             from pyspark import TaskContext
             book = _Journal(journal, TaskContext.get().partitionId())
-            done = book.answered()
             per_thread = threading.local()
 
-            def call(method, url, body):
+            def call(method, url, body, known):
                 send = injected
-                if send is None:
+                if known is not None:  # a recorded service answers with the row's own reply
+                    send = lambda *_: (known["status_code"], known["body"])
+                elif send is None:
                     if not hasattr(per_thread, "send"):
                         per_thread.send = pooled_http_send(timeout)
                     send = per_thread.send
                 try:
-                    return send(method, url, headers_for(method), body)
+                    return (*send(method, url, headers_for(method), body), body)
                 except Exception as err:  # a failed call is a reply row
-                    return None, f"transport error: {type(err).__name__}"
+                    return None, f"transport error: {type(err).__name__}", body
 
+            last = {}  # rows are sorted by key: a repeated key follows its first row
             with ThreadPoolExecutor(max_workers=concurrency) as pool:
                 for batch in batches:
                     keys = [k.item() if hasattr(k, "item") else k for k in batch[key]]
+                    done = book.answered(keys) | {k: r for k, r in last.items() if k in keys[:1]}
                     calls, submitted = {}, set()
-                    for k, method, url, body in zip(keys, batch["method"], batch["url"],
-                                                    batch["body"]):
+                    known = batch["known"] if "known" in batch else [None] * len(keys)
+                    for k, *request in zip(keys, batch["method"], batch["url"], batch["body"], known):
                         if k not in done and k not in submitted:
                             submitted.add(k)
-                            calls[pool.submit(call, method, url, body)] = k
+                            calls[pool.submit(call, *request)] = k
                     pending = []
                     for future in as_completed(calls):
                         k = calls[future]
@@ -198,11 +218,36 @@ class HttpTransport(Transport):
                             book.record(pending)
                             pending = []
                     book.record(pending)
+                    last = {k: done[k] for k in keys[-1:]}
                     out = [(k, *done[k]) for k in keys]
-                    yield pd.DataFrame(out, columns=[key, "status_code", "body"]).astype(
+                    yield pd.DataFrame(out, columns=[key, "status_code", "body", "document"]).astype(
                         {"status_code": "Int32"})
 
         # Hash partitioning on the key gives every request the same task index on
         # a retry, which is what the per-partition journal relies on.
-        spread = requests.select(key, "method", "url", "body").repartition(self._partitions, key)
-        return spread.mapInPandas(run, schema)
+        columns = [key, "method", "url", "body", *(c for c in requests.columns if c == "known")]
+        spread = requests.select(*columns).repartition(self._partitions, key).sortWithinPartitions(key)
+        return spread.mapInPandas(send_all, schema)
+
+
+class RecordedService(HttpTransport):
+    """A service whose replies are known in advance: ``replies`` has ``key``,
+    ``status_code`` and ``body``. A request without a recorded reply got none.
+
+    Requests are built, sent and journalled as for any service; only the last step, the
+    call itself, returns the recorded reply.
+    """
+
+    def __init__(self, replies: DataFrame, key: str, partitions: int = 8):
+        super().__init__("recorded", fresh_work_dir(replies.sparkSession, "recorded-calls"),
+                         partitions, flush_every=1000)
+        self._replies = replies.select(
+            F.col(key).alias("_reply_key"), F.struct(
+                F.col("status_code").cast("int").alias("status_code"), "body").alias("_reply"))
+
+    def exchange(self, requests: DataFrame, key: str, run: str | None = None) -> DataFrame:
+        none = F.struct(F.lit(None).cast("int").alias("status_code"), F.lit(None).cast("string").alias("body"))
+        joined = requests.join(self._replies, requests[key] == self._replies["_reply_key"], "left")
+        return super().exchange(joined.select(
+            *[requests[c] for c in (key, "method", "url", "body")],
+            F.coalesce("_reply", none).alias("known")), key, run)

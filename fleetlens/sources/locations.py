@@ -36,10 +36,10 @@ def read_location_reports(spark: SparkSession, path: str, file_format: str = "js
     return reader.format(file_format).load(path)
 
 
-def write_location_reports_json(df: DataFrame, path: str, files: int | None = None) -> None:
+def write_location_reports_json(df: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Land reports as JSON lines (nulls kept, microsecond ISO times)."""
-    out = df.repartition(files) if files else df
-    (out.write.mode("errorifexists")
+    (df.write.mode("errorifexists")
+        .option("maxRecordsPerFile", rows_per_file)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .option("ignoreNullFields", "false")
         .json(path))

@@ -34,6 +34,16 @@ def table_path(base: str, table: str) -> str:
     return f"{base.rstrip('/')}/{table}.parquet"
 
 
+def table_pattern(base: str, table: str) -> str:
+    """A path pattern that only the table's own path matches.
+
+    Streams refuse the plain path of a single file but read a pattern, whether the
+    table is one file or a folder of files.
+    """
+    path = table_path(base, table)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, base: str, table: str,
                columns: Sequence[str] | None = None) -> DataFrame:
     """A Parquet table below ``base``; ``columns`` prunes the scan up front."""
@@ -63,7 +73,8 @@ def scan_table(spark: SparkSession, source: str, table: str, slicing: Slicing |
     by ``slicing`` when given, otherwise run as one query.
     """
     if source.startswith("jdbc:"):
-        props = dict(properties or {})
+        # Stored times are wall-clock values without a zone; keep them so.
+        props = {"preferTimestampNTZ": "true", **(properties or {})}
         if slicing is None:
             return spark.read.jdbc(source, table, properties=props)
         return spark.read.jdbc(source, table, column=slicing.column,

@@ -13,7 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from fleetlens.sources.tables import read_if_present
 
 COMMIT_SCHEMA = "attempt string, batch_id bigint"
 
@@ -21,10 +22,8 @@ COMMIT_SCHEMA = "attempt string, batch_id bigint"
 def _committed(spark: SparkSession, target: str, batch_id: int) -> bool:
     """Whether the batch has a commit, from a file listing (no Spark job). A
     commit interrupted mid-write leaves no listed file and does not count."""
-    try:
-        return bool(spark.read.parquet(f"{target}/_commits/batch_id={batch_id}").inputFiles())
-    except AnalysisException:
-        return False
+    return bool(read_if_present(spark, f"{target}/_commits/batch_id={batch_id}",
+                                "attempt string").inputFiles())
 
 
 def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
@@ -40,20 +39,16 @@ def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """The committed rows of every micro-batch below ``target``."""
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{target}/_commits")
-    except AnalysisException:
+    commits = read_if_present(spark, f"{target}/_commits", COMMIT_SCHEMA)
+    if not commits.inputFiles():
         return spark.createDataFrame([], schema)
     chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     rows = spark.read.schema(f"{schema}, batch_id bigint, attempt string").parquet(target)
     return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
-def stream_reader(spark: SparkSession, schema: str, file_glob: str | None,
-                  max_files_per_trigger: int | None):
+def stream_reader(spark: SparkSession, schema: str, max_files_per_trigger: int | None):
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader

@@ -17,20 +17,19 @@ from fleetlens.config import DEFAULT_SETTINGS, RunSettings
 from fleetlens.operators.charges import charges_parse, charges_requests
 from fleetlens.plans.charges import CHARGES_SCHEMA, KEY, recorded_charges_service
 from fleetlens.session import fresh_work_dir
-from fleetlens.sources.http import Transport, read_replies
+from fleetlens.sources.http import Transport, read_replies, run_name
 from fleetlens.sources.schemas import CHARGE_WINDOW_SCHEMA
+from fleetlens.sources.tables import table_pattern
 from fleetlens.streaming._batches import read_batches, stream_reader, write_batch
 
-REPLY_SCHEMA = f"{KEY} bigint, status_code int, body string"
-
 
 def charges_fetch_stream(spark: SparkSession, source_dir: str, transport: Transport,
                          base_url: str, replies: str, target: str, checkpoint: str,
-                         source_tz: str = "UTC", file_glob: str | None = None,
+                         source_tz: str = "UTC",
                          max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Start the fetch stream from Parquet window files landing in ``source_dir``."""
-    windows = stream_reader(spark, CHARGE_WINDOW_SCHEMA, file_glob, max_files_per_trigger) \
+    windows = stream_reader(spark, CHARGE_WINDOW_SCHEMA, max_files_per_trigger) \
         .parquet(source_dir)
 
     def fetch_batch(batch: DataFrame, batch_id: int) -> None:
@@ -38,15 +37,11 @@ def charges_fetch_stream(spark: SparkSession, source_dir: str, transport: Transp
         # were already fetched, without reading the replies of earlier batches.
         folder = f"{replies}/batch_id={batch_id}"
         requests = charges_requests(batch, base_url, source_tz)
-        recorded = read_replies(spark, folder, KEY)
-        pending = requests if recorded is None else requests.join(
-            recorded.select(KEY), KEY, "left_anti")
+        pending = requests.join(read_replies(spark, folder, KEY).select(KEY), KEY, "left_anti")
         calls = pending.select(KEY, F.lit("GET").alias("method"), "url",
                                F.lit(None).cast("string").alias("body"))
-        transport.exchange(calls, KEY).select(KEY, "status_code", "body") \
-            .write.mode("append").parquet(folder)
-        answered = spark.read.schema(REPLY_SCHEMA).parquet(folder)
-        write_batch(charges_parse(answered), target, batch_id)
+        transport.exchange(calls, KEY, run_name(folder)).write.mode("append").parquet(folder)
+        write_batch(charges_parse(read_replies(spark, folder, KEY)), target, batch_id)
 
     writer = windows.writeStream.foreachBatch(fetch_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -62,9 +57,9 @@ def charges_fetch_stream_job(spark: SparkSession, tables_dir: str,
                              settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Stream the stored request windows through the fetch; return the charges."""
     work = fresh_work_dir(spark, "charges-stream")
-    query = charges_fetch_stream(spark, tables_dir, recorded_charges_service(spark, tables_dir),
+    query = charges_fetch_stream(spark, table_pattern(tables_dir, "charge_windows"),
+                                 recorded_charges_service(spark, tables_dir),
                                  settings.charges_base_url, f"{work}/replies", f"{work}/charges",
-                                 f"{work}/checkpoint", settings.source_tz,
-                                 file_glob="charge_windows.parquet")
+                                 f"{work}/checkpoint", settings.source_tz)
     query.awaitTermination()
     return read_charges(spark, f"{work}/charges")

@@ -20,13 +20,14 @@ from fleetlens.plans.locations import location_ingest
 from fleetlens.session import fresh_work_dir
 from fleetlens.sinks.inbox import read_inbox
 from fleetlens.sources.locations import read_location_reports
+from fleetlens.sources.tables import table_pattern
 
 
 def location_stream(spark: SparkSession, source_dir: str, inbox: str, checkpoint: str,
                     as_of: datetime | None = None, past_hours: float = 0.125,
                     divide_desc: bool = False, parse_relative: bool = False,
                     destination: str = "Generic", file_format: str = "parquet",
-                    file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                    max_files_per_trigger: int | None = None,
                     available_now: bool = True, processing_time: str | None = None,
                     source_tz: str = "UTC") -> StreamingQuery:
     """Start the ingest stream from ``source_dir`` into the inbox at ``inbox``.
@@ -35,7 +36,6 @@ def location_stream(spark: SparkSession, source_dir: str, inbox: str, checkpoint
     otherwise the query keeps polling every ``processing_time``.
     """
     reports = read_location_reports(spark, source_dir, file_format, streaming=True,
-                                    file_glob=file_glob,
                                     max_files_per_trigger=max_files_per_trigger)
     messages = location_ingest(reports, as_of, past_hours, divide_desc, parse_relative,
                                destination, source_tz)
@@ -52,8 +52,8 @@ def location_stream_job(spark: SparkSession, tables_dir: str,
                         settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Stream the stored reports table into a new inbox; return the inbox."""
     work = fresh_work_dir(spark, "location-stream")
-    query = location_stream(spark, tables_dir, f"{work}/inbox", f"{work}/checkpoint",
+    query = location_stream(spark, table_pattern(tables_dir, "locations"), f"{work}/inbox", f"{work}/checkpoint",
                             settings.locations_as_of, settings.locations_past_hours,
-                            file_glob="locations.parquet", source_tz=settings.source_tz)
+                            source_tz=settings.source_tz)
     query.awaitTermination()
     return read_inbox(spark, f"{work}/inbox")

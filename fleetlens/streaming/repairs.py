@@ -21,6 +21,7 @@ from fleetlens.plans.repairs import REPAIR_ORDERS_URL, recorded_post_service, re
 from fleetlens.session import fresh_work_dir
 from fleetlens.sources.http import Transport
 from fleetlens.sources.schemas import INSPECTION_SCHEMA
+from fleetlens.sources.tables import table_pattern
 from fleetlens.streaming._batches import read_batches, stream_reader, write_batch
 
 OUTCOME_SCHEMA = ("inspection_item_id bigint, inspection_id bigint, payload string, "
@@ -30,11 +31,11 @@ OUTCOME_SCHEMA = ("inspection_item_id bigint, inspection_id bigint, payload stri
 def repair_order_stream(spark: SparkSession, source_dir: str, transport: Transport,
                         responses: str, outcomes: str, checkpoint: str,
                         as_of: datetime | None, default_company: str,
-                        url: str = REPAIR_ORDERS_URL, file_glob: str | None = None,
+                        url: str = REPAIR_ORDERS_URL,
                         max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Start the export stream from Parquet files landing in ``source_dir``."""
-    items = stream_reader(spark, INSPECTION_SCHEMA, file_glob, max_files_per_trigger) \
+    items = stream_reader(spark, INSPECTION_SCHEMA, max_files_per_trigger) \
         .parquet(source_dir)
 
     def export_batch(batch: DataFrame, batch_id: int) -> None:
@@ -58,9 +59,9 @@ def repair_order_stream_job(spark: SparkSession, tables_dir: str,
                             settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Stream the stored inspection items through the export; return the outcomes."""
     work = fresh_work_dir(spark, "repair-stream")
-    query = repair_order_stream(spark, tables_dir, recorded_post_service(spark, tables_dir),
+    query = repair_order_stream(spark, table_pattern(tables_dir, "inspections"),
+                                recorded_post_service(spark, tables_dir),
                                 f"{work}/responses", f"{work}/outcomes", f"{work}/checkpoint",
-                                settings.repairs_as_of, settings.default_company,
-                                file_glob="inspections.parquet")
+                                settings.repairs_as_of, settings.default_company)
     query.awaitTermination()
     return read_outcomes(spark, f"{work}/outcomes")

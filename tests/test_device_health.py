@@ -136,3 +136,13 @@ def test_zone_aware_timestamps_give_the_same_report(spark, sf001):
     aware = dh.device_health_report(as_ltz(readings), as_ltz(errors), "2025-04-01",
                                     "2025-04-28").collect()
     assert [tuple(r) for r in wall] == [tuple(r) for r in aware]
+
+
+def test_deviations_shown_as_equal_share_a_rank(spark):
+    # Each device's two readings differ by 0.01; the deviations differ in the last digits only.
+    rows = [(device, datetime(2025, 4, 2), base + step, 1.0)
+            for device, base in ((1, 10.01), (2, 20.01), (3, 95.37)) for step in (0.0, 0.01)]
+    readings = spark.createDataFrame(
+        rows, "device_id bigint, ts timestamp_ntz, temperature double, pressure double")
+    ranked = dh.ranked_device_stats(readings, "2025-04-01", "2025-04-28").collect()
+    assert [r.temp_variance_rank for r in ranked] == [1, 1, 1]

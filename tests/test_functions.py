@@ -27,7 +27,11 @@ def test_trim_and_blank(spark):
 ])
 def test_plain_decimal_text(spark, value, text):
     df = spark.createDataFrame([(Decimal(value),)], "q decimal(38,10)")
-    assert df.select(plain_decimal_text(F.col("q")).alias("t")).first().t == text
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        assert df.select(plain_decimal_text(F.col("q")).alias("t")).first().t == text
+    spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_epoch_millis_with_source_zone(spark):

@@ -191,6 +191,14 @@ def test_http_transport_sends_once_and_hides_token(spark, concurrency):
     again = rp.repair_order_export(items, transport, f"{work}/responses",
                                    datetime(2025, 5, 12), "Default Co")
     assert again.count() == 30 and len(os.listdir(calls)) == 30
+    # On request, the ten calls that got no reply are made again; each item keeps one row.
+    documents = rp.repair_order_documents(items, None, "Default Co")
+    replies = rp.repair_order_post(documents, transport, f"{work}/responses", resend_unanswered=True)
+    assert replies.count() == 30 and len(os.listdir(calls)) == 40
+    # Items already answered keep the document that was sent, whatever a later run builds.
+    later = rp.repair_order_export(items, transport, f"{work}/responses", None, "Default Co")
+    sent = {r.inspection_item_id: r.payload for r in later.collect()}
+    assert '"mechanicDateUtc":"2025-05-12T00:00:00.000000Z"' in sent[1]
 
 
 def test_journal_prevents_resend_on_task_retry(spark):
@@ -208,10 +216,13 @@ def test_journal_prevents_resend_on_task_retry(spark):
                               send=FakeService(calls))
     # Evaluating the same exchange twice stands in for a retried task: the second
     # evaluation reads the journal and calls nobody.
-    first = transport.exchange(requests, "inspection_item_id").collect()
-    second = transport.exchange(requests, "inspection_item_id").collect()
+    first = transport.exchange(requests, "inspection_item_id", "one-run").collect()
+    second = transport.exchange(requests, "inspection_item_id", "one-run").collect()
     assert len(os.listdir(calls)) == 10
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    # Another exchange has a journal of its own and does call the service.
+    transport.exchange(requests, "inspection_item_id").collect()
+    assert len(os.listdir(calls)) == 20
 
 
 def test_repair_stream_resumes(spark, sf001):

@@ -2,11 +2,19 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
+
+from fleetlens.plans.charges import charges_fetch_job
+from fleetlens.plans.locations import location_ingest_job
+from fleetlens.plans.repairs import repair_order_export_job
 from fleetlens.sinks.inbox import INBOX_SCHEMA, append_inbox, read_inbox
 from fleetlens.sources.locations import (
     LOCATION_SCHEMA, read_location_reports, write_location_reports_json,
 )
 from fleetlens.sources.tables import read_table, scan_table
+from fleetlens.streaming.charges import charges_fetch_stream_job
+from fleetlens.streaming.locations import location_stream_job
+from fleetlens.streaming.repairs import repair_order_stream_job
 
 
 def test_location_reports_round_trip_exactly(spark):
@@ -21,7 +29,7 @@ def test_location_reports_round_trip_exactly(spark):
     ]
     df = spark.createDataFrame(rows, LOCATION_SCHEMA)
     folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "landed")
-    write_location_reports_json(df, folder, files=3)
+    write_location_reports_json(df, folder, rows_per_file=1)
     assert len([f for f in os.listdir(folder) if f.endswith(".json")]) >= 2
     back = read_location_reports(spark, folder, "json")
     assert back.schema == df.schema
@@ -49,3 +57,14 @@ def test_work_folders_live_under_the_checkpoint_setting(spark):
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     first, second = fresh_work_dir(spark, "inbox"), fresh_work_dir(spark, "inbox")
     assert first != second and first.startswith(root + "/inbox-")
+
+
+@pytest.mark.parametrize("job,batch", [
+    (location_stream_job, location_ingest_job), (repair_order_stream_job, repair_order_export_job),
+    (charges_fetch_stream_job, charges_fetch_job)])
+def test_streams_read_tables_stored_as_folders(spark, sf0001, job, batch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for table in ("locations", "inspections", "post_replies", "charge_windows", "charge_replies"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    streamed = sorted(map(str, job(spark, folder).collect()))
+    assert streamed and streamed == sorted(map(str, batch(spark, sf0001).collect()))

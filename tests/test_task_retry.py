@@ -37,7 +37,7 @@ SCRIPT = textwrap.dedent('''
         [(i, "POST", "u", json.dumps({"k": i})) for i in range(40)],
         "k bigint, method string, url string, body string")
     transport = HttpTransport("made-up-token", os.path.join(work, "journal"), partitions=4,
-                              send=CrashingService())
+                              flush_every=1, send=CrashingService())
     rows = transport.exchange(requests, "k").collect()
     print(json.dumps(sorted([r.k, r.status_code] for r in rows)))
 ''')
