@@ -122,8 +122,9 @@ class ItemMatcher:
 
     def _windows(self, words: list[str], low: int, high: int, n: int, best: dict) -> None:
         """Compare the ``n``-word windows that start at words ``low`` to ``high``."""
-        runs = shingles(words[low:high + n], self.size)
-        width = max(1, n - self.size + 1)
+        size = min(self.size, n)
+        runs = shingles(words[low:high + n], size)
+        width = n - size + 1
         sums = np.vstack([np.zeros((1, 64)), _bits(runs, self.weights).cumsum(0)])
         sums = sums[width:] - sums[:-width] if len(runs) >= width else sums[-1:]
         for offset, fingerprint in enumerate(_fingerprints(sums)):
