@@ -4,93 +4,199 @@ A text's paragraphs are cut into phrases, and the digest of each phrase is added
 cells of a small table. Subtracting the tables of two versions cancels what they share.
 A cell that then holds a single digest gives it away; taking that digest out of its other
 cells uncovers more, until all digests in which the versions differ are known. If cells
-remain in which digests overlap, the comparison is repeated with larger tables.
+remain in which digests overlap, their counts tell about how many differ, and the
+comparison is repeated with a table large enough for them.
+
+The tables of many documents lie side by side in one array, so that a step works on all
+of them at once.
 """
 
 from __future__ import annotations
 
 import base64
-import re
-from collections import Counter
 
 import numpy as np
-import pandas as pd
-import xxhash
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A phrase ends at a line break or after certain word ends, which depend on the text
-#: alone, so that an edit changes only the phrases around it.
-PHRASES = re.compile(r"[^\n]{1,120}?(?:[dns.,;:!?|#] |\n|$)|[^\n]{120}|\n")
-SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
-CHECK = np.uint64(0xD6E8FEB86659FD93)
-BASE_CELLS, GROWTH = 24, 6
-
-
-def phrase_digests(text: str) -> np.ndarray:
-    """One 64-bit digest per phrase; repeats of a phrase get digests of their own."""
-    seen = Counter()
-    digests = []
-    for phrase in PHRASES.findall(text):
-        digests.append(xxhash.xxh64_intdigest(phrase.encode("utf-8", "surrogatepass"), seen[phrase]))
-        seen[phrase] += 1
-    return np.array(digests, dtype=np.uint64)
+#: A phrase ends at a line break, or at a space behind one of these. That depends on the
+#: text alone, so an edit changes only the phrases around it.
+CLOSING = np.isin(np.arange(256), list(b"dns.,;:!?|#"))
+MAX_PHRASE = 120
+BASE_THIRD = 8  # cells in a third of the smallest table
+SLICE_BYTES = 2_000_000  # texts compared in one step, unless one row alone has more
 
 
-def _checksum(digests: np.ndarray) -> np.ndarray:
-    return (digests ^ digests >> np.uint64(29)) * CHECK
+def _mix(x: np.ndarray) -> np.ndarray:
+    """Spreads every input bit over all 64 output bits."""
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(31)
 
 
-def _cells(digests: np.ndarray, size: int) -> np.ndarray:
-    """The three cells of each digest, one in each third of a table of ``size`` cells."""
-    third = size // 3
-    return ((digests[:, None] * SPREAD) >> np.uint64(33)).astype(np.int64) % third + np.arange(3) * third
+ODD = np.uint64(0x9E3779B97F4A7C15)
+#: One random number for each byte value at each place of a phrase; their sum is its hash.
+CODES = _mix(np.arange(1, MAX_PHRASE * 256 + 1, dtype=np.uint64) * ODD)
+SPREAD = _mix(np.arange(1, 4, dtype=np.uint64)) | np.uint64(1)
 
 
-def sketch(digests: np.ndarray, size: int, signs: np.ndarray | int = 1) -> np.ndarray:
-    """Table of ``size`` cells: the number, sum and checksum sum of each cell's digests."""
-    cells = _cells(digests, size).ravel()
-    table = np.zeros((3, size), dtype=np.uint64)
-    signs = np.broadcast_to(np.asarray(signs, dtype=np.int64), digests.shape).view(np.uint64) \
-        if np.ndim(signs) else np.full(digests.shape, signs, dtype=np.int64).view(np.uint64)
-    for row, values in zip(table, (signs, digests * signs, _checksum(digests) * signs)):
-        np.add.at(row, cells, np.repeat(values, 3))
-    return table
+def phrase_digests(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The digests of all phrases and the text each belongs to, in order of the texts.
 
+    Text ``i`` is ``data[bounds[i]:bounds[i + 1]]`` in UTF-8. Repeats of a phrase in one
+    text get digests of their own.
+    """
+    if not len(data):
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    begins = np.zeros(len(data) + 1, dtype=bool)
+    begins[1:] = data == 10
+    begins[2:] |= (data[1:] == 32) & CLOSING[data[:-1]]
+    begins[bounds] = True
+    starts = np.flatnonzero(begins[:-1])
+    lengths = np.diff(starts, append=len(data))
+    for i in np.flatnonzero(lengths > MAX_PHRASE):
+        begins[starts[i]:starts[i] + lengths[i]:MAX_PHRASE] = True
+    starts = np.flatnonzero(begins[:-1])
+    place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+    digests = np.add.reduceat(CODES[place * 256 + data], starts)
+    text = np.searchsorted(bounds, starts, side="right") - 1
+
+    keys = _mix(digests + text.astype(np.uint64) * ODD)
+    order = np.argsort(keys)
+    keys, at = keys[order], np.arange(len(keys))
+    repeat = at - np.maximum.accumulate(np.where(np.r_[True, keys[1:] != keys[:-1]], at, 0))
+    digests[order] += repeat.astype(np.uint64) * ODD
+    return _mix(digests), text
+
+
+class Sketches:
+    """Tables side by side: the number, sum and checksum sum of each cell's digests.
+
+    Table ``i`` has three parts of ``thirds[i]`` cells; a digest has one cell in each.
+    """
 
-def peel(table: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
-    """Digests only in the first and only in the second version; None if some overlap."""
-    table, found = table.copy(), ([], [])
-    while True:
-        count = table[0].view(np.int64)
-        single = np.flatnonzero(np.abs(count) == 1)
-        digests = table[1, single] * table[0, single]
-        pure = _checksum(digests) * table[0, single] == table[2, single]
-        digests, first = np.unique(digests[pure], return_index=True)
-        if not len(digests):
-            break
-        signs = count[single][pure][first]
-        found[0].append(digests[signs > 0])
-        found[1].append(digests[signs < 0])
-        table -= sketch(digests, table.shape[1], signs)
-    if table.any():
-        return None
-    return tuple(np.concatenate(part) if part else np.empty(0, np.uint64) for part in found)
-
-
-def differing_digests(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The digests that only one of two versions has, from tables as large as needed."""
-    size = BASE_CELLS
+    def __init__(self, thirds: np.ndarray):
+        self.thirds = thirds
+        self.first = np.cumsum(3 * thirds) - 3 * thirds
+        self.cells = np.zeros((3, int(3 * thirds.sum())), dtype=np.uint64)
+
+    def places(self, digests: np.ndarray, table: np.ndarray) -> np.ndarray:
+        third = self.thirds[table][:, None]
+        within = (digests[:, None] * SPREAD >> np.uint64(32)) * third.astype(np.uint64) >> np.uint64(32)
+        return within.astype(np.int64) + self.first[table][:, None] + np.arange(3) * third
+
+    def add(self, digests: np.ndarray, table: np.ndarray, signs: np.ndarray) -> np.ndarray:
+        """Add digests to their tables, or take out those whose sign is -1."""
+        places, signs = self.places(digests, table).ravel(), signs.view(np.uint64)
+        for row, values in zip(self.cells, (signs, digests * signs, _mix(digests) * signs)):
+            np.add.at(row, places, np.repeat(values, 3))
+        return places
+
+    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Take out every digest that can be told: digests, their tables and signs."""
+        owner = np.repeat(np.arange(len(self.thirds)), 3 * self.thirds)
+        pure, visit = np.zeros(len(owner), dtype=bool), np.zeros(len(owner), dtype=np.int64)
+        found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
+        places = np.arange(len(owner))
+        while len(places):
+            count, total, check = self.cells[:, places]
+            single = np.abs(count.view(np.int64)) == 1
+            places, count, digests, check = places[single], count[single], (total * count)[single], check[single]
+            told = _mix(digests) * count == check
+            places, signs, digests = places[told], count[told].view(np.int64), digests[told]
+            # A digest alone in several of its cells is taken from the first of them.
+            pure[places] = True
+            cells = self.places(digests, owner[places])
+            once = cells[np.arange(len(cells)), pure[cells].argmax(axis=1)] == places
+            pure[places] = False
+            found.append((digests[once], owner[places[once]], signs[once]))
+            places = self.add(digests[once], owner[places[once]], -signs[once])
+            visit[places] = np.arange(len(places))  # of several visits to a cell, one counts
+            places = places[visit[places] == np.arange(len(places))]
+        return tuple(np.concatenate(part) for part in zip(*found))
+
+    def overlapping(self) -> tuple[np.ndarray, np.ndarray]:
+        """The tables that are not empty, and about how many digests each still holds.
+
+        Where added and removed digests fall at random, the squares of a part's counts
+        add up to the number of digests, but for what an uneven balance adds.
+        """
+        count = self.cells[0].view(np.int64)
+        left = np.flatnonzero(np.logical_or.reduceat(self.cells.any(axis=0), self.first))
+        squares = np.add.reduceat(count * count, self.first)[left] / 3
+        balance = np.add.reduceat(count, self.first)[left] / 3
+        third = self.thirds[left]
+        return left, np.maximum((squares - balance ** 2 / third) / (1 - 1 / third), np.abs(balance))
+
+
+def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``count`` of them, one range after the other."""
+    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+
+
+def differing_digests(digests: np.ndarray, text: np.ndarray, base: Sketches, one: np.ndarray,
+                      other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The digests that only one text of a pair has: digests, pairs, and 1 or -1.
+
+    Pair ``i`` compares the texts ``one[i]`` and ``other[i]``; ``base`` holds the smallest
+    table of every text. Pairs that it cannot tell apart get larger tables.
+    """
+    known = []
+    first = np.searchsorted(text, np.arange(len(base.thirds) + 1))
+    pairs = np.arange(len(one))
+    tables = Sketches(base.thirds[one])
+    by_text = base.cells.reshape(3, len(base.thirds), -1)
+    tables.cells = (by_text[:, one] - by_text[:, other]).reshape(3, -1)
     while True:
-        found = peel(sketch(one, size) - sketch(other, size))
-        if found is not None:
-            return found
-        size *= GROWTH
-
-
-def fingerprint(digests: np.ndarray) -> str:
-    """The smallest table as text, led by the number of phrases."""
-    return f"{len(digests)}:{base64.b64encode(sketch(digests, BASE_CELLS).tobytes()).decode()}"
+        found, table, signs = tables.peel()
+        left, remaining = tables.overlapping()
+        done = np.ones(len(pairs), dtype=bool)
+        done[left] = False
+        known.append((found[done[table]], pairs[table[done[table]]], signs[done[table]]))
+        if not len(left):
+            return tuple(np.concatenate(part) for part in zip(*known))
+        needed = remaining + np.bincount(table, minlength=len(pairs))[left]
+        pairs = pairs[left]
+        tables = Sketches(np.maximum(2 * tables.thirds[left], np.ceil(needed * 2 / 3).astype(np.int64)))
+        for side, sign in ((one[pairs], 1), (other[pairs], -1)):
+            count = first[side + 1] - first[side]
+            members = digests[_ranges(first[side], count)]
+            tables.add(members, np.repeat(np.arange(len(pairs)), count), np.full(len(members), sign))
+
+
+def _lists(values: np.ndarray, owner: np.ndarray, size: int) -> pa.Array:
+    """``size`` lists: the values of each owner."""
+    ends = np.cumsum(np.bincount(owner, minlength=size))
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()),
+                                    pa.array(values[np.argsort(owner, kind="stable")].view(np.int64)))
+
+
+def _compare(columns: list[pa.Array]) -> pa.Array:
+    """The first column's fingerprints and their comparison with the other columns."""
+    rows, others = len(columns[0]), len(columns) - 1
+    joined = pa.concat_arrays(columns)
+    bounds = np.frombuffer(joined.buffers()[1], dtype=np.int64)[joined.offset:][:len(joined) + 1]
+    data = np.frombuffer(joined.buffers()[2] or b"", dtype=np.uint8)[bounds[0]:bounds[-1]]
+    digests, text = phrase_digests(data, bounds - bounds[0])
+    base = Sketches(np.full(len(joined), BASE_THIRD))
+    base.add(digests, text, np.ones(len(digests), dtype=np.int64))
+    counts = np.bincount(text, minlength=len(joined))
+    tables = base.cells.reshape(3, len(joined), -1).transpose(1, 0, 2)
+    prints = pa.array([f"{n}:{base64.b64encode(table.tobytes()).decode()}"
+                       for n, table in zip(counts.tolist(), tables)], pa.string())
+
+    pairs = rows * others
+    one, other = np.tile(np.arange(rows), others), np.arange(rows, rows + pairs)
+    found, pair, signs = differing_digests(digests, text, base, one, other)
+    likeness = 1 - np.bincount(pair, minlength=pairs) / np.maximum(counts[one] + counts[other], 1)
+    versions = pa.StructArray.from_arrays(
+        [prints[rows:], pa.array(likeness), _lists(found[signs > 0], pair[signs > 0], pairs),
+         _lists(found[signs < 0], pair[signs < 0], pairs)], names=["fingerprint", "likeness", "removed", "added"])
+    by_row = versions.take(pa.array(np.arange(pairs).reshape(others, rows).T.ravel()))
+    return pa.StructArray.from_arrays(
+        [prints[:rows], pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * others, pa.int32()), by_row)],
+        names=["fingerprint", "versions"])
 
 
 VERSION = ("struct<fingerprint: string, versions: array<struct<fingerprint: string, likeness: double, "
@@ -105,20 +211,13 @@ def compare_versions(rows: DataFrame, text_col: str, version_cols: list[str],
     ``added`` hold the digests of the others. Null texts count as empty, and two empty
     texts are alike. A column already named ``result_col`` is replaced.
     """
-    @F.pandas_udf(VERSION)
-    def compared(texts: pd.DataFrame) -> pd.DataFrame:
-        results = []
-        for text, *versions in texts.itertuples(index=False):
-            mine, others = phrase_digests(text), []
-            for version in versions:
-                theirs = phrase_digests(version)
-                removed, added = differing_digests(mine, theirs)
-                total = len(mine) + len(theirs)
-                others.append({"fingerprint": fingerprint(theirs),
-                               "likeness": 1.0 - (len(removed) + len(added)) / total if total else 1.0,
-                               "removed": removed.view(np.int64), "added": added.view(np.int64)})
-            results.append((fingerprint(mine), others))
-        return pd.DataFrame(results, columns=["fingerprint", "versions"])
+    @F.arrow_udf(VERSION)
+    def compared(texts: pa.Array) -> pa.Array:
+        columns = [column.cast(pa.large_binary()) for column in texts.flatten()]
+        size = sum(np.diff(np.frombuffer(c.buffers()[1], dtype=np.int64)[c.offset:][:len(c) + 1]) for c in columns)
+        step = np.cumsum(size) // SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(texts)]
+        return pa.concat_arrays([_compare([c[low:high] for c in columns]) for low, high in zip(cuts, cuts[1:])])
 
     texts = F.struct(*[F.coalesce(F.col(c), F.lit("")).alias(f"t{i}")
                        for i, c in enumerate([text_col, *version_cols])])

@@ -1,4 +1,6 @@
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,12 +122,31 @@ def test_only_unseen_contents_are_scanned(spark, tmp_path):
     assert spark.read.parquet(ledger).count() == 4
 
 
-@pytest.mark.parametrize("words", [0, 3, 400, 9000])
-def test_sketches_recover_every_difference(words):
-    one, other = prose(1, words), prose(1, words // 2) + prose(2, words // 2)
-    a, b = version_sketch.phrase_digests(one), version_sketch.phrase_digests(other)
-    removed, added = version_sketch.differing_digests(a, b)
-    assert set(removed) == set(a) - set(b) and set(added) == set(b) - set(a)
+def phrase_counts(text):
+    return Counter(re.findall(r".*?[dns.,;:!?|#] |.*\n|.+", text))
+
+
+def test_sketches_recover_every_difference(spark):
+    sizes = [0, 1, 3, 40, 400, 9000]
+    texts = [prose(1, n // 2) + "\n" + prose(2, n - n // 2) for n in sizes]
+    edited = [prose(1, n // 2) + "\n" + prose(3, n - n // 2) for n in sizes]
+    changed = spark.createDataFrame(list(enumerate(edited)), "doc_id long, edited string")
+    frame = docs(spark, texts).join(changed, "doc_id").repartition(1)
+    for row in version_sketch.compare_versions(frame, "text", ["edited", "text"]).collect():
+        one, other = phrase_counts(row.text), phrase_counts(row.edited)
+        found, same = row.sketch.versions
+        assert len(set(found.removed)) == len(found.removed) == (one - other).total()
+        assert len(set(found.added)) == len(found.added) == (other - one).total()
+        assert found.likeness == pytest.approx(2 * (one & other).total() / (one.total() + other.total()))
+        assert (same.likeness, same.removed, same.added) == (1.0, [], [])
+        assert same.fingerprint == row.sketch.fingerprint != found.fingerprint or one == other
+
+
+def test_long_runs_without_a_space_are_compared_in_parts(spark):
+    run = "".join(prose(4, 2000).split())
+    frame = docs(spark, [run]).withColumn("edited", F.lit(run[:len(run) // 2] + "x" * 3000))
+    likeness = version_sketch.compare_versions(frame, "text", ["edited"]).first().sketch.versions[0].likeness
+    assert 0.4 < likeness < 0.6
 
 
 def test_compared_versions(spark):
