@@ -21,6 +21,8 @@ class RunSettings:
     # Location ingest as-of time and look-back window in hours.
     locations_as_of: datetime = datetime(2025, 5, 10)
     locations_past_hours: float = 48.0
+    # How long after its own time a report can still be ingested when runs never pause.
+    ingest_window_hours: float = 0.125
     # Repair-order export: time stamped on documents, fallback company name.
     repairs_as_of: datetime = datetime(2025, 5, 12)
     default_company: str = "Default Co"

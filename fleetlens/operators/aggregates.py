@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
@@ -68,6 +70,14 @@ def error_rollup(df: DataFrame, key: str = "device_id", message: str = "error_me
     ).select(F.col(key), "error_count", "error_messages")
 
 
+def error_counts_hourly(df: DataFrame, key: str = "device_id", ts: str = "ts") -> DataFrame:
+    """``error_count`` per ``key`` and clock hour; hours without errors have no row."""
+    hours = hours_since_epoch(F.col(ts), isinstance(df.schema[ts].dataType, TimestampNTZType))
+    start = F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("hours").cast("int"))
+    counts = df.groupBy(key, hours.alias("hours")).agg(F.count("*").alias("error_count"))
+    return counts.select(key, start.alias("hour_start"), "error_count")
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Duplicates removed over all columns (partial de-duplication runs map-side)."""
     return df.distinct()

@@ -11,10 +11,11 @@ charge twice, and both copies are kept).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT_SETTINGS, RunSettings
+from fleetlens.functions.json import inspect_json
 from fleetlens.operators.charges import charges_parse, charges_requests, charges_typed
 from fleetlens.session import fresh_work_dir
 from fleetlens.sources.http import RecordedService, Transport
@@ -46,6 +47,67 @@ def charges_fetch(windows: DataFrame, transport: Transport, base_url: str, targe
     return windows.sparkSession.read.schema(CHARGES_SCHEMA).parquet(target)
 
 
+def charges_dedup(charges: DataFrame, windows: DataFrame) -> DataFrame:
+    """Typed charges, each id once: from the earliest window, then the smallest request.
+
+    Charges without an id are all kept; those of an unknown window come last.
+    """
+    placed = charges.join(windows.select(KEY, "window_start"), KEY, "left")
+    alone = F.when(F.col("charge_id").isNull(), F.struct(KEY, "pos"))
+    first = F.min(F.struct(F.col("window_start").isNull().alias("unknown"), "window_start", KEY, "pos",
+                           *[c for c in charges.columns if c not in (KEY, "pos", "charge_id")]))
+    return placed.groupBy("charge_id", alone.alias("alone")).agg(first.alias("first")).select(
+        "charge_id", "first.*").select(*charges.columns)
+
+
+def account_monthly_charges(charges: DataFrame) -> DataFrame:
+    """Number and sum of charges per account, currency and calendar month."""
+    return charges.groupBy("account_id", "currency", F.trunc("charged_at", "month").alias("month")).agg(
+        F.count("*").alias("charge_count"), F.sum("amount").alias("total_amount"))
+
+
+def _merged(spans: DataFrame, *within: str) -> DataFrame:
+    """Spans that touch joined into one, for each value of the ``within`` columns."""
+    by_start = Window.partitionBy(*within).orderBy("gap_start")
+    apart = F.coalesce(F.lag("gap_end").over(by_start) != F.col("gap_start"), F.lit(True)).cast("int")
+    return (spans.withColumn("apart", apart).withColumn("span", F.sum("apart").over(by_start))
+            .groupBy(*within, "span").agg(F.min("gap_start").alias("gap_start"), F.max("gap_end").alias("gap_end"))
+            .drop("span"))
+
+
+def charges_gaps(windows: DataFrame, replies: DataFrame) -> DataFrame:
+    """Times that lie in requested windows but in none that was fetched completely.
+
+    A full reply may have been cut off, so only one with fewer charges than asked for
+    counts as complete. Every day is worked out alone; then gaps that touch midnight are
+    joined, at most two a day.
+    """
+    code = F.col("status_code")
+    shape = inspect_json(F.when(code.between(200, 299), F.col("body")))
+    returned = replies.select(KEY, F.when(shape["kind"] == "array", F.size(shape["items"])).alias("returned"))
+    complete = F.coalesce(F.col("returned") < F.col("max_rows"), F.lit(False))
+    day = F.col("day").cast("timestamp_ntz")
+    next_day = F.date_add("day", 1).cast("timestamp_ntz")
+    daily = (windows.where("window_start < window_end").join(returned, KEY, "left")
+             .select("window_start", "window_end", complete.cast("int").alias("complete"), F.explode(F.sequence(
+                 F.to_date("window_start"),
+                 F.to_date(F.col("window_end") - F.expr("interval '0.000001' second")))).alias("day"))
+             .select("day", "complete", F.greatest("window_start", day).alias("start"),
+                     F.least("window_end", next_day).alias("end")))
+    marks = daily.select("day", "complete", F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("step")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("step")))).alias("mark")).groupBy("day", "mark.at").agg(
+        F.sum(F.col("mark.step") * F.col("complete")).alias("complete"), F.sum("mark.step").alias("any"))
+    by_time = Window.partitionBy("day").orderBy("at")
+    open_spans = marks.select(
+        "day", F.col("at").alias("gap_start"), F.lead("at").over(by_time).alias("gap_end"),
+        F.sum("complete").over(by_time).alias("complete"), F.sum("any").over(by_time).alias("any")).where(
+        "complete = 0 and any > 0")
+    gaps = _merged(open_spans.select("day", "gap_start", "gap_end"), "day")
+    at_midnight = (F.col("gap_start") == day) | (F.col("gap_end") == next_day)
+    return _merged(gaps.where(at_midnight).drop("day")).unionByName(gaps.where(~at_midnight).drop("day"))
+
+
 def recorded_charges_service(spark: SparkSession, tables_dir: str) -> RecordedService:
     """The charges service as recorded in the stored replies table."""
     return RecordedService(read_table(spark, tables_dir, "charge_replies"), KEY)
@@ -70,6 +132,22 @@ def charges_typed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charges_typed(charges_parse(read_table(spark, tables_dir, "charge_replies")))
 
 
+def charges_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed charges from all successful replies, each charge once."""
+    return charges_dedup(charges_typed_job(spark, tables_dir), read_table(spark, tables_dir, "charge_windows"))
+
+
+def account_monthly_charges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each account was charged per month and currency, each charge once."""
+    return account_monthly_charges(charges_dedup_job(spark, tables_dir))
+
+
+def charges_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time ranges whose charges were requested but never fetched completely."""
+    return charges_gaps(read_table(spark, tables_dir, "charge_windows"),
+                        read_table(spark, tables_dir, "charge_replies"))
+
+
 def charges_source_job(spark: SparkSession, tables_dir: str,
                        settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One call per requested window with its raw reply."""

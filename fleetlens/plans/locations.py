@@ -12,8 +12,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT_SETTINGS, RunSettings
+from fleetlens.functions.time import epoch_micros, epoch_millis, millis_half_even
 from fleetlens.operators.filters import recent_filter, with_epoch_millis
 from fleetlens.operators.locations import (
     inbox_envelope, location_json, location_split, relative_position,
@@ -21,7 +23,7 @@ from fleetlens.operators.locations import (
 from fleetlens.session import fresh_work_dir
 from fleetlens.sinks.inbox import append_inbox, read_inbox
 from fleetlens.sources.locations import read_location_reports
-from fleetlens.sources.tables import table_path
+from fleetlens.sources.tables import read_table, table_path
 
 SPLIT_COLUMNS = ("report_id", "loc_desc", "city", "state", "zip")
 
@@ -56,8 +58,28 @@ def _ingest_job(spark, tables_dir, settings, divide_desc=False, parse_relative=F
     return read_inbox(spark, inbox)
 
 
+def location_missed(reports: DataFrame, past_hours: float) -> DataFrame:
+    """Reports that had left the look-back window whenever they landed, each once.
+
+    A report landing several times is missed only if every landing was too late; the
+    earliest one is returned.
+    """
+    landed = epoch_micros(F.col("received_at")) - F.lit(round(past_hours * 3_600_000_000))
+    missed = epoch_millis(F.col("location_ts")) <= millis_half_even(landed)
+    others = [c for c in reports.columns if c not in ("report_id", "received_at")]
+    first = F.min(F.struct("received_at", *others)).alias("first")
+    return (reports.groupBy("report_id").agg(F.bool_and(missed).alias("missed"), first).where("missed")
+            .select("report_id", "first.*").select(*reports.columns))
+
+
 # Table-level jobs: (spark, tables_dir) -> DataFrame, with the run settings.
 
+def location_missed_job(spark: SparkSession, tables_dir: str,
+                        settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Reports that landed too late for any ingest run."""
+    return location_missed(read_table(spark, tables_dir, "locations"), settings.ingest_window_hours)
+
+
 def recent_locations_job(spark: SparkSession, tables_dir: str,
                          settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Reports newer than the look-back cutoff, in whole milliseconds."""

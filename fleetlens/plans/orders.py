@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT_SETTINGS, RunSettings
+from fleetlens.functions.time import ts_literal
 from fleetlens.operators.aggregates import distinct_rows
 from fleetlens.operators.columns import AS_OF, null_defaults, order_summary_lines
 from fleetlens.operators.conform import DECIMAL, INT, TEXT, TIMESTAMP, Field, conform_schema, conversion_errors
@@ -99,6 +100,19 @@ def order_extract(orders: DataFrame, items: DataFrame, as_of: datetime | None,
     return distinct.orderBy(F.col("order_number").desc(), F.xxhash64(*EXTRACT_COLUMNS[1:]))
 
 
+def overdue_orders(orders: DataFrame, items: DataFrame, as_of: datetime,
+                   statuses: Iterable[str] = ("OPEN", "STARTED")) -> DataFrame:
+    """Unfinished orders whose latest delivery date has passed, with what is to deliver."""
+    bikes = items.groupBy("order_number").agg(F.count("*").alias("bikes"), F.sum("weight").alias("weights"))
+    now = ts_literal(as_of, orders, "latest_delivery_date")
+    late = status_filter(orders, "status", statuses).where(F.col("latest_delivery_date") < now)
+    return late.join(bikes, "order_number", "left").select(
+        "order_number", F.col("status").alias("order_status"), "latest_delivery_date",
+        F.extract(F.lit("DAY"), now - F.col("latest_delivery_date")).cast("int").alias("days_late"),
+        F.coalesce("bikes", F.lit(0)).cast("long").alias("bike_count"),
+        F.coalesce("weights", F.lit(ZERO)).cast("decimal(38,10)").alias("total_weight"))
+
+
 def order_records(raw: DataFrame, as_of: datetime, key: str = "row_id") -> DataFrame:
     """The raw extract typed as order records, one row per input row."""
     return conform_schema(raw, ORDER_RECORD, as_of, keep=(key,))
@@ -160,6 +174,13 @@ def order_summary_lines_job(spark: SparkSession, tables_dir: str,
     return order_summary_lines(extract).select("order_number", "line")
 
 
+def overdue_orders_job(spark: SparkSession, tables_dir: str,
+                       settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Unfinished orders past their latest delivery date."""
+    return overdue_orders(read_table(spark, tables_dir, "bike_orders"),
+                          read_table(spark, tables_dir, "bikes"), settings.orders_as_of)
+
+
 def order_records_job(spark: SparkSession, tables_dir: str,
                       settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The untyped order extract converted to typed order records."""

@@ -75,6 +75,18 @@ def recorded_post_service(spark: SparkSession, tables_dir: str) -> RecordedServi
     return RecordedService(read_table(spark, tables_dir, "post_replies"), KEY)
 
 
+def inspection_delivery_status(inspections: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per inspection report: its items, how many were accepted and which were not."""
+    accepted = post_outcomes(replies).select(KEY, "success")
+    delivered = F.coalesce("success", F.lit(False))
+    items = inspections.select("inspection_id", KEY).join(accepted, KEY, "left").select(
+        "inspection_id", KEY, delivered.alias("delivered"))
+    return items.groupBy("inspection_id").agg(
+        F.count("*").alias("item_count"), F.count_if("delivered").alias("delivered_count"),
+        F.sort_array(F.collect_list(F.when(~F.col("delivered"), F.col(KEY)))).alias("undelivered_items"),
+        F.bool_and("delivered").alias("complete"))
+
+
 # Table-level jobs: (spark, tables_dir) -> DataFrame, with the run settings.
 
 def inspection_cleanup_job(spark: SparkSession, tables_dir: str,
@@ -93,6 +105,12 @@ def repair_order_payload_job(spark: SparkSession, tables_dir: str,
     return documents.select(KEY, "payload")
 
 
+def inspection_delivery_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What of each inspection report the repair-order service has accepted."""
+    return inspection_delivery_status(read_table(spark, tables_dir, "inspections"),
+                                      read_table(spark, tables_dir, "post_replies"))
+
+
 def post_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The outcome of every stored reply of the repair-order service."""
     return post_outcomes(read_table(spark, tables_dir, "post_replies"))

@@ -47,6 +47,16 @@ def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
     return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
+def read_last_batch(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The rows of the newest committed micro-batch alone."""
+    last = read_if_present(spark, f"{target}/_commits", COMMIT_SCHEMA).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], schema)
+    attempt = spark.read.schema("attempt string").parquet(
+        f"{target}/_commits/batch_id={last}").agg(F.min("attempt")).first()[0]
+    return spark.read.schema(schema).parquet(f"{target}/batch_id={last}/attempt={attempt}")
+
+
 def stream_reader(spark: SparkSession, schema: str, max_files_per_trigger: int | None):
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
