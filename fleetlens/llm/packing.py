@@ -35,10 +35,10 @@ class WordTokenizer:
     """Token ids of texts, each distinct white-space-separated word encoded once.
 
     Exact for tokenizers that split texts at white space and drop it. About
-    ``max_words`` words and twice as many parts of words are remembered at a time.
+    ``max_words`` words and as many parts of words are remembered at a time.
     """
 
-    def __init__(self, path: str, max_words: int = 500_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         # Spark already runs a task per core; the library's own threads would compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
@@ -53,22 +53,22 @@ class WordTokenizer:
     def _learn(self, words: set[str]) -> None:
         # A letter and a mark never share a token. Words without their closing marks
         # recur far more often, in either case if they are ASCII.
-        cut, whole, parts = [], [], self.parts
-        for word in words:
-            core = word.rstrip(MARKS)
-            if core.isalpha():
-                cut.append((word, core.lower() if core.isascii() else core, word[len(core):]))
-            else:
-                whole.append(word)
-        self._encode(list({p for _, core, marks in cut for p in (core, marks) if p not in parts}), parts)
-        for word, core, marks in cut:
-            self.words[word] = parts[core] + parts[marks]
-        self._encode(whole, self.words)
+        known, parts = self.words, self.parts
+        cores = {word: word.rstrip(MARKS) for word in words}
+        whole = [word for word, core in cores.items() if not core.isalpha()]
+        for word in whole:
+            del cores[word]
+        marks = [word[len(core):] for word, core in cores.items()]
+        lower = [core.lower() if core.isascii() else core for core in cores.values()]
+        self._encode([*set(lower).union(marks).difference(parts)], parts)
+        for word, core, mark in zip(cores, lower, marks):
+            known[word] = parts[core] + parts[mark] if mark else parts[core]
+        self._encode(whole, known)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.words) > self.max_words:
             self.words = {}
-        if len(self.parts) > 2 * self.max_words:
+        if len(self.parts) > self.max_words:
             self.parts = {}
         # Other kinds of white space stay inside a word, for the tokenizer to handle.
         split = [text.replace("\n", " ").split(" ") for text in texts]
