@@ -17,9 +17,12 @@ import os
 from array import array
 from collections import deque
 from collections.abc import Iterator
+from itertools import pairwise
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,57 +32,83 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
 SENTENCE_ENDS = (".", "!", "?", "…", "。")
 #: Marks that never combine with a letter or take part in a contraction.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Bytes of text encoded in one step, unless one text alone has more.
+SLICE_BYTES = 8_000_000
+
+
+class Letters(dict):
+    """How a tokenizer writes each letter before merging; a table for ``str.translate``.
+
+    Characters that the tokenizer does not join to a letter become spaces.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        text = self.tokenizer.normalizer.normalize_str("a" + chr(code))
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+        self[code] = pieces[0][0][1:] if len(pieces) == 1 else " "
+        return self[code]
 
 
 class WordTokenizer:
     """Token ids of texts, each distinct white-space-separated word encoded once.
 
-    Exact for tokenizers that split texts at white space and drop it. About
-    ``max_words`` words and as many parts of words are remembered at a time.
+    Exact for tokenizers that split texts at white space and drop it, and that keep
+    letters and marks apart. About ``max_words`` words and as many runs of letters are
+    remembered at a time.
     """
 
     def __init__(self, path: str, max_words: int = 1_000_000):
         # Spark already runs a task per core; the library's own threads would compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.letters = Letters(self.tokenizer)
         self.max_words = max_words
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str], known: dict[str, bytes]) -> None:
-        for text, found in zip(texts, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
-            known[text] = array("I", found.ids).tobytes()
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _learn(self, words: set[str]) -> None:
+    def _word(self, word: str) -> bytes:
         # A letter and a mark never share a token. Words without their closing marks
-        # recur far more often, in either case if they are ASCII.
-        known, parts = self.words, self.parts
-        cores = {word: word.rstrip(MARKS) for word in words}
-        whole = [word for word, core in cores.items() if not core.isalpha()]
-        for word in whole:
-            del cores[word]
-        marks = [word[len(core):] for word, core in cores.items()]
-        lower = [core.lower() if core.isascii() else core for core in cores.values()]
-        self._encode([*set(lower).union(marks).difference(parts)], parts)
-        for word, core, mark in zip(cores, lower, marks):
-            known[word] = parts[core] + parts[mark] if mark else parts[core]
-        self._encode(whole, known)
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        # recur far more often, and letters alone need only the merges.
+        core = word.rstrip(MARKS)
+        symbols = core.translate(self.letters) if core.isalpha() and is_normalized("NFC", core) else " "
+        if " " in symbols:
+            return self._whole(word)
+        ids = self.parts.get(symbols)
+        if ids is None:
+            ids = array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
+            self.parts[symbols] = ids
+        mark = word[len(core):]
+        if mark and mark not in self.parts:
+            self.parts[mark] = self._whole(mark)
+        return ids + self.parts[mark] if mark else ids
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; a null text has none."""
         if len(self.words) > self.max_words:
             self.words = {}
         if len(self.parts) > self.max_words:
             self.parts = {}
         # Other kinds of white space stay inside a word, for the tokenizer to handle.
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        found = [list(map(self.words.get, words)) for words in split]
-        missing = {w for words, ids in zip(split, found) if None in ids
-                   for w, known in zip(words, ids) if known is None}
-        if missing:
-            self._learn(missing)
-            found = [map(self.words.__getitem__, words) if None in ids else ids
-                     for words, ids in zip(split, found)]
-        return [np.frombuffer(b"".join(ids), dtype="<u4") for ids in found]
+        spaced = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " ")
+        split = pc.split_pattern(spaced, " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        for word in distinct:
+            if word not in self.words:
+                self.words[word] = self._word(word)
+        ids = pa.array([self.words[word] for word in distinct], pa.large_binary()).take(words.indices)
+        _, ends, data = ids.buffers()
+        bounds = np.frombuffer(ends, dtype="<i8")[split.offsets.to_numpy()] // 4
+        stream = np.frombuffer(data or b"", dtype="<u4")
+        return [stream[low:high] for low, high in zip(bounds, bounds[1:])]
 
 
 def choose_cuts(positions: np.ndarray, penalties: np.ndarray, size: int) -> list[int]:
@@ -208,10 +237,11 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 4096, end_id: int = 2
             if packer is None and batch.num_rows:
                 packer = Packer(size, end_id, marks, batch.column(2)[0].as_py(), sentence_penalty,
                                 inner_penalty, stride, flush)
-            for first in range(0, batch.num_rows, 64):
-                ids, texts, _ = batch.slice(first, 64).columns
-                encoded = tokenizer.encode([t or "" for t in texts.to_pylist()])
-                for doc, tokens in zip(ids.to_pylist(), encoded):
+            ids, texts, _ = batch.columns
+            step = np.cumsum(pc.binary_length(texts).fill_null(0)) // SLICE_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(texts)]
+            for low, high in pairwise(cuts):
+                for doc, tokens in zip(ids[low:high].to_pylist(), tokenizer.encode(texts[low:high])):
                     yield from _batch(packer.add(doc, tokens))
         if packer:
             yield from _batch(packer.cut(last=True))

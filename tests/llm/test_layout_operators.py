@@ -2,6 +2,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -63,6 +64,20 @@ def test_chosen_cuts_are_optimal():
         assert sum(12 - (b - a) + price[b] for a, b in windows[:-1]) == brute_force_cost(places.tolist(), costs, 12)
 
 
+def test_words_encode_as_in_their_text():
+    pick = random.Random(3)
+    # Letters whose lower case or composed form depends on others, marks, digits and kinds of white space.
+    parts = [*"abXYZ \u00e9\u0130\u03a3\u03c2\u01c5\ufb01\u212b\u1100\u1161\u0327\u0301\u00aa\u0663\u6f22.,!?'\"\n\t\u00a0\u200b",
+             "'s", " ", "don't", "<|endoftext|>", "<|ENDOFTEXT|>", "\U0001F600"]
+    texts = [None, "", *["".join(pick.choices(parts, k=pick.randrange(30))) for _ in range(5000)]]
+    path = packing.default_tokenizer()
+    words, tokenizer = packing.WordTokenizer(path, max_words=100), Tokenizer.from_file(path)
+    for start in range(0, len(texts), 1000):
+        part = texts[start:start + 1000]
+        expected = tokenizer.encode_batch([t or "" for t in part], add_special_tokens=False)
+        assert [ids.tolist() for ids in words.encode(pa.array(part))] == [e.ids for e in expected]
+
+
 def test_packed_pieces_restore_every_document(spark):
     path = packing.default_tokenizer()
     texts = ["It's DONE. Isn't it?!", None, "", "ÉCOLE déjà vu 12,5 café", "word " * 3000,
