@@ -2,9 +2,10 @@
 
 A page is cut into blocks at its block-level tags. The first pass decides each block by
 where it stands and how it reads: markup that names itself a menu, footer, advert or the
-like is dropped, an article's own blocks are kept, and elsewhere long blocks with many
-stop words and few links are kept, blocks of links dropped. Short blocks that this leaves
-open take the label of the nearest decided blocks in the second pass.
+like is dropped, and so are blocks of links; long blocks with many stop words and few links
+are kept. An article element is one more signal: inside it short text and text in other
+languages is kept too, and beside it prose must be longer to count as main text. Blocks
+that this leaves open take the label of the nearest decided blocks in the second pass.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ HIDDEN = "script|style|noscript|template|svg|math|iframe|object|select|textarea|
 #: Elements that hold something other than the main text.
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
 MAIN_TAGS = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -49,6 +51,7 @@ class Block:
     linked: int  # characters inside links
     aside: bool
     main: bool
+    heading: bool
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -63,7 +66,8 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            found.append(Block(text, linked, any(t[1] for t in open_tags), any(t[2] for t in open_tags)))
+            found.append(Block(text, linked, any(t[1] for t in open_tags), any(t[2] for t in open_tags),
+                               any(t[0] in HEADINGS for t in open_tags)))
         parts.clear()
         linked = 0
 
@@ -109,14 +113,16 @@ def _first_pass(block: Block, has_main: bool) -> bool | None:
     """Whether a block is main text; None where it reads neither way."""
     if block.aside:
         return False
-    if has_main:
-        return block.main
     words = block.text.lower().split()
     links = block.linked / len(block.text)
     stops = sum(w in STOP_WORDS for w in words) / len(words)
     if links > 0.5:
-        return False
-    if len(words) >= 12 and links < 0.2 and stops >= 0.15:
+        # An article's title or teaser can be a link as a whole.
+        own = block.main and (block.heading or len(words) >= 12 and stops >= 0.15)
+        return None if own else False
+    if block.main:
+        return True
+    if len(words) >= (30 if has_main else 12) and links < 0.2 and stops >= 0.15:
         return True
     return False if len(words) >= 30 and stops < 0.03 else None
 
@@ -124,22 +130,23 @@ def _first_pass(block: Block, has_main: bool) -> bool | None:
 def main_text(page: str | None) -> str:
     """The main text of one page: its blocks joined by a space; empty if there is none."""
     blocks = blocks_of(page or "")
-    labels = [_first_pass(b, any(b.main for b in blocks)) for b in blocks]
-    decided = [i for i, label in enumerate(labels) if label is not None]
-    before, kept, following = None, [], iter(decided)
-    after = next(following, None)
-    for i, block in enumerate(blocks):
-        if after == i:
-            before, after = i, next(following, None)
-        label = labels[i]
-        if label is None:
-            near = [j for j in (before, after) if j is not None]
-            closest = min((abs(i - j) for j in near), default=0)
-            # Between a kept and a dropped neighbour at equal distance, text stays.
-            label = any(labels[j] for j in near if abs(i - j) == closest) or not near
-        if label:
-            kept.append(block.text)
-    return " ".join(kept)
+    has_main = any(b.main and not b.aside for b in blocks)
+    labels = [_first_pass(b, has_main) for b in blocks]
+    for inside in (True, False):  # text in an article and text beside it have their own neighbours
+        part = [i for i, b in enumerate(blocks) if (b.main and not b.aside) == inside]
+        decided = [i for i in part if labels[i] is not None]
+        before, following = None, iter(decided)
+        after = next(following, None)
+        for i in part:
+            if after == i:
+                before, after = i, next(following, None)
+            if labels[i] is None:
+                near = [j for j in (before, after) if j is not None]
+                closest = min((abs(i - j) for j in near), default=0)
+                # Between a kept and a dropped neighbour at equal distance, text stays.
+                labels[i] = (any(labels[j] for j in near if abs(i - j) == closest) if near
+                             else inside == has_main)
+    return " ".join(b.text for b, label in zip(blocks, labels) if label)
 
 
 def extract_text(page: Column) -> Column:

@@ -106,6 +106,18 @@ def test_pages_keep_the_article_alone():
     assert html_text.main_text(plain) == f"Short title {long} {long} So."
 
 
+def test_an_article_element_is_one_signal_among_others():
+    long = "This is the text of the page and it goes on for a while with many of the usual words in it."
+    comment = "<article class=comment><p>First!</p></article>"
+    assert html_text.main_text(f"<div>{long}</div><div>{long}</div>{comment}") == f"{long} {long}"
+    links = "<ul><li><a href=1>Other story</a></li><li><a href=2>One more</a></li></ul>"
+    page = f"<div>Shop</div><article><h1><a href=0>Title</a></h1><p>{long}</p><p>So.</p>{links}</article>"
+    assert html_text.main_text(page) == f"Title {long} So."
+    assert html_text.main_text(f"<div>{long} {long}</div><article><p>Short.</p></article>") == f"{long} {long} Short."
+    foreign = "<article><p>\u6f22\u5b57</p><p><a href=1>\u6f22</a></p></article>"
+    assert html_text.main_text(f"<nav>Home</nav>{foreign}") == "\u6f22\u5b57"
+
+
 def test_only_unseen_contents_are_scanned(spark, tmp_path):
     # Made-up secrets.
     key, run = "AKIA" + "Q7" * 9, "0123456789abcdef" * 2
