@@ -24,13 +24,16 @@ STOP_WORDS = frozenset(
     "nicht mit den dem ist im sich auf für les des et est une un que qui dans pour sur pas par los las "
     "el y en la de le se con una para como más a".split())
 #: Elements whose whole content is never text of the page.
-HIDDEN = "script|style|noscript|template|svg|math|iframe|object|select|textarea|button|title"
+HIDDEN = "script|style|noscript|template|svg|annotation-xml|annotation|iframe|object|select|textarea|button|title"
+#: Elements inside a formula.
+MATH = ("mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom menclose msub msup msubsup "
+        "munder mover munderover mmultiscripts mprescripts mtable mtr mlabeledtr mtd maction semantics").split()
 #: Elements that hold something other than the main text.
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
 MAIN_TAGS = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr math".split() + MATH)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in a class, id or role that mark what surrounds the main text.
 ASIDE_NAMES = re.compile(
@@ -39,7 +42,10 @@ ASIDE_NAMES = re.compile(
     r"newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|comments?|"
     r"replies|disqus|respond|complementary|contentinfo)(?:$|[\s_-])", re.I)
 TOKENS = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?][^>]*>")
-REMOVED = re.compile(rf"<!--.*?(?:-->|$)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|$)", re.I | re.S)
+#: An svg tag may close itself; the others open an element even when written so.
+REMOVED = re.compile(rf"<!--.*?(?:-->|$)|<svg(?:\s[^>]*)?/>|<({HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)", re.I | re.S)
+#: Between two parts of a formula, so that 1 over 2 does not read 12.
+MATH_GAP = re.compile(rf"</(?:{'|'.join(MATH)})\s*>(?=\s*<(?:{'|'.join(MATH)})[\s/>])", re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -56,7 +62,7 @@ class Block:
 
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks in order. Unclosed and misplaced tags are tolerated."""
-    page = REMOVED.sub(" ", page)
+    page = MATH_GAP.sub(" ", REMOVED.sub(" ", page))
     found: list[Block] = []
     open_tags: list[tuple[str, bool, bool]] = []  # name, stands aside, is main text
     parts: list[str] = []

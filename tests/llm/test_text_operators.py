@@ -118,6 +118,14 @@ def test_an_article_element_is_one_signal_among_others():
     assert html_text.main_text(f"<nav>Home</nav>{foreign}") == "\u6f22\u5b57"
 
 
+def test_icons_and_formulas_leave_the_text_around_them():
+    formula = ("<math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow>"
+               "<annotation encoding='application/x-tex'>x=\\frac12</annotation></semantics></math>")
+    page = (f"<article><p>One <svg class='icon'/>two <svg/>three.</p><p>Where {formula}, stop.</p>"
+            "<p>Four <svg><text>hidden</text></svg>five <math/>six.</p></article>")
+    assert html_text.main_text(page) == "One two three. Where x = 1 2 , stop. Four five six."
+
+
 def test_only_unseen_contents_are_scanned(spark, tmp_path):
     # Made-up secrets.
     key, run = "AKIA" + "Q7" * 9, "0123456789abcdef" * 2
