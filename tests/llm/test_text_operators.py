@@ -81,6 +81,17 @@ def test_recurring_line_templates_stay_once(spark):
     assert out[6].text == "Mine only"
 
 
+def test_short_and_unspaced_lines_recur_too(spark):
+    tabs, run = "\t".join(prose(9, 12).split()), "\u7248\u6743\u6240\u6709\u8bf7\u52ff\u8f6c\u8f7d"
+    names = ["Anna", "Bela", "Cleo", "Dora", "Emil", "Finn"]
+    texts = [f"{prose(i, 30)}\nAll rights reserved.\n{i + 40}\nThis page was by {name}" for i, name in enumerate(names)]
+    texts += [f"{prose(10, 30)}\n{tabs}\n{run}2019\nSo it ends.", f"{prose(11, 30)}\n{tabs}\n{run}2024\nSo it ends.\n\t"]
+    out = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs(spark, texts)).collect()}
+    assert out[0] == texts[0] and out[6] == texts[6]
+    assert [out[i] for i in range(1, 6)] == [f"{prose(i, 30)}\n{i + 40}" for i in range(1, 6)]
+    assert out[7] == f"{prose(11, 30)}\nSo it ends.\n\t"  # two documents are too few for a line this short
+
+
 def test_quality_model_separates_held_out_documents(spark):
     texts = [prose(i, 60).capitalize() + "." if i % 2 else "### ".join(prose(i, 60).split()) for i in range(240)]
     frame = docs(spark, [*texts, None, ""])
