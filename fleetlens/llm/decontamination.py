@@ -4,7 +4,8 @@ A document window as long as an item is compared with that item in two steps. Th
 window's SimHash must lie within ``radius`` bits of the item's; fingerprints are looked
 up in a multi-index of ``radius + 1`` blocks, of which at least one agrees exactly for
 every fingerprint in reach, so the lookup misses none. What it finds is then verified
-by the exact weighted similarity of the two shingle sets.
+by the exact similarity of the two shingle sets, plain or weighted, whichever is larger.
+Shingles that many items share weigh less, and none that an item lacks outweighs its own.
 
 Only windows that share a shingle with an item can pass that last step. One
 Aho-Corasick scan over all shingles of all items finds these places in linear time, and
@@ -27,6 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.session import cut_lineage
+
 FOUND = "id long, item_id long, similarity double, start_word long, n_words long"
 
 
@@ -35,17 +38,22 @@ def shingles(words: list[str], size: int) -> list[str]:
     return [" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))]
 
 
-def _bits(runs: list[str], weights: dict[str, float]) -> np.ndarray:
-    """Weighted +1/-1 votes of each shingle's 64 hash bits."""
+def _bits(runs: list[str]) -> np.ndarray:
+    """+1/-1 votes of each shingle's 64 hash bits; they depend on no other item."""
     hashes = np.array([xxhash.xxh64_intdigest(s) for s in runs], dtype=">u8")
-    votes = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1) * 2.0 - 1.0
-    return votes * np.array([weights.get(s, 1.0) for s in runs])[:, None]
+    return np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1) * 2.0 - 1.0
 
 
 def _fingerprints(sums: np.ndarray) -> list[int]:
     return np.packbits(sums > 0, axis=1).view(">u8").ravel().tolist()
 
 
+def _signed_hash(shingle: str) -> int:
+    """64 bits as Spark's long holds them."""
+    value = xxhash.xxh64_intdigest(shingle)
+    return value - (value >> 63 << 64)
+
+
 class HammingIndex:
     """Fingerprints findable by any one of ``radius + 1`` equal blocks of bits."""
 
@@ -66,22 +74,26 @@ class HammingIndex:
 
 
 class ItemMatcher:
-    """One slice of items, ready to be searched for in texts."""
+    """One slice of items, ready to be searched for in texts.
+
+    ``uses`` counts the items of all slices that hold a shingle, by its hash; a shingle
+    that is missing there has one.
+    """
 
-    def __init__(self, items: list[tuple[int, str]], shingle_words: int, radius: int,
-                 min_similarity: float):
+    def __init__(self, items: list[tuple[int, str]], uses: dict[int, int], shingle_words: int,
+                 radius: int, min_similarity: float):
         self.size, self.min_similarity = shingle_words, min_similarity
         words = {i: text.lower().split() for i, text in items}
         self.runs = {i: Counter(shingles(w, shingle_words)) for i, w in words.items() if w}
         self.lengths = {i: len(words[i]) for i in self.runs}
         # A shingle that many items share says little about any one of them.
-        uses = Counter(s for runs in self.runs.values() for s in runs)
-        self.weights = {s: 1.0 / n for s, n in uses.items()}
+        self.weights = {s: 1.0 / uses.get(_signed_hash(s), 1) for runs in self.runs.values() for s in runs}
+        self.least = {i: min(self.weights[s] for s in runs) for i, runs in self.runs.items()}
         self.indexes: dict[int, HammingIndex] = {}
         holders = defaultdict(list)
         for item, runs in self.runs.items():
             index = self.indexes.setdefault(self.lengths[item], HammingIndex(radius))
-            index.add(_fingerprints(_bits(list(runs.elements()), self.weights).sum(0)[None])[0], item)
+            index.add(_fingerprints(_bits(list(runs.elements())).sum(0)[None])[0], item)
             for s in runs:
                 holders[s].append(item)
         self.automaton = ahocorasick.Automaton()
@@ -91,11 +103,18 @@ class ItemMatcher:
             self.automaton.make_automaton()
 
     def similarity(self, item: int, window: list[str]) -> float:
-        """Weighted Jaccard similarity of the two shingle multisets."""
+        """Jaccard similarity of the two shingle multisets, plain or weighted.
+
+        The plain one finds copies changed in what sets the item apart, the weighted one
+        those changed in what it shares with other items.
+        """
         mine, theirs = self.runs[item], Counter(window)
-        both = sum(self.weights.get(s, 1.0) * min(n, theirs[s]) for s, n in mine.items())
-        total = sum(self.weights.get(s, 1.0) * n for runs in (mine, theirs) for s, n in runs.items())
-        return both / (total - both)
+        both = {s: min(n, theirs[s]) for s, n in mine.items() if s in theirs}
+        common = sum(both.values())
+        foreign = len(window) - common
+        weighted = sum(self.weights[s] * n for s, n in both.items())
+        own = sum(self.weights[s] * n for s, n in mine.items())
+        return max(common / (mine.total() + foreign), weighted / (own + self.least[item] * foreign))
 
     def search(self, text: str) -> list[tuple[int, float, int, int]]:
         """The best window of every item found: item, similarity, first word, words."""
@@ -125,7 +144,7 @@ class ItemMatcher:
         size = min(self.size, n)
         runs = shingles(words[low:high + n], size)
         width = n - size + 1
-        sums = np.vstack([np.zeros((1, 64)), _bits(runs, self.weights).cumsum(0)])
+        sums = np.vstack([np.zeros((1, 64)), _bits(runs).cumsum(0)])
         sums = sums[width:] - sums[:-width] if len(runs) >= width else sums[-1:]
         for offset, fingerprint in enumerate(_fingerprints(sums)):
             for item in self.indexes[n].within(fingerprint):
@@ -157,14 +176,25 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
         "id is not null and text is not null").distinct()
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     slices = -(-chars // slice_chars) or 1
+    part_of = F.pmod(F.xxhash64("id"), F.lit(slices))
+
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([(i, _signed_hash(s)) for i, text in zip(batch["id"], batch["text"])
+                                if (words := text.lower().split()) for s in set(shingles(words, shingle_words))],
+                               columns=["id", "run"])
+
+    held_runs = texts.mapInPandas(hashed, "id long, run long").distinct()
+    counted = cut_lineage(held_runs.groupBy("run").agg(F.count("*").alias("uses")).where("uses > 1"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("text is not null")
 
     def searched(part: int) -> DataFrame:
-        held = texts.where(F.pmod(F.xxhash64("id"), F.lit(slices)) == part).collect()
-        shared = spark.sparkContext.broadcast([(r.id, r.text) for r in held])
+        held = texts.where(part_of == part).collect()
+        uses = (counted if slices == 1 else counted.join(held_runs.where(part_of == part), "run", "left_semi")).collect()
+        shared = spark.sparkContext.broadcast(([(r.id, r.text) for r in held], {r.run: r.uses for r in uses}))
 
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            matcher = ItemMatcher(shared.value, shingle_words, radius, min_similarity)
+            matcher = ItemMatcher(*shared.value, shingle_words, radius, min_similarity)
             for batch in batches:
                 yield pd.DataFrame(
                     [(doc, *found) for doc, text in zip(batch["id"].astype(object), batch["text"])

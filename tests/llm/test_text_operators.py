@@ -55,6 +55,18 @@ def test_passages_are_found_whatever_surrounds_them(spark):
     assert {r.doc_id for r in left.collect()} == {3, 4, 5, 6}
 
 
+def test_near_copies_of_repeated_and_related_items_are_found(spark):
+    stem = prose(50, 40)
+    items = [prose(51, 50)] * 4 + [f"{stem} {prose(60 + i, 10)}" for i in range(8)]
+    words, related = items[0].split(), items[4].split()
+    words[20], related[45] = "other", "other"
+    texts = [f"{prose(1, 100)} {' '.join(words)} {prose(2, 100)}", " ".join(related)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = [{(r.doc_id, r.item_id, r.similarity) for r in decontamination.find_passages(
+        docs(spark, texts), bench, slice_chars=chars).collect()} for chars in (8_000_000, 1000)]
+    assert found[0] == found[1] and {f[:2] for f in found[0]} == {(0, 0), (0, 1), (0, 2), (0, 3), (1, 4)}
+
+
 def test_hamming_index_finds_all_within_radius():
     pick = random.Random(5)
     index = decontamination.HammingIndex(6)
