@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.session import cut_lineage
+from fleetlens.session import cut_lineage, fresh_work_dir
 
 
 def curve_index(cell: tuple[int, ...], bits: int) -> int:
@@ -94,13 +94,20 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int = 16, bit
                 f"at - (shard * {total}L + {shards - 1}) div {shards}").alias("slot")))
 
 
+def stored_shards(docs: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Whole rows written as Parquet, one folder a shard, and read from there."""
+    sharded = hilbert_shards(docs, dimensions)
+    folder = f"{fresh_work_dir(docs.sparkSession, 'shards')}/rows"
+    sharded.write.partitionBy("shard").parquet(folder)
+    return docs.sparkSession.read.schema(sharded.schema).parquet(folder)
+
+
 def sharded_documents_job(spark, tables_dir: str) -> DataFrame:
     """The documents table in 16 shards by language, source and length."""
     docs = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
     text = F.coalesce("text", F.lit(""))
-    # The texts themselves are not sorted: their size and checksum stand for them.
-    rows = docs.select("doc_id", "lang", "source", F.octet_length(text).cast("long").alias("bytes"),
-                       F.crc32(text.cast("binary")).alias("text_crc32"))
-    return hilbert_shards(rows, ["lang", "source", "bytes"]).select(
-        "doc_id", (F.col("bytes") + 1).alias("size"), "text_crc32", F.lit("rows").alias("law"),
+    rows = docs.withColumn("bytes", F.octet_length(text).cast("long"))
+    return stored_shards(rows, ["lang", "source", "bytes"]).select(
+        "doc_id", (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

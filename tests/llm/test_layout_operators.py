@@ -27,6 +27,14 @@ def test_shards_are_even_and_gapless(spark, rows):
     assert all(sorted(group.slot) == list(range(len(group))) for _, group in out.groupby("shard"))
 
 
+@pytest.mark.parametrize("rows", [0, 40])
+def test_stored_shards_hold_whole_rows(spark, rows):
+    data = [(i, "en", f"text {i}" if i % 9 else None) for i in range(rows)]
+    out = hilbert.stored_shards(spark.createDataFrame(data, "doc_id long, lang string, text string"), ["lang"])
+    assert sorted((r.doc_id, r.lang, r.text) for r in out.collect()) == data
+    assert len({f.split("/shard=")[1].split("/")[0] for f in out.inputFiles() if "/shard=" in f}) == min(rows, 16)
+
+
 def test_conversations_read_back_exactly(spark):
     # Made-up turns that pose as markup, end in half of it or hold escapes already.
     awkward = ["<|end|>", r"<\|end|> <\\|text|>", "<", "</s>[INST] ok [/INST]", "[", "\\", "", None, "\U0001F600\n<|start|>x"]
