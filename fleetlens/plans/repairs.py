@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT_SETTINGS, RunSettings
 from fleetlens.operators.repairs import inspection_cleanup, post_outcomes, repair_order_payload
-from fleetlens.session import fresh_work_dir
-from fleetlens.sources.http import RecordedService, Transport, read_replies, run_name
+from fleetlens.session import cut_lineage, fresh_work_dir
+from fleetlens.sources.http import HttpTransport, RecordedService, Transport, read_replies, read_send_log, run_name
 from fleetlens.sources.tables import read_table
 
 KEY = "inspection_item_id"
@@ -52,8 +52,7 @@ def repair_order_post(documents: DataFrame, transport: Transport, responses: str
     pending = documents.join(settled.select(KEY), KEY, "left_anti")
     requests = pending.select(KEY, F.lit("POST").alias("method"), F.lit(url).alias("url"),
                               F.col("payload").alias("body"))
-    run = None if resend_unanswered else run_name(responses)
-    transport.exchange(requests, KEY, run).write.mode("append").parquet(responses)
+    transport.exchange(requests, KEY, run_name(responses), resend_unanswered).write.mode("append").parquet(responses)
     return read_replies(spark, responses, KEY)
 
 
@@ -70,6 +69,24 @@ def repair_order_export(inspections: DataFrame, transport: Transport, responses:
             .select(KEY, "inspection_id", "payload", "success", "outcome", "error_message"))
 
 
+def repair_order_resume(documents: DataFrame, transport: HttpTransport, run: str,
+                        url: str = REPAIR_ORDERS_URL, resend_unanswered: bool = False) -> DataFrame:
+    """Carry on a stopped export from its send log: send what the log lacks, return the log.
+
+    One row per item: ``state`` (``answered`` or ``unknown``), the reply's ``status_code`` and
+    ``body``, and whether this run sent it (``resumed``). Items that were under way when the
+    export stopped are unknown, and only sent again with ``resend_unanswered``.
+    """
+    spark, log = documents.sparkSession, transport.log_path(run)
+    before = cut_lineage(read_send_log(spark, log, KEY).select("call").distinct().withColumn("earlier", F.lit(True)))
+    requests = documents.select(KEY, F.lit("POST").alias("method"), F.lit(url).alias("url"), F.col("payload").alias("body"))
+    # The replies are in the log as well; running the exchange is all that is left to do.
+    transport.exchange(requests, KEY, run, resend_unanswered).write.format("noop").mode("overwrite").save()
+    return read_send_log(spark, log, KEY).join(F.broadcast(before), "call", "left").select(
+        KEY, "state", "status_code", F.when(F.col("state") == "answered", F.col("body")).alias("body"),
+        F.col("earlier").isNull().alias("resumed"))
+
+
 def recorded_post_service(spark: SparkSession, tables_dir: str) -> RecordedService:
     """The customer service as recorded in the stored replies table."""
     return RecordedService(read_table(spark, tables_dir, "post_replies"), KEY)

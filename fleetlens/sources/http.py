@@ -4,10 +4,9 @@ A request table has ``request_key``, ``method``, ``url`` and ``body``; exchangin
 it yields one reply row per request: the key, ``status_code`` (null when no reply
 came), the reply ``body`` and the ``document`` that was sent.
 
-:class:`HttpTransport` sends the requests from the executors. Each task records the
-replies it gets in a journal folder on shared storage; a retried attempt of the same
-task reads the journal first and does not send an answered request again. Each exchange
-has a journal of its own. :class:`RecordedService` does the same work, but the replies
+:class:`HttpTransport` sends the requests from the executors. Each task keeps a
+send log on shared storage, with a line before each call and one after it; a retried
+attempt of the same task reads the log first and sends no request again. :class:`RecordedService` does the same work, but the replies
 come from a table of recorded ones instead of the network.
 
 The bearer token lives inside the transport object that Spark ships with the
@@ -27,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.session import fresh_work_dir
+from fleetlens.session import cut_lineage, fresh_work_dir
 from fleetlens.sources.tables import read_if_present
 
 REPLY_FIELDS = "status_code int, body string, document string"
@@ -53,9 +52,11 @@ def run_name(replies: str) -> str:
 class Transport:
     """Turns a request table into a reply table."""
 
-    def exchange(self, requests: DataFrame, key: str, run: str | None = None) -> DataFrame:
+    def exchange(self, requests: DataFrame, key: str, run: str | None = None,
+                 resend_unanswered: bool = False) -> DataFrame:
         """``run`` names work that may be started again and should then go on where it
-        stopped; without it every exchange starts afresh."""
+        stopped; without it every exchange starts afresh. Requests of that run which got no
+        reply are only sent again with ``resend_unanswered``."""
         raise NotImplementedError
 
 
@@ -95,44 +96,81 @@ def qualified(spark: SparkSession, path: str) -> str:
     return uri.replace("file:/", "file:///", 1) if not uri.startswith("file://") else uri
 
 
-class _Journal:
-    """Replies of one task, kept as JSON-lines files on shared storage."""
+def read_send_log(spark: SparkSession, log: str, key: str, key_type: str = "bigint") -> DataFrame:
+    """The calls noted in the send log at ``log``, one row per key.
+
+    ``state`` is ``answered`` if a reply is known and ``unknown`` if a call began and nothing
+    came back, so that the service may or may not have received it. ``call`` names the
+    exchange that sent the request.
+    """
+    lines = read_if_present(spark, log, f"k {key_type}, {REPLY_FIELDS}, call string", "json").where("k is not null")
+    answered = F.col("status_code").isNotNull()
+    entry = F.max_by(F.struct("status_code", "body", "document", "call"), F.struct(answered, F.col("body").isNotNull()))
+    return lines.groupBy(F.col("k").alias(key)).agg(entry.alias("entry")).select(
+        key, F.when(F.col("entry.status_code").isNotNull(), "answered").otherwise("unknown").alias("state"), "entry.*")
+
+
+class _SendLog:
+    """The calls of one task, kept as JSON lines on shared storage.
+
+    A line is written before each call and another one with its reply. Both get a file of
+    their own, which exists in full before the work goes on; ``merge`` then puts the lines
+    of many calls into one file.
+    """
 
     def __init__(self, root: str, partition: int):
         from pyarrow import fs as pafs
         self._fs, base = pafs.FileSystem.from_uri(root)
-        self._dir = f"{base.rstrip('/')}/part-{partition:05d}"
+        self._dir = f"{base.rstrip('/')}/part={partition:05d}"
         self._fs.create_dir(self._dir, recursive=True)
-        # Where an earlier attempt left each reply; bodies are read when their turn comes.
+        self._own = []
+        # Where an earlier attempt left each call; bodies are read when their turn comes.
         self._files = {}
         for info in self._fs.get_file_info(pafs.FileSelector(self._dir)):
-            if info.path.endswith(".jsonl"):
-                self._files.update(dict.fromkeys(self._read(info.path), info.path))
+            for k in self._read(info.path):
+                self._files.setdefault(k, set()).add(info.path)
 
     def _read(self, path: str) -> dict:
-        with self._fs.open_input_stream(path) as stream:
-            records = map(json.loads, stream.read().decode("utf-8").splitlines())
-            return {r["k"]: (r["s"], r["b"], r["d"]) for r in records}
-
-    def answered(self, keys: list) -> dict:
-        """The recorded replies of ``keys``."""
-        wanted = set(keys) & self._files.keys()
         found = {}
-        for path in {self._files[k] for k in wanted}:
-            found.update({k: reply for k, reply in self._read(path).items() if k in wanted})
+        with self._fs.open_input_stream(path) as stream:
+            for line in stream.read().decode("utf-8", "replace").splitlines():
+                try:
+                    entry = json.loads(line)
+                except ValueError:  # cut off: what it announced never happened
+                    continue
+                known = entry.get("status_code"), entry.get("body"), entry["document"]
+                if known[0] is not None or entry["k"] not in found:
+                    found[entry["k"]] = known
         return found
 
-    def record(self, replies: list[tuple]) -> None:
-        # Calls without a reply too: the service may have received them.
-        text = "".join(json.dumps({"k": k, "s": s, "b": b, "d": d}) + "\n"
-                       for k, s, b, d in replies)
-        if not text:
-            return
-        name = f"{self._dir}/{uuid.uuid4().hex}"
-        with self._fs.open_output_stream(name + ".tmp") as out:
-            out.write(text.encode("utf-8"))
-        self._fs.move(name + ".tmp", name + ".jsonl")
-        self._files.update({k: name + ".jsonl" for k, *_ in replies})
+    def known(self, keys: list) -> dict:
+        """What earlier attempts noted of ``keys``: replies, or no status where none is known."""
+        found = {}
+        for path in set().union(*(self._files.get(k, ()) for k in keys)):
+            for k, entry in self._read(path).items():
+                if entry[0] is not None or entry[1] is not None or k not in found:
+                    found[k] = entry
+        wanted = set(keys)
+        return {k: entry for k, entry in found.items() if k in wanted}
+
+    def _write(self, lines: list[dict]) -> str:
+        path = f"{self._dir}/{uuid.uuid4().hex}.jsonl"
+        with self._fs.open_output_stream(path) as out:
+            out.write("".join(json.dumps(line) + "\n" for line in lines).encode("utf-8"))
+        return path
+
+    def note(self, key, document: str | None, status: int | None = None, body: str | None = None) -> None:
+        line = {"k": key, "status_code": status, "body": body, "document": document}
+        self._own.append((self._write([line]), line))
+
+    def merge(self) -> None:
+        """Put the lines this task has written since the last merge into one file."""
+        if len(self._own) > 1:
+            last = {line["k"]: line for _, line in self._own}  # a reply comes after its call
+            self._write(list(last.values()))
+            for path, _ in self._own:
+                self._fs.delete_file(path)
+        self._own = []
 
 
 def request_headers(token: str, method: str) -> dict:
@@ -145,36 +183,52 @@ def request_headers(token: str, method: str) -> dict:
 class HttpTransport(Transport):
     """Send requests from the executors with a bearer token and JSON headers.
 
-    ``journal`` is a folder on storage every executor reaches (for instance below
-    the checkpoint folder); each reply is journalled in groups of ``flush_every``
-    as they arrive, so a retried task resends at most the requests that were in
-    flight or in an unflushed group when it died. ``partitions`` sets how many
-    tasks call the service at once and ``concurrency`` how many requests each of
-    them keeps open (one keep-alive connection per thread), so the service sees
-    at most ``partitions * concurrency`` parallel calls. Each key is sent once.
-    ``send`` replaces the HTTP client (tests inject a fake one).
+    ``journal`` is a folder on storage every executor reaches (for instance below the
+    checkpoint folder). It holds the send logs: each call is noted before it is made and
+    again with its reply, so a task that dies at any moment, or a run that is started again,
+    sends no request twice. A request whose call was under way just then gets a row without
+    a status, and is only sent again if the caller asks for it. ``partitions`` sets how many
+    tasks call the service at once and ``concurrency`` how many requests each of them keeps
+    open (one keep-alive connection per thread), so the service sees at most
+    ``partitions * concurrency`` parallel calls. Each key is sent once. ``send`` replaces the
+    HTTP client (tests inject a fake one).
     """
 
     def __init__(self, token: str, journal: str, partitions: int = 8, timeout: float = 600.0,
-                 send: SendFn | None = None, flush_every: int = 20, concurrency: int = 1):
+                 send: SendFn | None = None, concurrency: int = 1):
         self._token = token
         self._journal = journal
         self._partitions = partitions
         self._timeout = timeout
         self._send = send
-        self._flush_every = flush_every
         self._concurrency = max(1, concurrency)
 
     def __repr__(self) -> str:
         return (f"HttpTransport(journal={self._journal!r}, partitions={self._partitions}, "
                 f"concurrency={self._concurrency})")
 
-    def exchange(self, requests: DataFrame, key: str, run: str | None = None) -> DataFrame:
-        key_type = requests.schema[key].dataType.simpleString()
+    def log_path(self, run: str) -> str:
+        """The folder of the send log of ``run``."""
+        return f"{self._journal}/{run}"
+
+    def exchange(self, requests: DataFrame, key: str, run: str | None = None,
+                 resend_unanswered: bool = False) -> DataFrame:
+        spark, key_type = requests.sparkSession, requests.schema[key].dataType.simpleString()
         schema = f"`{key}` {key_type}, {REPLY_FIELDS}"
-        journal = qualified(requests.sparkSession, f"{self._journal}/{run or uuid.uuid4().hex}")
-        flush_every, timeout = self._flush_every, self._timeout
-        injected, concurrency = self._send, self._concurrency
+        log = self.log_path(run or uuid.uuid4().hex)
+        # What an earlier, stopped run of the same work has sent comes from its log.
+        sent = read_send_log(spark, log, key, key_type)
+        if not sent.inputFiles():
+            return self._send_all(requests, key, log, schema)
+        if resend_unanswered:
+            sent = sent.where("state = 'answered'")
+        sent = cut_lineage(sent)
+        replies = self._send_all(requests.join(sent.select(key), key, "left_anti"), key, log, schema)
+        return replies.union(sent.join(requests.select(key), key, "left_semi").select(*replies.columns))
+
+    def _send_all(self, requests: DataFrame, key: str, log: str, schema: str) -> DataFrame:
+        log = qualified(requests.sparkSession, f"{log}/call={uuid.uuid4().hex}")
+        timeout, injected, concurrency = self._timeout, self._send, self._concurrency
         headers_for = partial(request_headers, self._token)
 
         def send_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -182,49 +236,54 @@ class HttpTransport(Transport):
             from concurrent.futures import ThreadPoolExecutor, as_completed
 
             from pyspark import TaskContext
-            book = _Journal(journal, TaskContext.get().partitionId())
+            book = _SendLog(log, TaskContext.get().partitionId())
             per_thread = threading.local()
 
-            def call(method, url, body, known):
+            def call(k, method, url, body, known):
                 send = injected
                 if known is not None:  # a recorded service answers with the row's own reply
-                    send = lambda *_: (known["status_code"], known["body"])
+                    status = known["status_code"]  # a float where other rows have none
+                    send = lambda *_: (None if pd.isna(status) else int(status), known["body"])
                 elif send is None:
                     if not hasattr(per_thread, "send"):
                         per_thread.send = pooled_http_send(timeout)
                     send = per_thread.send
+                book.note(k, body)
                 try:
-                    return (*send(method, url, headers_for(method), body), body)
+                    reply = send(method, url, headers_for(method), body)
                 except Exception as err:  # a failed call is a reply row
-                    return None, f"transport error: {type(err).__name__}", body
+                    reply = None, f"transport error: {type(err).__name__}"
+                book.note(k, body, *reply)
+                return (*reply, body)
 
             last = {}  # rows are sorted by key: a repeated key follows its first row
             with ThreadPoolExecutor(max_workers=concurrency) as pool:
                 for batch in batches:
                     keys = [k.item() if hasattr(k, "item") else k for k in batch[key]]
-                    done = book.answered(keys) | {k: r for k, r in last.items() if k in keys[:1]}
+                    # Reading again does no harm, so a GET that was under way is repeated.
+                    reads = {k for k, method in zip(keys, batch["method"]) if method == "GET"}
+                    done = {k: r for k, r in book.known(keys).items() if k not in reads or r[:2] != (None, None)}
+                    done |= {k: r for k, r in last.items() if k in keys[:1]}
                     calls, submitted = {}, set()
                     known = batch["known"] if "known" in batch else [None] * len(keys)
                     for k, *request in zip(keys, batch["method"], batch["url"], batch["body"], known):
                         if k not in done and k not in submitted:
                             submitted.add(k)
-                            calls[pool.submit(call, *request)] = k
-                    pending = []
-                    for future in as_completed(calls):
-                        k = calls[future]
-                        done[k] = future.result()
-                        pending.append((k, *done[k]))
-                        if len(pending) >= flush_every:
-                            book.record(pending)
-                            pending = []
-                    book.record(pending)
+                            calls[pool.submit(call, k, *request)] = k
+                    try:
+                        for future in as_completed(calls):
+                            done[calls[future]] = future.result()
+                    except BaseException:  # the task ends here: make no further calls
+                        pool.shutdown(wait=False, cancel_futures=True)
+                        raise
+                    book.merge()
                     last = {k: done[k] for k in keys[-1:]}
                     out = [(k, *done[k]) for k in keys]
                     yield pd.DataFrame(out, columns=[key, "status_code", "body", "document"]).astype(
                         {"status_code": "Int32"})
 
         # Hash partitioning on the key gives every request the same task index on
-        # a retry, which is what the per-partition journal relies on.
+        # a retry, which is what the per-partition log relies on.
         columns = [key, "method", "url", "body", *(c for c in requests.columns if c == "known")]
         spread = requests.select(*columns).repartition(self._partitions, key).sortWithinPartitions(key)
         return spread.mapInPandas(send_all, schema)
@@ -234,20 +293,20 @@ class RecordedService(HttpTransport):
     """A service whose replies are known in advance: ``replies`` has ``key``,
     ``status_code`` and ``body``. A request without a recorded reply got none.
 
-    Requests are built, sent and journalled as for any service; only the last step, the
-    call itself, returns the recorded reply.
+    Requests are built, sent and logged as for any service; only the last step, the call
+    itself, returns the recorded reply.
     """
 
-    def __init__(self, replies: DataFrame, key: str, partitions: int = 8):
-        super().__init__("recorded", fresh_work_dir(replies.sparkSession, "recorded-calls"),
-                         partitions, flush_every=1000)
+    def __init__(self, replies: DataFrame, key: str, partitions: int = 8, journal: str | None = None):
+        super().__init__("recorded", journal or fresh_work_dir(replies.sparkSession, "recorded-calls"), partitions)
         self._replies = replies.select(
             F.col(key).alias("_reply_key"), F.struct(
                 F.col("status_code").cast("int").alias("status_code"), "body").alias("_reply"))
 
-    def exchange(self, requests: DataFrame, key: str, run: str | None = None) -> DataFrame:
+    def exchange(self, requests: DataFrame, key: str, run: str | None = None,
+                 resend_unanswered: bool = False) -> DataFrame:
         none = F.struct(F.lit(None).cast("int").alias("status_code"), F.lit(None).cast("string").alias("body"))
         joined = requests.join(self._replies, requests[key] == self._replies["_reply_key"], "left")
         return super().exchange(joined.select(
             *[requests[c] for c in (key, "method", "url", "body")],
-            F.coalesce("_reply", none).alias("known")), key, run)
+            F.coalesce("_reply", none).alias("known")), key, run, resend_unanswered)

@@ -51,13 +51,13 @@ def read_table(spark: SparkSession, base: str, table: str,
     return df.select(*columns) if columns else df
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet rows below ``path``, or none if nothing was written there yet.
+def read_if_present(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
+    """The rows stored below ``path``, or none if nothing was written there yet.
 
     Any other failure to read is raised: it must not pass for an empty table.
     """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(file_format).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

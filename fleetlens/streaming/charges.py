@@ -40,7 +40,7 @@ def charges_fetch_stream(spark: SparkSession, source_dir: str, transport: Transp
         pending = requests.join(read_replies(spark, folder, KEY).select(KEY), KEY, "left_anti")
         calls = pending.select(KEY, F.lit("GET").alias("method"), "url",
                                F.lit(None).cast("string").alias("body"))
-        transport.exchange(calls, KEY, run_name(folder)).write.mode("append").parquet(folder)
+        transport.exchange(calls, KEY, run_name(folder), resend_unanswered=True).write.mode("append").parquet(folder)
         write_batch(charges_parse(read_replies(spark, folder, KEY)), target, batch_id)
 
     writer = windows.writeStream.foreachBatch(fetch_batch).option("checkpointLocation", checkpoint)
