@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -38,6 +38,40 @@ def device_stddev(df: DataFrame, key: str = "device_id", measure: str = "tempera
     return df.groupBy(key).agg(F.stddev_samp(measure).alias(out))
 
 
+def device_day_stats(readings: DataFrame) -> DataFrame:
+    """Counts, means, extremes and spread per device and day, which ``merged_stats`` can add up.
+
+    ``temperature_sq_diff`` is the sum of squared differences from the day's mean.
+    """
+    t, p = F.col("temperature"), F.col("pressure")
+    return readings.groupBy("device_id", F.to_date("ts").alias("reading_date")).agg(
+        F.count("*").alias("reading_count"), F.count(t).alias("temperature_count"), F.avg(t).alias("avg_temperature"),
+        F.min(t).alias("min_temperature"), F.max(t).alias("max_temperature"),
+        (F.var_pop(t) * F.count(t)).alias("temperature_sq_diff"), F.count(p).alias("pressure_count"),
+        F.avg(p).alias("avg_pressure"), F.min(p).alias("min_pressure"), F.max(p).alias("max_pressure"))
+
+
+def merged_stats(parts: DataFrame, *keys: str) -> DataFrame:
+    """The statistics of all readings behind ``parts``, one row for each value of ``keys``.
+
+    Each part's spread counts around its own mean, and its mean around the common one, so
+    nothing is lost to rounding however many parts there are.
+    """
+    together = Window.partitionBy(*keys)
+    weighted = F.col("temperature_count") * F.col("avg_temperature")
+    mean = F.sum(weighted).over(together) / F.nullif(F.sum("temperature_count").over(together), F.lit(0))
+    apart = F.col("avg_temperature") - F.col("mean")
+    pressure = F.sum(F.col("pressure_count") * F.col("avg_pressure"))
+    return parts.withColumn("mean", mean).groupBy(*keys).agg(
+        F.sum("reading_count").alias("reading_count"), F.sum("temperature_count").alias("temperature_count"),
+        F.max("mean").alias("avg_temperature"), F.min("min_temperature").alias("min_temperature"),
+        F.max("max_temperature").alias("max_temperature"),
+        F.sum(F.col("temperature_sq_diff") + F.col("temperature_count") * apart * apart).alias("temperature_sq_diff"),
+        F.sum("pressure_count").alias("pressure_count"),
+        (pressure / F.nullif(F.sum("pressure_count"), F.lit(0))).alias("avg_pressure"),
+        F.min("min_pressure").alias("min_pressure"), F.max("max_pressure").alias("max_pressure"))
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

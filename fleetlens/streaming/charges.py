@@ -20,7 +20,7 @@ from fleetlens.session import fresh_work_dir
 from fleetlens.sources.http import Transport, read_replies, run_name
 from fleetlens.sources.schemas import CHARGE_WINDOW_SCHEMA
 from fleetlens.sources.tables import table_pattern
-from fleetlens.streaming._batches import read_batches, stream_reader, write_batch
+from fleetlens.streaming._batches import BatchTable, stream_reader
 
 
 def charges_fetch_stream(spark: SparkSession, source_dir: str, transport: Transport,
@@ -41,7 +41,7 @@ def charges_fetch_stream(spark: SparkSession, source_dir: str, transport: Transp
         calls = pending.select(KEY, F.lit("GET").alias("method"), "url",
                                F.lit(None).cast("string").alias("body"))
         transport.exchange(calls, KEY, run_name(folder), resend_unanswered=True).write.mode("append").parquet(folder)
-        write_batch(charges_parse(read_replies(spark, folder, KEY)), target, batch_id)
+        BatchTable(target, CHARGES_SCHEMA).write(charges_parse(read_replies(spark, folder, KEY)), batch_id)
 
     writer = windows.writeStream.foreachBatch(fetch_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -50,7 +50,7 @@ def charges_fetch_stream(spark: SparkSession, source_dir: str, transport: Transp
 
 
 def read_charges(spark: SparkSession, target: str) -> DataFrame:
-    return read_batches(spark, target, CHARGES_SCHEMA)
+    return BatchTable(target, CHARGES_SCHEMA).read(spark)
 
 
 def charges_fetch_stream_job(spark: SparkSession, tables_dir: str,

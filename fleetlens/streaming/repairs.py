@@ -22,7 +22,7 @@ from fleetlens.session import fresh_work_dir
 from fleetlens.sources.http import Transport
 from fleetlens.sources.schemas import INSPECTION_SCHEMA
 from fleetlens.sources.tables import table_pattern
-from fleetlens.streaming._batches import read_batches, stream_reader, write_batch
+from fleetlens.streaming._batches import BatchTable, stream_reader
 
 OUTCOME_SCHEMA = ("inspection_item_id bigint, inspection_id bigint, payload string, "
                   "success boolean, outcome string, error_message string")
@@ -43,7 +43,7 @@ def repair_order_stream(spark: SparkSession, source_dir: str, transport: Transpo
         # needs to see to skip answered items; earlier batches are never re-read.
         replies = f"{responses}/batch_id={batch_id}"
         result = repair_order_export(batch, transport, replies, as_of, default_company, url)
-        write_batch(result, outcomes, batch_id)
+        BatchTable(outcomes, OUTCOME_SCHEMA).write(result, batch_id)
 
     writer = items.writeStream.foreachBatch(export_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -52,7 +52,7 @@ def repair_order_stream(spark: SparkSession, source_dir: str, transport: Transpo
 
 
 def read_outcomes(spark: SparkSession, outcomes: str) -> DataFrame:
-    return read_batches(spark, outcomes, OUTCOME_SCHEMA)
+    return BatchTable(outcomes, OUTCOME_SCHEMA).read(spark)
 
 
 def repair_order_stream_job(spark: SparkSession, tables_dir: str,

@@ -8,7 +8,7 @@ import pytest
 from fleetlens.plans import charges, device_health, device_history, expected_sql, locations, orders, repairs
 from fleetlens.streaming import devices
 from fleetlens.streaming import expected_sql as stream_sql
-from tests.compare import duckdb_rows
+from tests.compare import assert_same_rows, duckdb_rows
 
 READINGS = "device_id bigint, ts timestamp_ntz, temperature double, pressure double"
 DAY = datetime(2025, 4, 1)
@@ -17,9 +17,12 @@ JOBS = {
     "temperature_excursions": device_history, "readings_archive": device_history,
     "overdue_orders": orders, "location_missed": locations, "inspection_delivery_status": repairs,
     "charges_dedup": charges, "account_monthly_charges": charges, "charges_gaps": charges,
-    "device_live_status": devices,
+    "device_live_status": devices, "device_daily_stats": devices,
 }
 
+#: Sums over parts, taken in another order than a plain sum, differ in their last digits.
+APPROXIMATE = {"device_daily_stats"}
+
 
 def at(hours: float) -> datetime:
     return DAY + timedelta(hours=hours)
@@ -35,7 +38,10 @@ def test_job_matches_its_sql(spark, data_root, name):
     result = getattr(JOBS[name], f"{name}_job")(spark, tables)
     names, expected = duckdb_rows(tables, (stream_sql if JOBS[name] is devices else expected_sql)(name))
     assert result.columns == names
-    assert Counter(map(_plain, result.collect())) == Counter(map(_plain, expected))
+    if name in APPROXIMATE:
+        assert_same_rows(list(map(tuple, result.collect())), expected)
+    else:
+        assert Counter(map(_plain, result.collect())) == Counter(map(_plain, expected))
 
 
 def test_excursions_cross_hours_but_not_other_readings(spark):
@@ -91,3 +97,19 @@ def test_status_follows_readings_as_they_land(spark, tmp_path):
         spark.createDataFrame(values, READINGS).write.mode("append").parquet(landed)
         devices.device_live_status_stream(spark, landed, target, checkpoint).awaitTermination()
         assert [tuple(r)[1:] for r in devices.read_device_status(spark, target).collect()] == [expected]
+
+
+def test_daily_statistics_add_up_to_the_report(spark, tmp_path, sf0001):
+    landed, target, checkpoint = (str(tmp_path / n) for n in ("landed", "daily", "checkpoint"))
+    readings = spark.read.parquet(f"{sf0001}/plc_readings.parquet")
+    for part in range(3):  # days arrive spread over all batches
+        readings.where(f"pmod(hash(*), 3) = {part}").coalesce(1).write.mode("append").parquet(landed)
+        devices.device_daily_stats_stream(spark, landed, target, checkpoint).awaitTermination()
+    daily = devices.read_daily_stats(spark, target)
+    days = date(2025, 4, 1), date(2025, 4, 27)
+    added_up = devices.device_stats_of_days(daily, *days)
+    full = device_health.device_stats(readings.where("ts >= '2025-04-01' and ts < '2025-04-28'"))
+    assert added_up.columns == full.columns
+    assert_same_rows([tuple(r) for r in added_up.collect()], [tuple(r) for r in full.collect()])
+    # Only the folders of the asked days are opened.
+    assert "PartitionFilters: [isnotnull(reading_date" in added_up._jdf.queryExecution().toString()

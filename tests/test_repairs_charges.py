@@ -4,6 +4,7 @@ import tempfile
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.operators.charges import charges_parse, charges_requests, charges_typed
 from fleetlens.operators.repairs import inspection_cleanup, post_outcomes, repair_order_payload
@@ -252,18 +253,35 @@ def test_repair_stream_resumes(spark, sf001):
 
 
 def test_replayed_batch_is_stored_once(spark):
-    from fleetlens.streaming._batches import read_batches, write_batch
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    from fleetlens.streaming._batches import BatchTable
+    table = BatchTable(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out", "k bigint, v string")
+    assert table.read(spark).count() == 0
     first = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
-    write_batch(first, f"{work}/out", 0)
-    write_batch(first, f"{work}/out", 0)          # replay of a committed batch
-    write_batch(spark.createDataFrame([(3, "c")], "k bigint, v string"), f"{work}/out", 1)
-    rows = sorted(tuple(r) for r in read_batches(spark, f"{work}/out", "k bigint, v string").collect())
+    table.write(first, 0)
+    table.write(first, 0)          # replay of a committed batch
+    table.write(spark.createDataFrame([(3, "c")], "k bigint, v string"), 1)
+    rows = sorted(tuple(r) for r in table.read(spark).collect())
     assert rows == [(1, "a"), (2, "b"), (3, "c")]
     # An attempt that wrote rows but never committed is not read.
-    first.write.parquet(f"{work}/out/batch_id=2/attempt=unfinished")
-    assert read_batches(spark, f"{work}/out", "k bigint, v string").count() == 3
-    assert read_batches(spark, f"{work}/missing", "k bigint, v string").count() == 0
+    first.write.parquet(f"{table.target}/part=batch-2/attempt=unfinished")
+    assert table.read(spark).count() == 3
+
+
+@pytest.mark.parametrize("cumulative", [False, True])
+def test_many_batches_are_read_from_few_files(spark, cumulative):
+    from fleetlens.streaming._batches import BatchTable
+
+    def largest(rows):
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = BatchTable(f"{folder}/out", "k bigint, v bigint", largest if cumulative else None, cumulative, merged_batches=5)
+    for batch in range(23):
+        table.write(spark.createDataFrame([(batch % 3, batch)], "k bigint, v bigint").coalesce(1), batch)
+    rows = table.read(spark)
+    assert sorted(tuple(r) for r in rows.collect()) == ([(0, 21), (1, 22), (2, 20)] if cumulative else sorted((b % 3, b) for b in range(23)))
+    # Three batches since the last merge, and the merges: one file each.
+    assert len(rows.inputFiles()) == (3 + 1 if cumulative else 3 + 4)
 
 
 class FakeChargesService:
