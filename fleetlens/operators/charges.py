@@ -60,8 +60,8 @@ def charges_parse(replies: DataFrame, key: str = "request_id", status: str = "st
         .select(key, "success", F.col("pos").cast("int"), "charge", "error_message")
 
 
-def charges_typed(parsed: DataFrame, key: str = "request_id") -> DataFrame:
-    """Typed charges from the rows of :func:`charges_parse` that hold a JSON object.
+def charges_typed(parsed: DataFrame, key: str = "request_id", amount: str = "decimal(18,2)") -> DataFrame:
+    """Typed charges, ``amount`` being the type of that column, from the rows of :func:`charges_parse` that hold a JSON object.
 
     A missing, null or unconvertible field is null; ``chargedAt`` (UTC with
     ``Z``) becomes a UTC wall-clock time.
@@ -79,7 +79,7 @@ def charges_typed(parsed: DataFrame, key: str = "request_id") -> DataFrame:
         fields["id"].try_cast("bigint").alias("charge_id"),
         charged_at.alias("charged_at"),
         fields["accountId"].try_cast("bigint").alias("account_id"),
-        fields["amount"].try_cast("decimal(18,2)").alias("amount"),
+        fields["amount"].try_cast(amount).alias("amount"),
         fields["currency"].alias("currency"),
         fields["memo"].alias("memo"),
     )

@@ -91,18 +91,27 @@ def temperature_excursions(readings: DataFrame, low: float = 0, high: float = 10
         "device_id", "start_ts", "end_ts", "temperature_status", "reading_count", "extreme_temperature")
 
 
+def missing_readings(readings: DataFrame, archive: DataFrame) -> DataFrame:
+    """The distinct readings that ``archive`` lacks, with their ``reading_date``."""
+    new = readings.select(*READING_COLUMNS).distinct().withColumn("reading_date", F.to_date("ts"))
+    # A few dates, as literals, let the scan leave out all other partitions.
+    dates = [row[0] for row in readings.select(F.to_date("ts")).distinct().collect()]
+    stored = archive.where(F.col("reading_date").isin([d for d in dates if d is not None])
+                           | (F.col("reading_date").isNull() if None in dates else F.lit(False)))
+    same = reduce(and_, [new[c].eqNullSafe(stored[c]) for c in new.columns])
+    return new.join(stored, same, "left_anti")
+
+
 def archive_readings(readings: DataFrame, target: str) -> DataFrame:
     """Add the readings that ``target`` lacks to it and return the whole archive.
 
     The archive is partitioned by reading date and holds each distinct reading once,
-    however often it is sent or stored. Nothing stored before is rewritten.
+    however often it is sent or stored. Nothing stored before is rewritten, and only the
+    dates that occur in ``readings`` are read.
     """
     spark = readings.sparkSession
-    new = readings.select(*READING_COLUMNS).distinct().withColumn("reading_date", F.to_date("ts"))
-    stored = read_if_present(spark, target, ARCHIVE_SCHEMA)
-    same = reduce(and_, [new[c].eqNullSafe(stored[c]) for c in new.columns])
-    (new.join(stored, same, "left_anti").hint("rebalance", "reading_date")
-     .write.partitionBy("reading_date").mode("append").parquet(target))
+    missing_readings(readings, read_if_present(spark, target, ARCHIVE_SCHEMA)).hint("rebalance", "reading_date") \
+        .write.partitionBy("reading_date").mode("append").parquet(target)
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(target)
 
 

@@ -1,5 +1,6 @@
 """Jobs that look back over readings, charges, orders and deliveries."""
 
+import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 
@@ -75,6 +76,11 @@ def test_archive_takes_each_reading_once_and_prunes_by_date(spark, tmp_path):
     one_day = archive.where(archive.reading_date == date(2025, 4, 2))
     assert one_day.count() == 1
     assert "PartitionFilters: [isnotnull(reading_date" in one_day._jdf.queryExecution().toString()
+    # Storing readings of one day opens only that day's folder.
+    missing = device_history.missing_readings(more.where("ts >= '2025-04-02'"), archive)
+    assert missing.count() == 0
+    opened = re.findall(r"PartitionFilters: \[(.+?)\]", missing._jdf.queryExecution().toString())
+    assert any("2025-04-02" in filters and "2025-04-01" not in filters for filters in opened)
 
 
 def test_gaps_are_what_no_complete_reply_covers(spark):
