@@ -9,7 +9,8 @@ from fleetlens.plans.locations import location_ingest_job
 from fleetlens.plans.repairs import repair_order_export_job
 from fleetlens.sinks.inbox import INBOX_SCHEMA, append_inbox, read_inbox
 from fleetlens.sources.locations import (
-    LOCATION_SCHEMA, read_location_reports, write_location_reports_json,
+    LOCATION_SCHEMA, land_location_reports, read_landed_reports, read_location_reports, read_rejected_lines,
+    write_location_reports_json,
 )
 from fleetlens.sources.tables import read_table, scan_table
 from fleetlens.streaming.charges import charges_fetch_stream_job
@@ -68,3 +69,19 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, job, batch):
         spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
     streamed = sorted(map(str, job(spark, folder).collect()))
     assert streamed and streamed == sorted(map(str, batch(spark, sf0001).collect()))
+
+
+def test_broken_lines_are_kept_apart(spark, tmp_path):
+    # Made-up lines; the first three are good.
+    good = ['{"report_id":1}', ' {"report_id":2,"distance":1.5,"unknown":[1]} ', '{"report_id":3,"location_ts":"2025-04-01T00:00:00"}']
+    broken = ['{"report_id":4', '{"report_id":5} {"report_id":6}', '{"report_id":7},{"report_id":8}', '[{"report_id":9}]', "7", "null",
+              "", '{"report_id":"x"}', '{"report_id":10,"distance":"far"}', '{"report_id":11} end', '{"report_id":12,"location_ts":"soon"}']
+    (tmp_path / "landed").mkdir()
+    (tmp_path / "landed" / "lines.json").write_text("\n".join(good + broken + broken[:1]) + "\n")
+    for _ in range(2):
+        land_location_reports(spark, str(tmp_path / "landed"), str(tmp_path / "tables"))
+    reports = read_landed_reports(spark, str(tmp_path / "tables"))
+    assert sorted(r.report_id for r in reports.collect()) == [1, 1, 2, 2, 3, 3]
+    rejects = read_rejected_lines(spark, str(tmp_path / "tables"))
+    assert sorted(r.line for r in rejects.collect()) == sorted(2 * (broken + broken[:1]))
+    assert read_location_reports(spark, str(tmp_path / "landed")).count() == 3
