@@ -3,9 +3,13 @@
 A page is cut into blocks at its block-level tags. The first pass decides each block by
 where it stands and how it reads: markup that names itself a menu, footer, advert or the
 like is dropped, and so are blocks of links; long blocks with many stop words and few links
-are kept. An article element is one more signal: inside it short text and text in other
-languages is kept too, and beside it prose must be longer to count as main text. Blocks
-that this leaves open take the label of the nearest decided blocks in the second pass.
+are kept. In languages whose stop words aren't listed, length and links decide alone. An
+article element is one more signal: inside it short text is kept too, and beside it prose
+must be longer to count as main text. Blocks that this leaves open take the label of the
+nearest decided blocks in the second pass.
+
+Names can mislead: a wrapper of the whole page may be called after its sidebar, and some
+frameworks put the page into one form. What holds most of the page's prose is no margin.
 """
 
 from __future__ import annotations
@@ -35,12 +39,17 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr math".split() + MATH)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in a class, id or role that mark what surrounds the main text.
-ASIDE_NAMES = re.compile(
-    r"(?:^|(?<!\bhas)(?<!\bwith)(?<!\bno)[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|menu|nav(?:bar|igation)?|"
-    r"breadcrumbs?|side-?bar|footer|masthead|site-?header|page-?header|cookies?|consent|notice|popup|modal|"
-    r"newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|comments?|"
-    r"replies|disqus|respond|complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Parts of a page by words in their class, id or role. The first can as well name the layout
+#: or the subject of what they hold, the others only what stands beside the main text.
+LAYOUT_NAMES = ("ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|menu|nav(?:bar|igation)?|side-?bar|masthead|"
+                "site-?header|page-?header|search|share|sharing|social|related|recommended|signup|login|popup|modal")
+BESIDE_NAMES = ("breadcrumbs?|footer|cookies?|consent|notice|newsletter|subscribe|comments?|replies|disqus|respond|"
+                "complementary|contentinfo")
+ASIDE_NAMES = re.compile(rf"(?:^|(?<!\bhas)(?<!\bwith)(?<!\bno)[\s_-])(?:{LAYOUT_NAMES}|({BESIDE_NAMES}))(?=$|[\s_-])", re.I)
+#: Attributes of elements that no reader sees, after quoted values are emptied.
+UNSEEN = re.compile(r"(?:^|[\s\"'])hidden(?=$|[\s=/])", re.I)
+UNSEEN_STYLE = re.compile(r"\bstyle\s*=\s*[\"'][^\"']*\bdisplay\s*:\s*none", re.I)
+QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
 TOKENS = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?][^>]*>")
 #: An svg tag may close itself; the others open an element even when written so.
 REMOVED = re.compile(rf"<!--.*?(?:-->|$)|<svg(?:\s[^>]*)?/>|<({HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)", re.I | re.S)
@@ -49,22 +58,49 @@ MATH_GAP = re.compile(rf"</(?:{'|'.join(MATH)})\s*>(?=\s*<(?:{'|'.join(MATH)})[\
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+@dataclass
+class Margin:
+    """An element that seems to stand beside the main text."""
+
+    only_beside: bool  # by its tag or name, which never stand for a layout
+    unseen: bool = False
+    prose: int = 0  # characters outside links
+    holds_article: bool = False
+
+    def stands_aside(self, page_prose: int) -> bool:
+        most = 2 * self.prose > page_prose
+        return self.unseen or not (most and (self.holds_article or not self.only_beside))
+
+
 @dataclass
 class Block:
     """Text between two block-level tags, white space collapsed."""
 
     text: str
     linked: int  # characters inside links
-    aside: bool
+    margins: list[Margin]
     main: bool
     heading: bool
+    aside: bool = False
+
+
+def _margin(name: str, attributes: str, in_main: bool) -> Margin | None:
+    """What an opening tag says about standing aside."""
+    if "hidden" in attributes.lower() and UNSEEN.search(QUOTED.sub('""', attributes)) or UNSEEN_STYLE.search(attributes):
+        return Margin(True, unseen=True)
+    if name in ("html", "body"):
+        return None
+    if name in ASIDE_TAGS or name == "header" and not in_main:
+        return Margin(name != "form")
+    names = [m for a, b, c in NAMED.findall(attributes) for m in ASIDE_NAMES.finditer(a or b or c)]
+    return Margin(any(m[1] for m in names)) if names else None
 
 
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks in order. Unclosed and misplaced tags are tolerated."""
     page = MATH_GAP.sub(" ", REMOVED.sub(" ", page))
     found: list[Block] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, stands aside, is main text
+    open_tags: list[tuple[str, Margin | None, bool]] = []  # name, margin, is main text
     parts: list[str] = []
     linked = in_link = at = 0
 
@@ -72,8 +108,10 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            found.append(Block(text, linked, any(t[1] for t in open_tags), any(t[2] for t in open_tags),
-                               any(t[0] in HEADINGS for t in open_tags)))
+            margins = [t[1] for t in open_tags if t[1]]
+            for margin in margins:
+                margin.prose += max(len(text) - linked, 0)
+            found.append(Block(text, linked, margins, any(t[2] for t in open_tags), any(t[0] in HEADINGS for t in open_tags)))
         parts.clear()
         linked = 0
 
@@ -105,39 +143,62 @@ def blocks_of(page: str) -> list[Block]:
             if name in ("p", "li") and open_tags and open_tags[-1][0] == name:
                 open_tags.pop()
             main = name in MAIN_TAGS
-            inside = any(t[2] for t in open_tags)
-            aside = (name in ASIDE_TAGS or name == "header" and not inside or name not in ("html", "body") and any(
-                ASIDE_NAMES.search(a or b or c) for a, b, c in NAMED.findall(tag[3])))
-            open_tags.append((name, aside, main))
+            margin = _margin(name, tag[3], any(t[2] for t in open_tags))
+            if main and not margin:
+                for _, around, _ in open_tags:
+                    if around:
+                        around.holds_article = True
+            open_tags.append((name, margin, main))
     if at < len(page):
         add(page[at:])
     close()
+    seen = sum(max(len(b.text) - b.linked, 0) for b in found if not any(m.unseen for m in b.margins))
+    for block in found:
+        block.aside = any(m.stands_aside(seen) for m in block.margins)
     return found
 
 
-def _first_pass(block: Block, has_main: bool) -> bool | None:
-    """Whether a block is main text; None where it reads neither way."""
+def _stop_words(block: Block) -> float:
+    """The share of a block's words that are stop words."""
+    words = block.text.lower().split()
+    return sum(w in STOP_WORDS for w in words) / len(words)
+
+
+def _first_pass(block: Block, has_main: bool, listed: bool) -> bool | None:
+    """Whether a block is main text; None where it reads neither way.
+
+    ``listed``: the page is in a language whose stop words are known.
+    """
     if block.aside:
         return False
-    words = block.text.lower().split()
-    links = block.linked / len(block.text)
-    stops = sum(w in STOP_WORDS for w in words) / len(words)
+    # Some scripts put no spaces between words.
+    words = len(block.text.split()) if listed else max(len(block.text.split()), len(block.text) // 8)
+    links, stops = block.linked / len(block.text), _stop_words(block)
+    prose = stops >= 0.15 or not listed
     if links > 0.5:
         # An article's title or teaser can be a link as a whole.
-        own = block.main and (block.heading or len(words) >= 12 and stops >= 0.15)
+        own = block.main and (block.heading or words >= 12 and prose)
         return None if own else False
     if block.main:
         return True
-    if len(words) >= (30 if has_main else 12) and links < 0.2 and stops >= 0.15:
+    if words >= (30 if has_main else 12) and links < 0.2 and prose:
         return True
-    return False if len(words) >= 30 and stops < 0.03 else None
+    return False if words >= 30 and stops < 0.03 and listed else None
+
+
+def _language_listed(blocks: list[Block]) -> bool:
+    """Whether stop words are found in a fair part of the page's longer texts."""
+    texts = [b for b in blocks if not b.aside and len(b.text) >= 60 and 2 * b.linked < len(b.text)]
+    known = sum(len(b.text) for b in texts if _stop_words(b) >= 0.1)
+    return not texts or known >= 0.2 * sum(len(b.text) for b in texts)
 
 
 def main_text(page: str | None) -> str:
     """The main text of one page: its blocks joined by a space; empty if there is none."""
     blocks = blocks_of(page or "")
     has_main = any(b.main and not b.aside for b in blocks)
-    labels = [_first_pass(b, has_main) for b in blocks]
+    listed = _language_listed(blocks)
+    labels = [_first_pass(b, has_main, listed) for b in blocks]
     for inside in (True, False):  # text in an article and text beside it have their own neighbours
         part = [i for i, b in enumerate(blocks) if (b.main and not b.aside) == inside]
         decided = [i for i in part if labels[i] is not None]

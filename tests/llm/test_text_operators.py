@@ -141,6 +141,26 @@ def test_an_article_element_is_one_signal_among_others():
     assert html_text.main_text(f"<nav>Home</nav>{foreign}") == "\u6f22\u5b57"
 
 
+def test_articles_in_any_language_and_wrapper_are_kept():
+    english = "This is the text of the page and it goes on for a while with many of the usual words in it."
+    russian = "\u042d\u0442\u043e \u0434\u043b\u0438\u043d\u043d\u044b\u0439 \u0442\u0435\u043a\u0441\u0442 \u0441\u0442\u0430\u0442\u044c\u0438. " * 12
+    chinese = "\u8fd9\u662f\u4e00\u7bc7\u5f88\u957f\u7684\u6587\u7ae0\u3002" * 30
+    menu = "<ul class=menu><li><a href=1>Home</a><li><a href=2>News</a></ul>"
+    for text in (english, russian.strip(), chinese):
+        pages = [f"{menu}<div>{text}</div>", f"{menu}<div>{text}</div><p>{text}</p>",
+                 f"<div class='layout sidebar-right'>{menu}<div>{text}</div></div>", f"<div class=social-science><p>{text}</p></div>",
+                 f"<form id=page>{menu}<article><p>{text}</p></article><input></form>",
+                 f"<form>{menu}<p>{text}</p><div class=cookies>We use cookies.</div></form>",
+                 f"<div class=has-comments><div class='site-footer-fixed'><main>{text}</main></div></div>"]
+        for page in pages:
+            assert html_text.main_text(page) in (text, f"{text} {text}"), page
+    # Comments stay out, however long they are, and so does what no reader sees.
+    comments = f"<div id=comments><article class=comment>{english * 9}</article></div>"
+    assert html_text.main_text(f"<main><p>{english}</p></main>{comments}") == english
+    unseen = f"<div hidden>{english}</div><p style='color:red; display: none'>{english}</p><div title='hidden text'>{english}</div>"
+    assert html_text.main_text(unseen) == english
+
+
 def test_icons_and_formulas_leave_the_text_around_them():
     formula = ("<math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow>"
                "<annotation encoding='application/x-tex'>x=\\frac12</annotation></semantics></math>")
