@@ -16,8 +16,9 @@ from __future__ import annotations
 import base64
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A phrase ends at a line break, or at a space behind one of these. That depends on the
@@ -41,6 +42,24 @@ CODES = _mix(np.arange(1, MAX_PHRASE * 256 + 1, dtype=np.uint64) * ODD)
 SPREAD = _mix(np.arange(1, 4, dtype=np.uint64)) | np.uint64(1)
 
 
+def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``count`` of them, one range after the other."""
+    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+
+
+def _inner_cuts(run: np.ndarray) -> np.ndarray:
+    """Where to cut a long run, such as text without spaces.
+
+    A cut follows any eight bytes with a certain hash, on average one in 32, so an edit moves
+    only the cuts beside it. Pieces that are still too long are cut at equal steps.
+    """
+    windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(run, 8)).view("<u8").ravel()
+    cuts = np.r_[0, np.flatnonzero(_mix(windows) >> np.uint64(59) == 0) + 8]
+    cuts = cuts[cuts < len(run)]
+    more = (np.diff(cuts, append=len(run)) - 1) // MAX_PHRASE + 1
+    return np.repeat(cuts, more) + _ranges(np.zeros_like(more), more) * MAX_PHRASE
+
+
 def phrase_digests(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The digests of all phrases and the text each belongs to, in order of the texts.
 
@@ -56,7 +75,7 @@ def phrase_digests(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     starts = np.flatnonzero(begins[:-1])
     lengths = np.diff(starts, append=len(data))
     for i in np.flatnonzero(lengths > MAX_PHRASE):
-        begins[starts[i]:starts[i] + lengths[i]:MAX_PHRASE] = True
+        begins[starts[i] + _inner_cuts(data[starts[i]:starts[i] + lengths[i]])] = True
     starts = np.flatnonzero(begins[:-1])
     place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
     digests = np.add.reduceat(CODES[place * 256 + data], starts)
@@ -130,11 +149,6 @@ class Sketches:
         return left, np.maximum((squares - balance ** 2 / third) / (1 - 1 / third), np.abs(balance))
 
 
-def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """The numbers from each ``first`` on, ``count`` of them, one range after the other."""
-    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
-
-
 def differing_digests(digests: np.ndarray, text: np.ndarray, base: Sketches, one: np.ndarray,
                       other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The digests that only one text of a pair has: digests, pairs, and 1 or -1.
@@ -199,6 +213,36 @@ def _compare(columns: list[pa.Array]) -> pa.Array:
         names=["fingerprint", "versions"])
 
 
+def fingerprint_likeness(one: Column, other: Column) -> Column:
+    """The likeness of two texts from their stored fingerprints alone, from 0 to 1.
+
+    Exact for texts that differ in few phrases; where their digests overlap too much to be
+    told apart, their number is estimated. Null if either fingerprint is.
+    """
+    @F.pandas_udf("double")
+    def compared(ones: pd.Series, others: pd.Series) -> pd.Series:
+        known = np.flatnonzero(ones.notna() & others.notna())
+        result = np.full(len(ones), np.nan)
+        if len(known):
+            counts, cells = zip(*(zip(*map(_stored, side.iloc[known])) for side in (ones, others)))
+            tables = Sketches(np.full(len(known), BASE_THIRD))
+            tables.cells = (np.array(cells[0]) - np.array(cells[1])).transpose(1, 0, 2).reshape(3, -1)
+            _, table, _ = tables.peel()
+            differing = np.bincount(table, minlength=len(known)).astype(float)
+            left, remaining = tables.overlapping()
+            differing[left] += remaining
+            total = np.array(counts[0]) + np.array(counts[1])
+            result[known] = np.clip(1 - differing / np.maximum(total, 1), 0, 1)
+        return pd.Series(result)
+    return F.nullif(compared(one, other), F.lit(float("nan")))
+
+
+def _stored(fingerprint: str) -> tuple[int, np.ndarray]:
+    """The number of phrases and the cells that a fingerprint holds."""
+    count, cells = fingerprint.split(":")
+    return int(count), np.frombuffer(base64.b64decode(cells), dtype=np.uint64).reshape(3, -1)
+
+
 VERSION = ("struct<fingerprint: string, versions: array<struct<fingerprint: string, likeness: double, "
            "removed: array<bigint>, added: array<bigint>>>>")
 

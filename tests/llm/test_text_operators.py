@@ -216,3 +216,21 @@ def test_compared_versions(spark):
     frame = docs(spark, [prose(1, 200), None, ""]).withColumn("same", F.col("text")).withColumn("none", F.lit(""))
     rows = version_sketch.compare_versions(frame, "text", ["same", "none"]).orderBy("doc_id").collect()
     assert [[v.likeness for v in r.sketch.versions] for r in rows] == [[1.0, 0.0], [1.0, 1.0], [1.0, 1.0]]
+
+
+def test_an_edit_changes_only_the_pieces_around_it(spark):
+    pick = random.Random(8)
+    unspaced = "".join(chr(pick.randrange(0x4e00, 0x9000)) for _ in range(3000))
+    letters = "".join(pick.choices("acgt", k=9000))
+    texts = [unspaced, letters, prose(1, 2000), "same", ""]
+    edited = ["\u4e00" + unspaced, letters[:4000] + "g" + letters[4000:], prose(1, 2000) + " more.", "same", ""]
+    frame = spark.createDataFrame(list(zip(range(5), texts, edited, [*texts[1:], None])), "doc_id long, text string, edited string, other string")
+    out = version_sketch.compare_versions(frame, "text", ["edited", "other"])
+    versions = F.col("sketch.versions")
+    stored = version_sketch.fingerprint_likeness(F.col("sketch.fingerprint"), versions[0]["fingerprint"])
+    other = version_sketch.fingerprint_likeness(F.col("sketch.fingerprint"), versions[1]["fingerprint"])
+    rows = out.select("doc_id", versions[0]["likeness"].alias("exact"), stored.alias("stored"), other.alias("other"),
+                      version_sketch.fingerprint_likeness(F.lit(None).cast("string"), F.lit("0:")).alias("none")).orderBy("doc_id").collect()
+    # A few pieces of a few hundred differ, and the stored fingerprints tell as much as the texts.
+    assert all(r.exact > 0.98 and r.stored == pytest.approx(r.exact) and r.none is None for r in rows)
+    assert all(r.other < 0.35 for r in rows[:4]) and rows[4].other == 1
