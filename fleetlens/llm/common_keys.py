@@ -20,9 +20,11 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str], count: st
     values = [c for c in per_key.columns if c not in (*keys, count)]
     total = per_key.agg(F.sum(count)).first()[0] or 0
     value = F.struct(*values)
+    hashed = [name for name, kind in rows.dtypes if "map<" not in kind]
     common = per_key.where(F.col(count) * COMMON > total).select(*keys, value.alias("_common"))
+    spread = F.pmod(F.xxhash64(*hashed), F.lit(1 << 20)) + 1
     marked = rows.join(F.broadcast(common), keys, "left").withColumn(
-        "_apart", F.when(F.col("_common").isNotNull(), F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 20)) + 1).otherwise(0))
+        "_apart", F.when(F.col("_common").isNotNull(), spread).otherwise(0))
     others = per_key.select(*keys, F.lit(0).cast("long").alias("_apart"), value.alias("_other"))
     found = marked.join(others, [*keys, "_apart"], "left").withColumn("_value", F.coalesce("_common", "_other"))
     return found.select(*rows.columns, *[F.col("_value")[c].alias(c) for c in values])

@@ -24,6 +24,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.common_keys import join_per_key
+from fleetlens.llm.links import components, smallest_reached
 from fleetlens.session import cut_lineage
 
 HASH_SEED = 42
@@ -99,20 +101,6 @@ class BKTree:
         return np.concatenate(found_queries), np.concatenate(found_nodes)
 
 
-def _roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` items, the smallest item its links reach."""
-    root = np.arange(size)
-    while True:
-        smaller = np.minimum(root[left], root[right])
-        new = root.copy()
-        np.minimum.at(new, left, smaller)
-        np.minimum.at(new, right, smaller)
-        new = new[new]
-        if np.array_equal(new, root):
-            return root
-        root = new
-
-
 def _tile_links(tile: pd.DataFrame, radius: int) -> pd.DataFrame:
     """Links between a tile's fingerprints: each to the smallest one it reaches there."""
     values = np.sort(tile["fp"].to_numpy()).view(np.uint64)
@@ -126,7 +114,7 @@ def _tile_links(tile: pd.DataFrame, radius: int) -> pd.DataFrame:
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         left, right = BKTree(values[rows]).within(values[others], radius)
         left, right = others[left], rows[right]
-    root = _roots(left, right, len(values))
+    root = smallest_reached(left, right, len(values))
     linked = root != np.arange(len(values))
     signed = values.view(np.int64)
     return pd.DataFrame({"a": signed[linked], "b": signed[root[linked]]})
@@ -186,36 +174,6 @@ def _of_tiles(rows: pd.DataFrame, starts: np.ndarray, radius: int) -> Iterator[p
         yield _tile_links(rows.iloc[start:start + size], radius)
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """For every linked node the smallest node of its component: (node, root).
-
-    Alternates two steps until nothing changes: every node hands its larger neighbours
-    to its smallest one, then its smaller neighbours. Each round reads the last one's
-    links from the checkpoint folder.
-    """
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
-
-    edges = cut_lineage(links)
-    before = state(edges)
-    while before[0]:
-        both = edges.union(edges.select("b", "a")).toDF("node", "next")
-        least = both.groupBy("node").agg(F.least("node", F.min("next")).alias("least"))
-        larger = (both.where("next > node").join(least, "node")
-                  .select(F.col("next").alias("a"), F.col("least").alias("b")).distinct())
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a")
-        edges = cut_lineage(
-            smaller.select("a", F.col("least").alias("b"))
-            .union(smaller.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b")))
-            .distinct())
-        after = state(edges)
-        if after == before:
-            break
-        before = after
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-
-
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 4, radius: int = 4,
                           shard_size: int = 4096) -> DataFrame:
@@ -227,14 +185,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     prints = cut_lineage(docs.select(
         F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fp")))
-    distinct = prints.groupBy("fp").agg(F.min("id").alias("first"))
-    roots = _components(_links(distinct, radius, shard_size))
+    distinct = cut_lineage(prints.groupBy("fp").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
+    roots = components(_links(distinct, radius, shard_size))
     # Only fingerprints with a link are in roots; each other one is its own group.
-    grouped = distinct.join(roots, F.col("fp") == F.col("node"), "left").select(
-        "fp", "first", F.coalesce("root", "fp").alias("root"))
-    smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = grouped.join(smallest, "root").select("fp", "component_id")
-    return prints.join(groups, "fp").select(
+    grouped = cut_lineage(distinct.join(roots, F.col("fp") == F.col("node"), "left").select(
+        "fp", "first", "copies", F.coalesce("root", "fp").alias("root")))
+    smallest = cut_lineage(grouped.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("size")))
+    groups = cut_lineage(join_per_key(grouped.select("fp", "copies", "root"), smallest, ["root"], "size").drop("root"))
+    return join_per_key(prints, groups, ["fp"], "copies").select(
         F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")
 
 

@@ -148,7 +148,10 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those scoring below :data:`THRESHOLD`."""
-    return score_documents(docs, labels).where(F.col("score") >= THRESHOLD).select(*docs.columns)
+    # Packed into one column, so that no column of the caller's meets the score.
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))
+    scored = fit_quality(docs, labels.where(~held_out())).score(rows)
+    return scored.where(F.col("score") >= THRESHOLD).select("row.*")
 
 
 def quality_scores_job(spark, tables_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.session import fresh_work_dir
+from fleetlens.llm.common_keys import join_per_key
+from fleetlens.session import cut_lineage, fresh_work_dir
 from fleetlens.sources.tables import read_if_present
 
 #: Kind, pattern, the group that holds the secret and its least length. Key letters match
@@ -78,10 +79,11 @@ def scan_versions(versions: DataFrame, ledger_dir: str, text_col: str = "text")
 
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir).where(F.col("rules") == RULE_VERSION)
     kept = [c for c in versions.columns if c not in (text_col, "blob", "findings")]
-    addressed = versions.select(*kept, F.sha2(F.coalesce(text_col, F.lit("")), 256).alias("blob"))
+    addressed = cut_lineage(versions.select(*kept, F.sha2(F.coalesce(text_col, F.lit("")), 256).alias("blob")))
     # Two runs at once can both add a content; its findings are the same in either.
-    return addressed.join(ledger.dropDuplicates(["blob"]).select("blob", "findings"), "blob").select(
-        *kept, "blob", "findings")
+    found = cut_lineage(addressed.groupBy("blob").agg(F.count("*").alias("_versions")).join(
+        ledger.dropDuplicates(["blob"]).select("blob", "findings"), "blob"))
+    return join_per_key(addressed, found, ["blob"], "_versions").select(*kept, "blob", "findings")
 
 
 def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:

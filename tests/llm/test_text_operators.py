@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.llm import decontamination, html_text, line_dedup, near_dedup, quality, secret_scan, version_sketch
+from fleetlens.llm import common_keys, decontamination, html_text, line_dedup, near_dedup, quality, secret_scan, version_sketch
 
 WORDS = [a + b + c for a in "bdfgklm" for b in "aeiou" for c in ("n", "r", "st")]
 
@@ -112,6 +112,9 @@ def test_quality_model_separates_held_out_documents(spark):
     rows = scored.where(quality.held_out()).where("doc_id < 240").collect()
     assert len(rows) > 20 and all((r.score >= quality.THRESHOLD) == (r.doc_id % 2 == 1) for r in rows)
     assert all(0 <= r.score <= 1 for r in scored.collect())
+    own = frame.withColumn("score", F.lit(7.5))
+    good = quality.drop_low_quality(own, labels)
+    assert good.columns == own.columns and {r.score for r in good.collect()} == {7.5}
     alone = quality.fit_quality(frame, labels.where("quality = 1"))
     assert not alone.rules and alone.intercept > 0
 
@@ -234,3 +237,10 @@ def test_an_edit_changes_only_the_pieces_around_it(spark):
     # A few pieces of a few hundred differ, and the stored fingerprints tell as much as the texts.
     assert all(r.exact > 0.98 and r.stored == pytest.approx(r.exact) and r.none is None for r in rows)
     assert all(r.other < 0.35 for r in rows[:4]) and rows[4].other == 1
+
+
+def test_common_keys_get_their_values_like_rare_ones(spark):
+    rows = spark.range(5000).selectExpr("id", "if(id % 2 = 0, 'common', cast(id as string)) as k", "map('a', id) as m")
+    per_key = rows.where("id % 5 != 1").groupBy("k").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+    found = {r.id: r.first for r in common_keys.join_per_key(rows, per_key, ["k"], "n").select("id", "first").collect()}
+    assert found == {i: 0 if i % 2 == 0 else None if i % 5 == 1 else i for i in range(5000)}
