@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -112,6 +113,29 @@ def error_counts_hourly(df: DataFrame, key: str = "device_id", ts: str = "ts") -
     return counts.select(key, start.alias("hour_start"), "error_count")
 
 
+def error_kind(message: Column) -> Column:
+    """What kind of error a message reports: its first line without case, numbers and spacing.
+
+    Only the letters A-Z, the digits 0-9 and spaces, tabs and carriage returns are levelled.
+    """
+    first_line = F.substring_index(message, "\n", 1)
+    lowered = F.translate(first_line, ascii_uppercase, ascii_lowercase)
+    return F.trim(F.regexp_replace(F.regexp_replace(lowered, "[0-9]+", "#"), "[ \\t\\r]+", " "))
+
+
+def top_errors(errors: DataFrame, most: int = 10) -> DataFrame:
+    """The ``most`` frequent kinds of errors per device, ties in the order of their text.
+
+    Errors are counted map-side first, so a noisy device costs one row per kind and task.
+    """
+    kinds = (errors.select("device_id", "ts", error_kind(F.col("error_message")).alias("error_kind"))
+             .where("error_kind != ''").groupBy("device_id", "error_kind")
+             .agg(F.count("*").alias("error_count"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    by_count = Window.partitionBy("device_id").orderBy(F.desc("error_count"), "error_kind")
+    return kinds.withColumn("error_rank", F.row_number().over(by_count)).where(F.col("error_rank") <= most).select(
+        "device_id", "error_rank", "error_kind", "error_count", "first_ts", "last_ts")
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Duplicates removed over all columns (partial de-duplication runs map-side)."""
     return df.distinct()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.config import DEFAULT_SETTINGS, RunSettings
-from fleetlens.operators.aggregates import device_stats, device_stddev, error_counts_hourly, error_rollup
+from fleetlens.operators.aggregates import device_stats, device_stddev, error_counts_hourly, error_rollup, top_errors
 from fleetlens.operators.columns import threshold_status
 from fleetlens.operators.filters import time_range_filter
 from fleetlens.operators.joins import join_device_errors
@@ -114,6 +114,13 @@ def device_error_rollup_hourly_job(spark: SparkSession, tables_dir: str,
                                                  settings.report_end))
 
 
+def device_top_errors_job(spark: SparkSession, tables_dir: str,
+                          settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The ten most frequent kinds of errors of each device over the report range."""
+    errors = read_table(spark, tables_dir, "error_log", ERROR_COLUMNS)
+    return top_errors(time_range_filter(errors, "ts", settings.report_start, settings.report_end))
+
+
 def device_temperature_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's mean temperature over all readings and its status label."""
     readings = read_table(spark, tables_dir, "plc_readings", ("device_id", "temperature"))

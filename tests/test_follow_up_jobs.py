@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 READINGS = "device_id bigint, ts timestamp_ntz, temperature double, pressure double"
 DAY = datetime(2025, 4, 1)
 JOBS = {
-    "device_error_rollup_hourly": device_health, "error_last_reading": device_history,
+    "device_error_rollup_hourly": device_health, "device_top_errors": device_health, "error_last_reading": device_history,
     "temperature_excursions": device_history, "readings_archive": device_history,
     "overdue_orders": orders, "location_missed": locations, "inspection_delivery_status": repairs,
     "charges_dedup": charges, "account_monthly_charges": charges, "charges_gaps": charges,
@@ -119,3 +119,11 @@ def test_daily_statistics_add_up_to_the_report(spark, tmp_path, sf0001):
     assert_same_rows([tuple(r) for r in added_up.collect()], [tuple(r) for r in full.collect()])
     # Only the folders of the asked days are opened.
     assert "PartitionFilters: [isnotnull(reading_date" in added_up._jdf.queryExecution().toString()
+
+
+def test_kinds_of_errors_ignore_numbers_and_spacing(spark):
+    from fleetlens.operators.aggregates import error_kind
+    # Made-up messages.
+    messages = ["E1042 Overtemperature zone 3", " e1043\tovertemperature  zone 4\r\nat line 7", "\u00c9TAT 12", "  ", "\nlater", None]
+    rows = spark.createDataFrame([(m,) for m in messages], "m string").select(error_kind("m").alias("kind")).collect()
+    assert [r.kind for r in rows] == ["e# overtemperature zone #"] * 2 + ["\u00c9tat #", "", "", None]
