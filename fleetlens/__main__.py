@@ -15,9 +15,11 @@ import importlib
 import inspect
 
 JOB_MODULES = (
-    "fleetlens.plans.device_health", "fleetlens.plans.device_history", "fleetlens.plans.orders", "fleetlens.plans.locations",
+    "fleetlens.plans.device_health", "fleetlens.plans.device_history", "fleetlens.plans.device_watch",
+    "fleetlens.plans.orders", "fleetlens.plans.order_store", "fleetlens.plans.delivery_plan", "fleetlens.plans.locations",
     "fleetlens.plans.repairs", "fleetlens.plans.charges", "fleetlens.streaming.locations",
-    "fleetlens.streaming.repairs", "fleetlens.streaming.devices", "fleetlens.streaming.charges",
+    "fleetlens.streaming.repairs", "fleetlens.streaming.devices", "fleetlens.streaming.errors",
+    "fleetlens.streaming.charges",
 )
 
 

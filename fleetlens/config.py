@@ -16,6 +16,8 @@ class RunSettings:
     # Device health report range; a bare date is midnight, both bounds inclusive.
     report_start: datetime = datetime(2025, 4, 1)
     report_end: datetime = datetime(2025, 4, 28)
+    # Until when devices are known to have been silent.
+    devices_as_of: datetime = datetime(2025, 5, 12)
     # Order extract snapshot time (default for missing creation dates).
     orders_as_of: datetime = datetime(2025, 5, 12)
     # Location ingest as-of time and look-back window in hours.

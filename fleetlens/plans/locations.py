@@ -72,8 +72,24 @@ def location_missed(reports: DataFrame, past_hours: float) -> DataFrame:
             .select("report_id", "first.*").select(*reports.columns))
 
 
+def location_towns(reports: DataFrame) -> DataFrame:
+    """Reports per state and town as their descriptions give them, with the first and last time.
+
+    A report that lands several times counts once, as it first landed.
+    """
+    fields = ("loc_desc", "city", "state", "zip", "distance", "direction", "location_ts")
+    first = reports.groupBy("report_id").agg(F.min(F.struct("received_at", *fields)).alias("first")).select("first.*")
+    return relative_position(location_split(first)).groupBy("state", "city").agg(
+        F.count("*").alias("report_count"), F.min("location_ts").alias("first_ts"), F.max("location_ts").alias("last_ts"))
+
+
 # Table-level jobs: (spark, tables_dir) -> DataFrame, with the run settings.
 
+def location_towns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the fleet reports from: reports per state and town."""
+    return location_towns(read_table(spark, tables_dir, "locations"))
+
+
 def location_missed_job(spark: SparkSession, tables_dir: str,
                         settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Reports that landed too late for any ingest run."""

@@ -88,7 +88,11 @@ def order_extract(orders: DataFrame, items: DataFrame, as_of: datetime | None,
     empty once blank entries are dropped raises ``ValueError``.
     """
     headers = status_filter(orders, "status", statuses, ignore_case)
-    joined = join_order_items(headers, items.select(*ITEM_COLUMNS))
+    return extract_lines(join_order_items(headers, items.select(*ITEM_COLUMNS)), as_of)
+
+
+def extract_lines(joined: DataFrame, as_of: datetime | None) -> DataFrame:
+    """The extract's lines from orders already joined to their bikes."""
     typed = null_defaults(joined, EXTRACT_DEFAULTS, as_of) \
         .withColumn("order_number", F.col("order_number").cast("int"))
     # DISTINCT shuffles on all ten columns rather than reusing the join's
@@ -100,6 +104,25 @@ def order_extract(orders: DataFrame, items: DataFrame, as_of: datetime | None,
     return distinct.orderBy(F.col("order_number").desc(), F.xxhash64(*EXTRACT_COLUMNS[1:]))
 
 
+def order_extract_audit(orders: DataFrame, items: DataFrame, as_of: datetime,
+                        statuses: Iterable[str] = ("OPEN", "COMPLETE")) -> DataFrame:
+    """Per order number its bikes, its lines in the order extract, and why there are fewer.
+
+    Bikes without an order number share one row. ``loss`` is null where nothing is missing.
+    """
+    bikes = items.groupBy("order_number").agg(F.count("*").alias("bikes"))
+    lines = order_extract(orders, items, as_of, statuses).groupBy(
+        F.col("order_number").cast("long").alias("order_number")).agg(F.count("*").alias("lines"))
+    headers = orders.select("order_number", F.col("status").alias("order_status"), F.lit(True).alias("known"))
+    counted = headers.join(bikes, "order_number", "full").join(lines, "order_number", "left")
+    bike_count, line_count = F.coalesce("bikes", F.lit(0)), F.coalesce("lines", F.lit(0))
+    loss = (F.when(F.col("known").isNull(), "no order")
+            .when(~F.coalesce(F.col("order_status").isin(*statuses), F.lit(False)), "other status")
+            .when(bike_count == 0, "no bikes").when(line_count < bike_count, "merged bikes"))
+    return counted.select("order_number", "order_status", bike_count.cast("long").alias("bike_count"),
+                          line_count.cast("long").alias("line_count"), loss.alias("loss"))
+
+
 def overdue_orders(orders: DataFrame, items: DataFrame, as_of: datetime,
                    statuses: Iterable[str] = ("OPEN", "STARTED")) -> DataFrame:
     """Unfinished orders whose latest delivery date has passed, with what is to deliver."""
@@ -174,6 +197,13 @@ def order_summary_lines_job(spark: SparkSession, tables_dir: str,
     return order_summary_lines(extract).select("order_number", "line")
 
 
+def order_extract_audit_job(spark: SparkSession, tables_dir: str,
+                            settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """What the order extract for OPEN and COMPLETE leaves out or merges."""
+    return order_extract_audit(read_table(spark, tables_dir, "bike_orders"),
+                               read_table(spark, tables_dir, "bikes"), settings.orders_as_of)
+
+
 def overdue_orders_job(spark: SparkSession, tables_dir: str,
                        settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Unfinished orders past their latest delivery date."""
