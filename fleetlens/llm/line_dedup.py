@@ -106,7 +106,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     short = (keyed.where("_needed > 2").select("_key", "_id", "_needed").distinct()
              .groupBy("_key").agg(F.min("_id").alias("_first"), F.count("*").alias("_held"), F.max("_needed").alias("_least"))
              .where("_held > 1").select("_key", "_first", F.expr("_held >= _least").alias("_enough")))
-    later = keyed.join(long.union(short), "_key").where("_id > _first").groupBy("_id").agg(
+    # Stored, so that the join shuffles both sides and Spark can split the rows of a very common line.
+    recurring = cut_lineage(long.union(short))
+    later = keyed.join(recurring, "_key").where("_id > _first").groupBy("_id").agg(
         F.collect_set(F.when(F.col("_enough"), F.col("_at"))).alias("_recurring"),
         F.collect_set(F.when(~F.col("_enough"), F.col("_at"))).alias("_repeated"),
         F.max(F.col("_needed") == 2).alias("_lost_long"))

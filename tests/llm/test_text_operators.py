@@ -104,6 +104,28 @@ def test_short_and_unspaced_lines_recur_too(spark):
     assert out[7] == f"{prose(11, 30)}\nSo it ends.\n\t"  # two documents are too few for a line this short
 
 
+def test_a_line_in_nearly_all_documents_is_split_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        # Made-up notice; every 50th document lacks it.
+        notice = F.when(F.col("id") % 50 != 0, "all rights of this page are reserved by us\n").otherwise("")
+        rows = spark.range(0, 100_000, 1, 8).select(
+            F.col("id").alias("doc_id"), F.concat(notice, F.translate(F.md5(F.col("id").cast("string")), "0123456789", "ghijklmnop")).alias("text"))
+        dropped = line_dedup.dedup_lines(rows).agg(F.sum("dropped_lines"))
+        assert dropped.first()[0] == 98_000 - 1
+        dropped.collect()
+        assert "skew=true" in dropped._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def test_quality_model_separates_held_out_documents(spark):
     texts = [prose(i, 60).capitalize() + "." if i % 2 else "### ".join(prose(i, 60).split()) for i in range(240)]
     frame = docs(spark, [*texts, None, ""])
