@@ -18,6 +18,8 @@ class RunSettings:
     report_end: datetime = datetime(2025, 4, 28)
     # Until when devices are known to have been silent.
     devices_as_of: datetime = datetime(2025, 5, 12)
+    # First moment of the week whose errors are forecast.
+    forecast_from: datetime = datetime(2025, 5, 5)
     # Order extract snapshot time (default for missing creation dates).
     orders_as_of: datetime = datetime(2025, 5, 12)
     # Location ingest as-of time and look-back window in hours.

@@ -1,13 +1,13 @@
-"""What to look after on devices: lasting shifts of their temperature, and silences.
+"""What to look after on devices: shifts of their temperature, silences, errors to expect.
 
-Both jobs first reduce readings and errors to a row or two per device and hour, spread over
+All jobs first reduce readings and errors to a row or two per device and hour or less, spread over
 all tasks however many readings one device has. Only these rows are followed in order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import groupby, islice
 from operator import itemgetter
 from statistics import fmean, stdev
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fleetlens.config import DEFAULT_SETTINGS, RunSettings
 from fleetlens.functions.time import hours_since_epoch, ts_literal
 from fleetlens.plans.device_history import NO_TEMPERATURE
+from fleetlens.session import cut_lineage
 from fleetlens.sources.tables import read_table
 
 BASELINE_HOURS = 24
@@ -119,6 +120,37 @@ def device_silences(readings: DataFrame, errors: DataFrame, as_of: datetime, hou
         "device_id", "last_ts", "next_ts", F.coalesce(logged, F.lit(0)).cast("long").alias("error_count"))
 
 
+def device_error_forecast(readings: DataFrame, errors: DataFrame, start: datetime, weeks: int = 6) -> DataFrame:
+    """How many errors each device will log in the week from ``start``.
+
+    Learns from the ``weeks`` before ``start`` only. Devices log errors roughly in proportion
+    to their readings; that share is the first guess, and a device's own errors count the
+    more against it, the more devices differ from their shares. So devices with few errors
+    borrow from all others, and busy ones keep their own rate.
+    """
+    recent = F.col("ts") >= ts_literal(start - timedelta(weeks=weeks))
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        earlier = rows.where(F.col("device_id").isNotNull() & (F.col("ts") < ts_literal(start)))
+        return earlier.groupBy("device_id").agg(F.count_if(recent).cast("double").alias(name))
+
+    devices = cut_lineage(counted(readings, "readings").join(counted(errors, "errors"), "device_id", "full").select(
+        "device_id", F.coalesce("readings", F.lit(0.0)).alias("readings"), F.coalesce("errors", F.lit(0.0)).alias("errors")))
+    sums = devices.where("readings > 0").agg(
+        F.sum("errors").alias("errors"), F.sum("readings").alias("readings"),
+        F.sum(F.col("errors") ** 2).alias("errors_squared"), F.sum(F.col("readings") ** 2).alias("readings_squared"),
+        F.sum(F.col("errors") * F.col("readings")).alias("product")).first()
+    rate = sums.errors / sums.readings if sums.readings else 0.0
+    # How much more the errors vary around the shares than chance alone would make them.
+    spread = 0.0
+    if rate:
+        around = sums.errors_squared - 2 * rate * sums.product + rate ** 2 * sums.readings_squared
+        spread = max(0.0, around - sums.errors) / (rate ** 2 * sums.readings_squared)
+    share = F.col("readings") * rate
+    expected = F.when(share > 0, share * (1 + spread * F.col("errors")) / (1 + spread * share)).otherwise(F.col("errors"))
+    return devices.select("device_id", (expected / weeks).alias("expected_errors"))
+
+
 # Table-level jobs: (spark, tables_dir) -> DataFrame.
 
 def temperature_shifts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,3 +163,10 @@ def device_silences_job(spark: SparkSession, tables_dir: str,
     """Periods of more than six hours in which a device sent no reading."""
     return device_silences(read_table(spark, tables_dir, "plc_readings"),
                            read_table(spark, tables_dir, "error_log"), settings.devices_as_of)
+
+
+def device_error_forecast_job(spark: SparkSession, tables_dir: str,
+                              settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """How many errors each device will log in the coming week."""
+    return device_error_forecast(read_table(spark, tables_dir, "plc_readings"),
+                                 read_table(spark, tables_dir, "error_log"), settings.forecast_from)

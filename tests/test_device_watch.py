@@ -76,3 +76,31 @@ def test_runs_do_not_depend_on_how_errors_are_grouped(spark):
     whole = errors.error_runs(logged)
     parts = errors.error_runs(logged.where("error_id % 3 = 0")).union(errors.error_runs(logged.where("error_id % 3 > 0")))
     assert Counter(whole.collect()) == Counter(errors.joined_runs(parts).collect())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecast_is_as_good_as_the_last_weeks_mean(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
+    expected = dict(map(tuple, device_watch.device_error_forecast_job(spark, tables).collect()))
+    _, devices = duckdb_rows(tables, """
+        WITH known AS (SELECT device_id FROM plc_readings WHERE ts < '2025-05-05' UNION SELECT device_id FROM error_log WHERE ts < '2025-05-05')
+        SELECT k.device_id, count(*) FILTER (ts >= '2025-04-07' AND ts < '2025-05-05') / 4, count(*) FILTER (ts >= '2025-05-05' AND ts < '2025-05-12')
+        FROM known k LEFT JOIN error_log e ON e.device_id = k.device_id WHERE k.device_id IS NOT NULL GROUP BY k.device_id""")
+    assert set(expected) == {device for device, _, _ in devices}
+    off = sum((expected[device] - actual) ** 2 for device, _, actual in devices)
+    assert off <= sum((mean - actual) ** 2 for _, mean, actual in devices)
+
+
+def test_forecast_learns_only_from_earlier_rows(spark):
+    readings = [(1, at(h), 1.0, 1.0) for h in range(10)] + [(2, at(h), 1.0, 1.0) for h in range(10)] + [(None, at(1), 1.0, 1.0)]
+    logged = [(n, 1, at(n), None) for n in range(8)] + [(8, 3, at(1), None), (9, None, at(1), None)]
+    later = [(4, at(30), 1.0, 1.0)], [(n, 2, at(30), None) for n in range(10, 90)]
+
+    def forecast(readings, logged):
+        return dict(map(tuple, device_watch.device_error_forecast(
+            spark.createDataFrame(readings, READINGS), spark.createDataFrame(logged, errors.ERROR_SCHEMA), at(24), 2).collect()))
+
+    known = forecast(readings, logged)
+    assert known == forecast(readings + later[0], logged + later[1])
+    assert set(known) == {1, 2, 3} and known[1] > known[2] >= 0 and known[3] == 0.5
+    assert forecast([], []) == {} and forecast([(1, at(1), 1.0, 1.0)], []) == {1: 0.0}

@@ -22,8 +22,8 @@ def test_runner_writes_the_job_result(spark, sf001):
 def test_every_job_has_sql_stating_its_result():
     from fleetlens.plans import expected_sql_names
     from fleetlens.streaming import expected_sql as stream_sql
-    # Many delivery plans are right; the stored extract returns what order_extract does.
-    plan_sql = {*expected_sql_names(), "delivery_plan", "stored_order_extract"}
+    # Many plans and forecasts are right; the stored extract returns what order_extract does.
+    plan_sql = {*expected_sql_names(), "delivery_plan", "device_error_forecast", "stored_order_extract"}
     for name, fn in available_jobs().items():
         if fn.__module__.startswith("fleetlens.streaming"):
             assert stream_sql(name).strip()
