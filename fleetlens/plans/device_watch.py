@@ -96,8 +96,9 @@ def device_silences(readings: DataFrame, errors: DataFrame, as_of: datetime, hou
     hour = hours_since_epoch(F.col("ts")).alias("hour")
     now = ts_literal(as_of)
     by_hour = Window.partitionBy("device_id").orderBy("hour")
-    heard = (readings.where("device_id is not null").groupBy("device_id", hour)
-             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    # Read twice below, so the readings themselves are read once.
+    heard = cut_lineage(readings.where("device_id is not null").groupBy("device_id", hour)
+                        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
     # Errors between two readings of one hour lie in no silence. Others come before the hour's
     # readings or after them.
     after = F.coalesce(F.col("ts") > F.col("last_ts"), F.lit(False))
