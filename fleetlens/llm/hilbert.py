@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.session import cut_lineage, fresh_work_dir
+from fleetlens.session import fresh_work_dir
+
+#: The most rows that are numbered together, unless many share an id.
+PIECE_ROWS = 10_000
 
 
 def curve_index(cell: tuple[int, ...], bits: int) -> int:
@@ -61,6 +64,26 @@ def _levels(docs: DataFrame, column: str, bits: int) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(1 << bits)).cast("int")
 
 
+def _in_order(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``rows`` with ``at``, their number from 0 by ``place``, ``tie``, ``id`` and ``rest``, and how many there are.
+
+    The rows of a place are cut into pieces along ``tie``, a hash, so that a piece has some
+    thousand rows. Counting the pieces tells at which number each begins. Rows are then
+    numbered within their piece, in one shuffle, and need not be stored for it.
+    """
+    sizes = dict(rows.groupBy("place").count().collect())
+    bits = F.lit([(sizes.get(place, 0) // PIECE_ROWS).bit_length() for place in range(max(sizes, default=0) + 1)])
+    # The leading bits of a signed hash are in its order.
+    pieces = rows.withColumn("piece", F.call_function("shiftright", F.col("tie"), 63 - F.get(bits, F.col("place"))))
+    counts = sorted(tuple(r) for r in pieces.groupBy("place", "piece").count().collect())
+    starts = list(accumulate((n for *_, n in counts), initial=0))
+    begins = rows.sparkSession.createDataFrame([(place, piece, start) for (place, piece, _), start in zip(counts, starts)],
+                                               "place int, piece long, begin long")
+    within = Window.partitionBy("begin").orderBy("tie", "id", "rest")
+    return (pieces.join(F.broadcast(begins), ["place", "piece"]).repartitionByRange("begin")
+            .withColumn("at", F.col("begin") + F.row_number().over(within) - 1)), starts[-1]
+
+
 def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int = 16, bits: int = 4,
                    id_col: str = "doc_id") -> DataFrame:
     """``docs`` with ``shard`` and ``slot``, the row's place in its shard.
@@ -75,21 +98,14 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int = 16, bit
              for n in range(grid ** len(dimensions))]
     places = F.lit([curve_index(cell, bits) for cell in cells])
     cell = sum((_levels(docs, c, bits) * grid ** i for i, c in enumerate(dimensions)), F.lit(0))
-    # Stored once: the row numbers below depend on how the sort dealt the rows out.
-    ordered = cut_lineage(
-        docs.select(F.struct("*").alias("row"), F.get(places, cell).alias("place"),
-                    F.xxhash64(id_col).alias("tie"), F.col(id_col).alias("id"))
-        .repartitionByRange("place", "tie", "id").sortWithinPartitions("place", "tie", "id")
-        .select("row", F.spark_partition_id().alias("task"),
-                F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("number")))
-    # One count per task: where each task's rows begin in the whole order.
-    counts = dict(ordered.groupBy("task").count().collect())
-    starts = list(accumulate((counts.get(t, 0) for t in range(max(counts, default=0) + 1)), initial=0))
-    total = max(starts[-1], 1)
-    at = F.get(F.lit(starts), F.col("task")) + F.col("number")
+    # Rows that share an id keep their order whenever they are read.
+    rest = F.xxhash64(*[name for name, kind in docs.dtypes if "map<" not in kind])
+    ordered, total = _in_order(docs.select(
+        F.struct("*").alias("row"), F.get(places, cell).alias("place"), F.xxhash64(id_col).alias("tie"),
+        F.col(id_col).alias("id"), rest.alias("rest")))
+    total = max(total, 1)
     kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")]
-    return (ordered.select("row", at.cast("long").alias("at"))
-            .withColumn("shard", F.expr(f"cast(at * {shards} div {total} as int)"))
+    return (ordered.select("row", "at").withColumn("shard", F.expr(f"cast(at * {shards} div {total} as int)"))
             .select(*kept, "shard", F.expr(
                 f"at - (shard * {total}L + {shards - 1}) div {shards}").alias("slot")))
 

@@ -1,12 +1,15 @@
 import itertools
+import os
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlens.llm import chat, hilbert, packing
+from fleetlens.session import checkpoint_root
 
 
 def test_hilbert_curve_visits_neighbours():
@@ -27,6 +30,19 @@ def test_shards_are_even_and_gapless(spark, rows):
     assert all(sorted(group.slot) == list(range(len(group))) for _, group in out.groupby("shard"))
 
 
+def test_rows_are_sharded_without_a_stored_copy(spark, monkeypatch):
+    monkeypatch.setattr(hilbert, "PIECE_ROWS", 20)  # most rows are in one cell, cut into many pieces
+    frame = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "fr").otherwise("en").alias("lang"))
+    stored = lambda: sum(len(files) for _, _, files in os.walk(checkpoint_root(spark).removeprefix("file:")))
+    before = stored()
+    out = hilbert.hilbert_shards(frame, ["lang"], shards=7)
+    rows = out.orderBy("shard", "slot").withColumn("tie", F.xxhash64("doc_id")).collect()
+    assert stored() == before
+    assert [(r.shard, r.slot) for r in rows] == [(i * 7 // 3000, i - -(-(i * 7 // 3000) * 3000 // 7)) for i in range(3000)]
+    runs = [[r.tie for r in group] for _, group in itertools.groupby(rows, key=lambda r: r.lang)]
+    assert len(runs) == 2 and all(run == sorted(run) for run in runs)
+
+
 @pytest.mark.parametrize("rows", [0, 40])
 def test_stored_shards_hold_whole_rows(spark, rows):
     data = [(i, "en", f"text {i}" if i % 9 else None) for i in range(rows)]
