@@ -31,6 +31,9 @@ from fleetlens.sources.tables import read_if_present
 
 REPLY_FIELDS = "status_code int, body string, document string"
 
+#: So many requests of a task are answered before their replies are handed on.
+REPLIES_HELD = 200
+
 SendFn = Callable[[str, str, dict, "str | None"], "tuple[int | None, str | None]"]
 
 
@@ -258,7 +261,8 @@ class HttpTransport(Transport):
 
             last = {}  # rows are sorted by key: a repeated key follows its first row
             with ThreadPoolExecutor(max_workers=concurrency) as pool:
-                for batch in batches:
+                # Only the replies of a few requests are held at once.
+                for batch in (b[i:i + REPLIES_HELD] for b in batches for i in range(0, len(b), REPLIES_HELD)):
                     keys = [k.item() if hasattr(k, "item") else k for k in batch[key]]
                     # Reading again does no harm, so a GET that was under way is repeated.
                     reads = {k for k, method in zip(keys, batch["method"]) if method == "GET"}
