op6_simhash_near_dedup: search all small tiles in one step

Symptom: after the fingerprints themselves, most of the time of near-duplicate grouping went into searching groups of only a few fingerprints.
Evidence: each tile of three or more fingerprints got its own tables, sorts and tree, built one node at a time; on 256,410 documents that was 13,402 tiles of four fingerprints on average, and the search stage took 19 s of task time.
Fix: trees are built one level at a time, for all small tiles of a batch together, and searched in one step; tiles of more than 64 fingerprints are still searched one by one, so that they need no more memory than before.
Effect: at 0.6 GB of input CPU 633 -> 606 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 12325 -> 2429 s, shuffle 2.53 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 826 -> 49 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 593 -> 515 s, shuffle 0.18 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -29,6 +29,8 @@ from fleetlens.llm.links import components, smallest_reached
 from fleetlens.session import cut_lineage
 
 HASH_SEED = 42
+#: Tiles of up to so many fingerprints are searched together, larger ones one by one to save memory.
+SMALL_TILE = 64
 
 
 def simhash(text: str | None, shingle_words: int) -> int:
@@ -60,34 +62,40 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
     return of_batch(text)
 
 
+def _starts(keys: np.ndarray) -> np.ndarray:
+    """Marks the first of each run of equal keys."""
+    first = np.ones(len(keys), dtype=bool)
+    first[1:] = keys[1:] != keys[:-1]
+    return first
+
+
 class BKTree:
-    """A BK-tree over distinct 64-bit fingerprints, kept in flat arrays.
+    """A BK-tree over distinct 64-bit fingerprints, or one for each group of them, in flat arrays.
 
     The first value of every subtree is its root; the others go below it, grouped by
-    their distance to it. ``edges[node, distance]`` is the child at that distance.
+    their distance to it. ``edges[node, distance]`` is the child at that distance. The
+    values of a group come one after the other, so the first one is the root of its tree.
     """
 
-    def __init__(self, values: np.ndarray):
+    def __init__(self, values: np.ndarray, groups: np.ndarray | None = None):
         self.values = values
         self.edges = np.full((len(values), 65), -1, dtype=np.int32)
-        open_subtrees = [np.arange(len(values))]
-        while open_subtrees:
-            members = open_subtrees.pop()
-            root, rest = members[0], members[1:]
-            if not len(rest):
-                continue
-            distance = np.bitwise_count(values[rest] ^ values[root])
-            order = np.argsort(distance, kind="stable")
-            rest, distance = rest[order], distance[order]
-            starts = np.flatnonzero(np.r_[True, distance[1:] != distance[:-1]])
-            self.edges[root, distance[starts]] = rest[starts]
-            open_subtrees.extend(np.split(rest, starts[1:]))
-
-    def within(self, queries: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """Index pairs (query, value) at most ``radius`` bits apart."""
+        members = np.arange(len(values))
+        subtree = np.zeros(len(values), dtype=np.int64) if groups is None else groups
+        while len(members):  # one level of all trees at a time
+            is_root = _starts(subtree)
+            root, rest = members[is_root][np.cumsum(is_root) - 1][~is_root], members[~is_root]
+            subtree = root * 65 + np.bitwise_count(values[rest] ^ values[root])
+            order = np.argsort(subtree, kind="stable")
+            members, subtree = rest[order], subtree[order]
+            child = _starts(subtree)
+            self.edges[subtree[child] // 65, subtree[child] % 65] = members[child]
+
+    def within(self, queries: np.ndarray, radius: int, roots: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Index pairs (query, value) at most ``radius`` bits apart, in the tree of each query's root."""
         found_queries, found_nodes = [], []
         query = np.arange(len(queries))
-        node = np.zeros(len(queries), dtype=np.int32)
+        node = np.zeros(len(queries), dtype=np.int32) if roots is None else roots
         reach = np.arange(-radius, radius + 1)
         while len(query):
             distance = np.bitwise_count(queries[query] ^ self.values[node]).astype(np.int64)
@@ -98,25 +106,23 @@ class BKTree:
             child = np.where((edge > 0) & (edge <= 64), self.edges[node[:, None], edge.clip(0, 64)], -1)
             row, column = np.nonzero(child >= 0)
             query, node = query[row], child[row, column]
+        if not found_queries:
+            return query, node
         return np.concatenate(found_queries), np.concatenate(found_nodes)
 
 
-def _tile_links(tile: pd.DataFrame, radius: int) -> pd.DataFrame:
-    """Links between a tile's fingerprints: each to the smallest one it reaches there."""
-    values = np.sort(tile["fp"].to_numpy()).view(np.uint64)
-    home = tile.sort_values("fp")["home"].to_numpy()
-    if home.all():
-        left, right = BKTree(values).within(values, radius)
-    else:
-        # Two slices meet: the tree of one, searched with the fingerprints of the other.
-        rows, others = np.flatnonzero(home), np.flatnonzero(~home)
-        if not len(rows):
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        left, right = BKTree(values[rows]).within(values[others], radius)
-        left, right = others[left], rows[right]
-    root = smallest_reached(left, right, len(values))
+def _tile_links(values: np.ndarray, home: np.ndarray, tile: np.ndarray, radius: int) -> pd.DataFrame:
+    """Links between the fingerprints of each tile: each to the smallest one it reaches there."""
+    order = np.lexsort((values, tile))
+    signed, home, tile = values[order], home[order], tile[order]
+    values = signed.view(np.uint64)
+    # Where two slices meet, the tree of one is searched with the fingerprints of the other.
+    rows = np.flatnonzero(home)
+    asking = np.flatnonzero(np.isin(tile, tile[rows]) & ~(home & np.isin(tile, tile[~home])))
+    found, node = BKTree(values[rows], tile[rows]).within(
+        values[asking], radius, np.searchsorted(tile[rows], tile[asking]))
+    root = smallest_reached(asking[found], rows[node], len(values))
     linked = root != np.arange(len(values))
-    signed = values.view(np.int64)
     return pd.DataFrame({"a": signed[linked], "b": signed[root[linked]]})
 
 
@@ -163,15 +169,19 @@ def _links(distinct: DataFrame, radius: int, shard_size: int) -> DataFrame:
 
 
 def _of_tiles(rows: pd.DataFrame, starts: np.ndarray, radius: int) -> Iterator[pd.DataFrame]:
-    """Links of consecutive tiles; the many tiles of two fingerprints in one step."""
+    """Links of consecutive tiles; all tiles of two fingerprints, and all small ones, in one step."""
     sizes = np.diff(np.r_[starts, len(rows)])
-    values = rows["fp"].to_numpy()
+    values, home = rows["fp"].to_numpy(), rows["home"].to_numpy()
     pairs = starts[sizes == 2]
     a, b = values[pairs], values[pairs + 1]
     near = np.bitwise_count((a ^ b).view(np.uint64)) <= radius
     yield pd.DataFrame({"a": np.maximum(a, b)[near], "b": np.minimum(a, b)[near]})
-    for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
-        yield _tile_links(rows.iloc[start:start + size], radius)
+    tile, size = np.repeat(np.arange(len(sizes)), sizes), np.repeat(sizes, sizes)
+    small = (size > 2) & (size <= SMALL_TILE)
+    yield _tile_links(values[small], home[small], tile[small], radius)
+    for large in np.flatnonzero(sizes > SMALL_TILE):
+        part = slice(starts[large], starts[large] + sizes[large])
+        yield _tile_links(values[part], home[part], tile[part], radius)
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

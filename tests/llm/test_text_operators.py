@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,40 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == set(root.values()) and kept.columns == ["doc_id", "text", "slot"]
 
 
+def test_small_tiles_share_one_search(monkeypatch):
+    pick = random.Random(7)
+    rows, starts, linked = [], [], set()
+    for number in range(60):
+        size, halves = pick.choice([1, 2, 3, 5, 9, 100]), number % 3 == 0
+        base = pick.getrandbits(63)
+        prints = pick.sample(sorted({base ^ 1 << a ^ 1 << b ^ 1 << c for a in range(0, 63, 4)
+                                     for b in range(1, 63, 5) for c in range(2, 63, 7)}), size)
+        tile = [(fp, not halves or pick.random() < 0.5) for fp in prints]
+        root = {fp: fp for fp in prints}
+        near = [(a, b) for a, at_home in tile for b, b_at_home in tile
+                if (a ^ b).bit_count() <= 4 and (size == 2 or at_home != b_at_home or all(home for _, home in tile))]
+        while closer := [(a, b) for a, b in near if root[b] < root[a]]:
+            for a, b in closer:
+                root[a] = min(root[a], root[b])
+        linked |= {(a, b) for a, b in root.items() if a != b}
+        starts.append(len(rows))
+        rows += tile
+    trees = []
+    monkeypatch.setattr(near_dedup, "BKTree", lambda *args, tree=near_dedup.BKTree: trees.append(args) or tree(*args))
+    found = pd.concat(near_dedup._of_tiles(pd.DataFrame(rows, columns=["fp", "home"]), np.array(starts), 4))
+    assert set(zip(found.a.tolist(), found.b.tolist())) == linked and linked
+    large = sum(end - start > near_dedup.SMALL_TILE for start, end in zip(starts, [*starts[1:], len(rows)]))
+    assert len(trees) == large + 1
+
+
+def test_near_duplicates_keep_repeated_rows_and_null_ids(spark):
+    text = prose(1, 50)
+    rows = [(3, text), (3, text), (None, text), (5, text), (None, prose(2, 50)), (6, None), (7, "")]
+    found = near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == {
+        (3, 3): 2, (None, 3): 1, (5, 3): 1, (None, None): 1, (6, 6): 1, (7, 6): 1}
+
+
 def test_passages_are_found_whatever_surrounds_them(spark):
     items = {1: prose(100, 40), 2: prose(101, 25), 3: "three short words", 4: None, 5: ""}
     changed = items[1].split()
